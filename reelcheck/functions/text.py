@@ -81,5 +81,5 @@ def snapshot_date(dump_name) -> Column:
     """Date in the final ``-yyyy-MM-dd`` of a snapshot name, or NULL."""
     return F.try_to_date(
         F.regexp_substr(as_col(dump_name), F.lit(r"[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
-        F.lit("yyyy-MM-dd"),
+        "yyyy-MM-dd",
     )

@@ -79,7 +79,7 @@ def segments(x: str) -> str:
 def workflow(x: str) -> str:
     segs = segments(x)
     names = ", ".join(q(s) for s in WORKFLOW_SEGMENTS)
-    hits = f"list_filter({segs}[1:len({segs}) - 1], s -> lower(s) IN ({names}))"
+    hits = f"list_filter({segs}[1:len({segs}) - 1], lambda s: lower(s) IN ({names}))"
     return f"coalesce(upper({hits}[1]), 'OUTRA')"
 
 
@@ -95,8 +95,7 @@ def server(x: str) -> str:
     return f"regexp_replace({x}, '-[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$', '')"
 
 
-def seconds(x: str) -> str:
-    """Timecode text to seconds, 0 when it cannot be read."""
+def _tc_value(x: str) -> str:
     parts = f"string_split(replace({strip(x)}, ':', ';'), ';')"
     n = f"len({parts})"
     p = [num(f"{parts}[{i}]") for i in range(1, 5)]
@@ -107,6 +106,12 @@ def seconds(x: str) -> str:
     s3 = f"(CASE WHEN contains({x3}, '.') THEN {first} + {second} / 100 ELSE {p[2]} END)"
     three = f"({p[0]} * 3600 + {p[1]} * 60 + {s3})"
     value = f"(CASE WHEN {n} = 4 THEN {four} WHEN {n} = 3 THEN {three} END)"
+    return value
+
+
+def seconds(x: str) -> str:
+    """Timecode text to seconds, 0 when it cannot be read."""
+    value = _tc_value(x)
     return (
         f"coalesce(CASE WHEN abs({value}) < 86399999913600.0 THEN round_even({value}, 6) END, 0.0)"
     )
@@ -199,7 +204,7 @@ summary AS (
 assembled AS (
   SELECT s.scope, s.nid AS id, s.file_name, su.alta AS alta_path, su.baixa AS baixa_path,
     coalesce(su.sz, 0.0) AS size_bytes, s.duration_s, s.status, s.route, s.mtask, s.mjob,
-    s.jstatus, s.dump_name, s.line_no
+    s.jstatus, s.dump_name, s.line_no, s.fguid, s.cname
   FROM status s LEFT JOIN summary su ON {on('s', 'su')}s.nid = su.fid)
 """
 
@@ -211,3 +216,86 @@ def report_select(src: str = "assembled", scope_col: str = "") -> str:
         f"baixa_path AS local_baixa_qualidade, {size_label('size_bytes')} AS tamanho, "
         f"{duration_label('duration_s')} AS duracao, status FROM {src}"
     )
+
+
+def timecode_reason(x: str) -> str:
+    """Why a timecode reads as 0 without being a valid zero, else NULL."""
+    text = strip(x)
+    parts = f"string_split(replace({text}, ':', ';'), ';')"
+    n = f"len({parts})"
+    p = [num(f"{parts}[{i}]") for i in range(1, 5)]
+    x3 = f"{parts}[3]"
+    sub = f"string_split({x3}, '.')"
+    first, second = num(f"{sub}[1]"), num(f"{sub}[2]")
+    s3_ok = (
+        f"(CASE WHEN contains({x3}, '.') THEN {first} IS NOT NULL AND {second} IS NOT NULL "
+        f"ELSE {p[2]} IS NOT NULL END)"
+    )
+    ok = (
+        f"(CASE WHEN {n} = 4 THEN {p[0]} IS NOT NULL AND {p[1]} IS NOT NULL AND {p[2]} IS NOT NULL "
+        f"AND {p[3]} IS NOT NULL ELSE {p[0]} IS NOT NULL AND {p[1]} IS NOT NULL AND {s3_ok} END)"
+    )
+    return (
+        f"(CASE WHEN {text} IS NULL OR {text} = '' THEN 'MISSING' "
+        f"WHEN {n} NOT IN (3, 4) THEN 'PARTS' WHEN NOT {ok} THEN 'NUMBER' "
+        f"WHEN NOT (abs({_tc_value(x)}) < 86399999913600.0) THEN 'NUMBER' END)"
+    )
+
+
+def storage_root(x: str) -> str:
+    unc = q(r"^\\\\[^\\/]*")
+    drive = q(r"^[A-Za-z]:")
+    return (
+        f"(CASE WHEN regexp_matches({x}, {unc}) THEN regexp_extract({x}, {unc}) "
+        f"WHEN regexp_matches({x}, {drive}) THEN regexp_extract({x}, {drive}) ELSE '' END)"
+    )
+
+
+def top_folder(x: str) -> str:
+    rest = f"substr({x}, length({storage_root(x)}) + 1)"
+    segs = f"list_filter(string_split_regex({rest}, '[\\\\/]'), lambda s: s <> '')"
+    return f"lower(coalesce({segs}[1], ''))"
+
+
+def row_match_ctes() -> str:
+    """CTEs over every file row: ``m`` (matches of both routes) and ``mj`` (with job status)."""
+    return f"""
+t AS (SELECT {norm('id')} AS tid, {norm('job_id')} AS tjob, duration_tc, title,
+      {clean('title')} AS tkey, planned_start, dump_name, line_no FROM planned_tasks),
+by_id AS {last_row('t', 'tid', "tid <> ''")},
+by_title AS {last_row('t', 'tkey', "tkey <> ''")},
+j AS (SELECT {norm('id')} AS jid, job_status, dump_name, line_no FROM capture_jobs),
+jobs_last AS {last_row('j', 'jid')},
+fm AS (SELECT dump_name, line_no, file_name, {norm('id')} AS nid, {guid('file_name')} AS fguid,
+       {clean('file_name')} AS cname FROM result_files),
+m AS (
+  SELECT fm.*, g.tid AS g_tid, g.tjob AS g_job, ti.tkey IS NOT NULL AS t_hit, ti.tid AS t_tid,
+    ti.tjob AS t_job,
+    CASE WHEN g.tid IS NOT NULL THEN 'GUID' WHEN ti.tkey IS NOT NULL THEN 'TITLE' ELSE 'NONE' END AS route,
+    CASE WHEN g.tid IS NOT NULL THEN g.tid ELSE ti.tid END AS task_id,
+    CASE WHEN g.tid IS NOT NULL THEN g.tjob ELSE ti.tjob END AS job_id,
+    CASE WHEN g.tid IS NOT NULL THEN g.duration_tc ELSE ti.duration_tc END AS duration_tc
+  FROM fm LEFT JOIN by_id g ON fm.fguid = g.tid
+  LEFT JOIN by_title ti ON fm.cname = ti.tkey AND fm.cname <> ''),
+mj AS (
+  SELECT m.*, jl.job_status,
+    CASE WHEN route = 'NONE' THEN 'DESCONHECIDO' WHEN jl.job_status = 'Completed' THEN 'FINALIZADO'
+         ELSE 'PENDENTE' END AS status
+  FROM m LEFT JOIN jobs_last jl ON m.job_id = jl.jid)
+"""
+
+
+def distinct_copies(where: str = "TRUE") -> str:
+    return f"(SELECT DISTINCT ON (dump_name, line_no) * FROM file_locations WHERE {where})"
+
+
+def judged_sql() -> str:
+    """CTEs ``pairs`` and ``judged``: copies whose pair has rules, with ``misrouted``."""
+    return f"""
+pairs AS (SELECT upper(workflow) AS pw, upper(codec) AS pc, list(DISTINCT lower(allowed_dir)) AS dirs
+          FROM routing_rules GROUP BY ALL),
+wc AS (SELECT *, {workflow('location')} AS wf, {codec('location')} AS cd
+       FROM {distinct_copies('location IS NOT NULL')}),
+judged AS (SELECT wc.*, NOT list_bool_or(list_transform(dirs, lambda d: contains(lower(location), d)))
+           AS misrouted FROM wc JOIN pairs ON wc.wf = pairs.pw AND wc.cd = pairs.pc)
+"""
