@@ -555,7 +555,7 @@ def actual_vs_planned_duration(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
         timecode_seconds("j.stop_timecode").alias("stop_s"),
     )
     recorded = F.col("stop_s") - F.col("start_s")
-    j = j.withColumn("recorded_s", F.when(recorded < 0, recorded + 86400).otherwise(recorded))
+    j = j.withColumn("recorded_s", F.bround(F.when(recorded < 0, recorded + 86400).otherwise(recorded), 6))
     t = tasks_by_id(tasks).select(
         F.col("id").alias("task_id"),
         F.col("job_id").alias("task_job"),
@@ -569,7 +569,7 @@ def actual_vs_planned_duration(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
             "job_status",
             "planned_s",
             "recorded_s",
-            (F.col("recorded_s") - F.col("planned_s")).alias("difference_s"),
+            F.bround(F.col("recorded_s") - F.col("planned_s"), 6).alias("difference_s"),
             (F.col("recorded_s") < F.col("planned_s") - 1).alias("cut"),
         )
     )

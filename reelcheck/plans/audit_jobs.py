@@ -398,3 +398,22 @@ LOST_RECORDINGS_SQL = (
       FROM ff LEFT JOIN paths ON ff.nid = paths.fid
       WHERE ff.nid IS NOT NULL AND (paths.fid IS NULL OR paths.only_other)"""
 )
+
+REPORT_CHANGES_SQL = (
+    "WITH " + sf.report_ctes(scope="dump_name")
+    + f""", r AS ({sf.report_select(scope_col='scope AS snap')}),
+    names AS (SELECT dump_name FROM result_files UNION SELECT dump_name FROM file_locations
+              UNION SELECT dump_name FROM capture_jobs UNION SELECT dump_name FROM planned_tasks),
+    per AS (SELECT {sf.server('dump_name')} AS server,
+              split_part(min(right(dump_name, 10) || '|' || dump_name), '|', 2) AS lo,
+              split_part(max(right(dump_name, 10) || '|' || dump_name), '|', 2) AS hi
+            FROM names GROUP BY ALL HAVING count(*) >= 2),
+    o AS (SELECT per.server, r.* FROM per JOIN r ON r.snap = per.lo WHERE r.id IS NOT NULL),
+    n AS (SELECT per.server, r.* FROM per JOIN r ON r.snap = per.hi WHERE r.id IS NOT NULL)
+    SELECT coalesce(o.server, n.server) AS server, coalesce(o.id, n.id) AS id,
+      CASE WHEN o.id IS NULL THEN 'NEW' WHEN n.id IS NULL THEN 'GONE' ELSE 'CHANGED' END AS change,
+      o.status AS old_status, n.status AS new_status, o.tamanho AS old_size, n.tamanho AS new_size
+    FROM o FULL OUTER JOIN n ON o.server = n.server AND o.id = n.id
+    WHERE o.id IS NULL OR n.id IS NULL OR o.status IS DISTINCT FROM n.status
+      OR o.tamanho IS DISTINCT FROM n.tamanho"""
+)
