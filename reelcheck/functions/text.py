@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from reelcheck.functions.columns import as_col
 
 # Characters that count as outer white space when stripping keys and texts:
-# ASCII space and controls, the information separators, NEL, NO-BREAK SPACE
-# and the Unicode space separators. This is the set Python's str.strip removes.
+# tab, LF, VT, FF, CR, the information separators U+001C..U+001F, space, NEL,
+# NO-BREAK SPACE and the Unicode space, line and paragraph separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression character class.
 WHITESPACE_CLASS = (
     r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -30,12 +36,9 @@ GUID_PATTERN = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 # optional exponent. No hexadecimal, no NaN or infinity, no digit separators.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
-
 def strip(col) -> Column:
     """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(as_col(col), _OUTER_WHITESPACE, "")
+    return F.btrim(as_col(col), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_key(col) -> Column:

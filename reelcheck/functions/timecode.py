@@ -21,35 +21,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelcheck.functions.columns import as_col
-from reelcheck.functions.text import decimal_number, strip
+from reelcheck.functions.text import WHITESPACE_CLASS, strip
 
 # Largest magnitude a duration may reach before it is treated as unreadable:
 # 999,999,999 days in seconds.
 MAX_DURATION_SECONDS = 999_999_999 * 86_400.0
 
+_WS = WHITESPACE_CLASS
+# A part: a finite decimal number with optional outer white space.
+_NUM = _WS + r"*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _WS + "*"
+# A piece around the dot of the seconds part: a number without a dot.
+_PIECE = _WS + r"*([+-]?[0-9]+(?:[eE][+-]?[0-9]+)?)" + _WS + "*"
 
-def _pieces(col):
-    text = strip(as_col(col))
-    parts = F.split(F.replace(text, F.lit(":"), F.lit(";")), ";", -1)
-    count = F.size(parts)
-    nums = [decimal_number(F.get(parts, i)) for i in range(4)]
-    last3 = F.get(parts, 2)
-    dotted = last3.contains(".")
-    sub = F.split(last3, r"\.", -1)
-    first = decimal_number(F.get(sub, 0))
-    second = decimal_number(F.get(sub, 1))
-    return text, count, nums, dotted, first, second
+# After ';' has replaced ':', the three readable shapes. Matching one regex per
+# shape keeps the expression linear in size, so it compiles to one code path.
+FOUR_PARTS = f"^{_NUM};{_NUM};{_NUM};{_NUM}\\z"
+THREE_PARTS = f"^{_NUM};{_NUM};{_PIECE}\\z"
+THREE_PARTS_DOTTED = f"^{_NUM};{_NUM};{_PIECE}\\.{_PIECE}(?:\\.[^;]*)?\\z"
+
+
+def _unified(col) -> Column:
+    return F.replace(strip(as_col(col)), F.lit(":"), F.lit(";"))
+
+
+def _group(text: Column, pattern: str, i: int) -> Column:
+    return F.regexp_extract(text, pattern, i).try_cast("double")
+
+
+def _raw_seconds(text: Column) -> Column:
+    def g(p, i):
+        return _group(text, p, i)
+
+    four = g(FOUR_PARTS, 1) * 3600 + g(FOUR_PARTS, 2) * 60 + g(FOUR_PARTS, 3) + g(FOUR_PARTS, 4) / 100
+    three = g(THREE_PARTS, 1) * 3600 + g(THREE_PARTS, 2) * 60 + g(THREE_PARTS, 3)
+    dotted = (
+        g(THREE_PARTS_DOTTED, 1) * 3600
+        + g(THREE_PARTS_DOTTED, 2) * 60
+        + g(THREE_PARTS_DOTTED, 3)
+        + g(THREE_PARTS_DOTTED, 4) / 100
+    )
+    return F.coalesce(four, three, dotted)
+
+
+def _in_range(value: Column) -> Column:
+    return F.abs(value) < F.lit(MAX_DURATION_SECONDS)
 
 
 def timecode_seconds(col) -> Column:
     """Seconds of a planned-duration timecode, 0 when it cannot be read."""
-    _, count, (h, m, s, f), dotted, first, second = _pieces(col)
-    four = h * 3600 + m * 60 + s + f / 100
-    seconds3 = F.when(dotted, first + second / 100).otherwise(s)
-    three = h * 3600 + m * 60 + seconds3
-    value = F.when(count == 4, four).when(count == 3, three)
-    value = F.when(F.abs(value) < F.lit(MAX_DURATION_SECONDS), F.bround(value, 6))
-    return F.coalesce(value, F.lit(0.0))
+    value = _raw_seconds(_unified(col))
+    return F.coalesce(F.when(_in_range(value), F.bround(value, 6)), F.lit(0.0))
 
 
 def timecode_reject_reason(col) -> Column:
@@ -59,20 +80,11 @@ def timecode_reject_reason(col) -> Column:
     parts, ``NUMBER`` when a part (or a piece around the dot) is not a finite
     decimal number or the duration is out of range.
     """
-    text, count, (h, m, s, f), dotted, first, second = _pieces(col)
-    seconds3_ok = F.when(dotted, first.isNotNull() & second.isNotNull()).otherwise(
-        s.isNotNull()
-    )
-    numbers_ok = F.when(
-        count == 4, h.isNotNull() & m.isNotNull() & s.isNotNull() & f.isNotNull()
-    ).otherwise(h.isNotNull() & m.isNotNull() & seconds3_ok)
-    seconds3 = F.when(dotted, first + second / 100).otherwise(s)
-    value = F.when(count == 4, h * 3600 + m * 60 + s + f / 100).otherwise(
-        h * 3600 + m * 60 + seconds3
-    )
+    text = _unified(col)
+    count = F.size(F.split(text, ";", -1))
+    value = _raw_seconds(text)
     return (
         F.when(text.isNull() | (text == ""), F.lit("MISSING"))
         .when(~count.isin(3, 4), F.lit("PARTS"))
-        .when(~numbers_ok, F.lit("NUMBER"))
-        .when(~(F.abs(value) < F.lit(MAX_DURATION_SECONDS)), F.lit("NUMBER"))
+        .when(value.isNull() | ~_in_range(value), F.lit("NUMBER"))
     )

@@ -34,14 +34,13 @@ def location_summary(locations: DataFrame, scope: Sequence[str] = ()) -> DataFra
     that tier in load order; NULL locations are ``OUTRA`` and never picked.
     The size maximum covers every copy, whatever its tier.
     """
-    tier = quality_tier("location")
-
     def first_of(t):
-        return F.min_by("location", F.when(tier == t, F.col(LOAD_ORDER)))
+        return F.min_by("location", F.when(F.col("_tier") == t, F.col(LOAD_ORDER)))
 
     return (
         locations.withColumn("file_id", normalize_key("file_id"))
         .filter(F.col("file_id").isNotNull())
+        .withColumn("_tier", quality_tier("location"))
         .groupBy(*scope, "file_id")
         .agg(
             first_of(TIER_HIGH).alias("alta_path"),
