@@ -510,7 +510,10 @@ def approx_file_counts(files: DataFrame, rsd: float = 0.01, exact_below: int = 2
     """
     ids = files.select("dump_name", normalize_key("id").alias("nid"))
     est = ids.groupBy("dump_name").agg(F.approx_count_distinct("nid", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select(F.col("dump_name").alias("small_dump"))
+    small = broadcast_if_small(
+        est.filter(F.col("estimate") < exact_below).select(F.col("dump_name").alias("small_dump")).persist(),
+        1_000_000,
+    )
     exact = (
         ids.join(small, F.col("dump_name") == F.col("small_dump"), "left_semi")
         .groupBy(F.col("dump_name").alias("exact_dump"))

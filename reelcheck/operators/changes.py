@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcheck.functions import server_of, snapshot_date
 from reelcheck.operators.report import recording_report
+from reelcheck.sources.broadcast import broadcast_if_small
 
 SCOPE = ("server", "side")
 
@@ -42,7 +43,9 @@ def compared_snapshots(*tables: DataFrame) -> DataFrame:
 
 def report_changes(files, locations, jobs, tasks) -> DataFrame:
     """Files that appeared (NEW), disappeared (GONE) or changed status or size (CHANGED)."""
-    picks = compared_snapshots(files, locations, jobs, tasks)
+    # One row per server and side: broadcast after a bounded count, so the
+    # source tables are filtered in place instead of shuffled by snapshot.
+    picks = broadcast_if_small(compared_snapshots(files, locations, jobs, tasks).persist(), 1_000_000)
 
     def only_picked(df):
         return (

@@ -12,7 +12,7 @@ the snapshot, such as ``unl\\Jobs.unl``), ``line_no`` (from 1) and ``raw``
   dropped (the writer ends each line with ``|``);
 * whole fields equal to one of ``NULL_TOKENS`` become NULL.
 
-The per-member width is a small aggregate joined back to the lines, so no
+The per-member width is a small aggregate broadcast back to the lines, so no
 member is ever gathered into one task.
 """
 
@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcheck.sources.broadcast import broadcast_if_small
+
 # Source tables the report reads, by file-name prefix of their UNL member.
 REPORT_PREFIXES = ("JobResultFiles", "JobResultFileLocations", "Jobs", "PlannedTasks")
 REQUIRED_PREFIXES = ("JobResultFiles", "JobResultFileLocations")
@@ -94,10 +96,21 @@ def member_widths(lines: DataFrame) -> DataFrame:
     )
 
 
+# Largest number of members whose widths are broadcast to the line scan.
+MAX_BROADCAST_MEMBERS = 2_000_000
+
+
 def classified(lines: DataFrame) -> DataFrame:
-    """Decoded lines with their member's width and ``reason`` (NULL when kept, '' when blank)."""
+    """Decoded lines with their member's width and ``reason`` (NULL when kept, '' when blank).
+
+    The widths table has one row per member, so it is persisted, counted and
+    broadcast when within ``MAX_BROADCAST_MEMBERS``: the lines are then never
+    shuffled, and a member holding a large share of all lines stays spread
+    over its input splits. Past the bound it is an ordinary join.
+    """
     d = decoded(lines)
-    d = d.join(member_widths(d), list(MEMBER), "left")
+    widths = broadcast_if_small(member_widths(d).persist(), MAX_BROADCAST_MEMBERS)
+    d = d.join(widths, list(MEMBER), "left")
     reason = (
         F.when(~F.col("valid"), F.lit(REJECT_UTF8))
         .when(F.col("blank"), F.lit(""))
