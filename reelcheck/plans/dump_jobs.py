@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelcheck.functions import snapshot_date
 from reelcheck.operators import report as rep
+from reelcheck.plans import sql_fragments as sf
 from reelcheck.sources import catalog, snapshots, unl
 from reelcheck.sources.report_files import read_report, report_write as write_report
 from reelcheck.sources.scratch import scratch_path
@@ -256,3 +257,75 @@ DUMP_EXPORT_SQL = (
     " + (coalesce(contains(dump_name, '|'), false))::INT), 'OK' FROM planned_tasks"
 )
 
+
+UNL_SCAN_SQL = (
+    "WITH " + sf.unl_ctes()
+    + 'SELECT tbl AS "table", dump_name, member, line_no, fields FROM uc WHERE reason IS NULL'
+)
+
+UNL_REJECTS_SQL = (
+    "WITH " + sf.unl_ctes()
+    + "SELECT tbl AS \"table\", dump_name, member, line_no, reason, raw FROM uc "
+    "WHERE reason IN ('UTF8', 'WIDE')"
+)
+
+INPUT_CHECK_SQL = (
+    "WITH " + sf.unl_ctes()
+    + """, want(tbl, required) AS (VALUES ('JobResultFiles', true), ('JobResultFileLocations', true),
+                                     ('Jobs', false), ('PlannedTasks', false)),
+    got AS (SELECT tbl, count(*) AS n FROM uc WHERE reason IS NULL GROUP BY tbl)
+    SELECT want.tbl AS "table", coalesce(got.n, 0) AS rows, want.required
+    FROM want LEFT JOIN got USING (tbl)"""
+)
+
+UNION_DUMPS_SQL = (
+    "WITH " + sf.unl_ctes(("PlannedTasks",))
+    + """, kept AS (SELECT * FROM uc WHERE reason IS NULL)
+    SELECT dump_name, member, line_no,
+      list_resize(fields, (SELECT max(len(fields)) FROM kept)) AS fields FROM kept"""
+)
+
+BIND_COLUMNS_SQL = (
+    "WITH " + sf.unl_ctes(("PlannedTasks",))
+    + "SELECT * FROM " + sf.bound("PlannedTasks", TASK_POSITIONS)
+)
+
+NULL_TOKEN_PROFILE_SQL = (
+    "WITH " + sf.unl_ctes()
+    + f""", cells AS (SELECT tbl, unnest(range(out_width)) AS position, split FROM uc
+                      WHERE reason IS NULL)
+    SELECT tbl AS "table", CAST(position AS INTEGER) AS position, split[position + 1] AS token,
+      count(*) AS "values"
+    FROM cells WHERE split[position + 1] IN ({sf.NULL_TOKEN_LIST}) GROUP BY ALL"""
+)
+
+WIDTH_MISMATCH_SQL = """
+WITH d0 AS (SELECT dump_name, member, line_no, try(decode(raw)) AS t0 FROM dump_lines),
+d1 AS (SELECT *, CASE WHEN starts_with(t0, chr(65279)) THEN substr(t0, 2) ELSE t0 END AS t1 FROM d0),
+dd AS (SELECT dump_name, member, line_no,
+         CASE WHEN ends_with(t1, chr(13)) THEN left(t1, length(t1) - 1) ELSE t1 END AS text
+       FROM d1 WHERE t0 IS NOT NULL),
+lines AS (SELECT dump_name, member, line_no,
+            lower(regexp_replace(regexp_extract(member, '([^\\\\]*)$', 1), '\\.unl$', '')) AS tkey,
+            len(string_split(text, '|')) - CASE WHEN ends_with(text, '|') THEN 1 ELSE 0 END AS fields
+          FROM dd WHERE text <> ''),
+cat AS (SELECT dump_name, lower(table_name) AS tkey, CAST(count(DISTINCT ordinal_position) AS INTEGER)
+          AS expected
+        FROM table_columns WHERE table_type = 'TABLE' GROUP BY ALL)
+SELECT l.dump_name, l.member, l.line_no, c.expected, CAST(l.fields AS INTEGER) AS fields
+FROM lines l LEFT JOIN cat c ON l.dump_name = c.dump_name AND l.tkey = c.tkey
+WHERE c.expected IS NULL OR l.fields <> c.expected
+"""
+
+REPORT_FROM_DUMPS_SQL = (
+    "WITH " + sf.unl_ctes()
+    + ", rf AS " + sf.bound("JobResultFiles", FILE_POSITIONS)
+    + ", fl AS " + sf.bound("JobResultFileLocations", LOCATION_POSITIONS)
+    + ", cj AS " + sf.bound("Jobs", JOB_POSITIONS)
+    + ", pt AS " + sf.bound("PlannedTasks", TASK_POSITIONS)
+    + ", "
+    + sf.report_ctes(
+        tables={"files": "rf", "locations": "fl", "jobs": "cj", "tasks": "pt"}, order=sf.DUMP_ORDER
+    )
+    + sf.report_select()
+)

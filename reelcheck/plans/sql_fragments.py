@@ -138,25 +138,45 @@ def duration_label(x: str) -> str:
     )
 
 
-def last_row(table: str, key: str, where: str = "TRUE", extra_partition: str = "") -> str:
-    """Rows of ``table`` (a relation with dump_name, line_no) that are last per key."""
+SNAPSHOT_ORDER = ("dump_name", "line_no")
+DUMP_ORDER = ("dump_name", "member", "line_no")
+
+
+def _order(order, desc: bool = False) -> str:
+    return ", ".join(f"{c} DESC" if desc else c for c in order)
+
+
+def last_row(
+    table: str, key: str, where: str = "TRUE", extra_partition: str = "", order=SNAPSHOT_ORDER
+) -> str:
+    """Rows of ``table`` that are last per key in load order."""
     part = f"{extra_partition}, {key}" if extra_partition else key
     return (
         f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY {part} ORDER BY dump_name DESC, line_no DESC) AS _rn "
+        f"(PARTITION BY {part} ORDER BY {_order(order, True)}) AS _rn "
         f"FROM {table} WHERE {where}) WHERE _rn = 1)"
     )
 
 
-def first_row(table: str, key: str, extra_partition: str = "") -> str:
+def first_row(table: str, key: str, extra_partition: str = "", order=SNAPSHOT_ORDER) -> str:
     part = f"{extra_partition}, {key}" if extra_partition else key
     return (
         f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
-        f"(PARTITION BY {part} ORDER BY dump_name, line_no) AS _rn FROM {table}) WHERE _rn = 1)"
+        f"(PARTITION BY {part} ORDER BY {_order(order)}) AS _rn FROM {table}) WHERE _rn = 1)"
     )
 
 
-def report_ctes(scope: str = "", where_files: str = "TRUE") -> str:
+SOURCE_TABLES = {
+    "files": "result_files",
+    "locations": "file_locations",
+    "jobs": "capture_jobs",
+    "tasks": "planned_tasks",
+}
+
+
+def report_ctes(
+    scope: str = "", where_files: str = "TRUE", tables=None, order=SNAPSHOT_ORDER
+) -> str:
     """CTEs ``f_first``, ``by_id``, ``by_title``, ``jobs_last``, ``matched``, ``summary``, ``assembled``.
 
     ``scope`` is an optional column expression (such as the server) computed on
@@ -164,20 +184,22 @@ def report_ctes(scope: str = "", where_files: str = "TRUE") -> str:
     """
     sc = f"{scope} AS scope, " if scope else "NULL AS scope, "
     sp = "scope" if scope else ""
+    tb = {**SOURCE_TABLES, **(tables or {})}
+    oc = ", ".join(order)
 
     def on(a: str, b: str) -> str:
         return f"{a}.scope IS NOT DISTINCT FROM {b}.scope AND "
 
     return f"""
 f AS (SELECT {sc}*, {norm('id')} AS nid, {clean('file_name')} AS cname, {guid('file_name')} AS fguid
-      FROM result_files WHERE {where_files}),
-f_first AS {first_row('f', 'nid', sp)},
+      FROM {tb['files']} WHERE {where_files}),
+f_first AS {first_row('f', 'nid', sp, order)},
 t AS (SELECT {sc}{norm('id')} AS tid, {norm('job_id')} AS tjob, duration_tc, title,
-      {clean('title')} AS tkey, dump_name, line_no FROM planned_tasks),
-by_id AS {last_row('t', 'tid', "tid <> ''", sp)},
-by_title AS {last_row('t', 'tkey', "tkey <> ''", sp)},
-j AS (SELECT {sc}{norm('id')} AS jid, job_status, dump_name, line_no FROM capture_jobs),
-jobs_last AS {last_row('j', 'jid', 'TRUE', sp)},
+      {clean('title')} AS tkey, {oc} FROM {tb['tasks']}),
+by_id AS {last_row('t', 'tid', "tid <> ''", sp, order)},
+by_title AS {last_row('t', 'tkey', "tkey <> ''", sp, order)},
+j AS (SELECT {sc}{norm('id')} AS jid, job_status, {oc} FROM {tb['jobs']}),
+jobs_last AS {last_row('j', 'jid', 'TRUE', sp, order)},
 matched AS (
   SELECT x.*,
     CASE WHEN g.tid IS NOT NULL THEN 'GUID' WHEN ti.tkey IS NOT NULL THEN 'TITLE' ELSE 'NONE' END AS route,
@@ -194,11 +216,11 @@ status AS (
     CASE WHEN route = 'NONE' THEN 0.0 ELSE {seconds('m.mdur')} END AS duration_s
   FROM matched m LEFT JOIN jobs_last jl ON {on('m', 'jl')}m.mjob = jl.jid),
 l AS (SELECT {sc}{norm('file_id')} AS fid, location, {size('file_size')} AS sz,
-      {tier('location')} AS tier, dump_name, line_no FROM file_locations),
+      {tier('location')} AS tier, {oc} FROM {tb['locations']}),
 summary AS (
   SELECT scope, fid,
-    first(location ORDER BY dump_name, line_no) FILTER (WHERE tier = 'ALTA') AS alta,
-    first(location ORDER BY dump_name, line_no) FILTER (WHERE tier = 'BAIXA') AS baixa,
+    first(location ORDER BY {oc}) FILTER (WHERE tier = 'ALTA') AS alta,
+    first(location ORDER BY {oc}) FILTER (WHERE tier = 'BAIXA') AS baixa,
     max(sz) AS sz
   FROM l WHERE fid IS NOT NULL GROUP BY scope, fid),
 assembled AS (
@@ -299,3 +321,56 @@ wc AS (SELECT *, {workflow('location')} AS wf, {codec('location')} AS cd
 judged AS (SELECT wc.*, NOT list_bool_or(list_transform(dirs, lambda d: contains(lower(location), d)))
            AS misrouted FROM wc JOIN pairs ON wc.wf = pairs.pw AND wc.cd = pairs.pc)
 """
+
+
+# Reading unloaded lines -----------------------------------------------------------
+
+NULL_TOKEN_LIST = (
+    "'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>', "
+    "'#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"
+)
+REPORT_PREFIXES = ("JobResultFiles", "JobResultFileLocations", "Jobs", "PlannedTasks")
+
+
+def unl_ctes(prefixes=REPORT_PREFIXES) -> str:
+    """CTEs ``names``, ``flags``, ``pick``, ``dd`` (decoded), ``uw`` (widths), ``uc`` (classified).
+
+    ``uc`` has tbl, dump_name, member, line_no, raw, split, reason (NULL when
+    kept, '' when blank, else UTF8 or WIDE), out_width and fields.
+    """
+    flags = ", ".join(
+        f"bool_or(starts_with(fname, {q(p)}) AND ends_with(fname, '.unl')) AS f{i}"
+        for i, p in enumerate(prefixes)
+    )
+    picks = " UNION ALL ".join(
+        f"SELECT member, {q(p)} AS tbl FROM names, flags WHERE starts_with(fname, "
+        f"CASE WHEN f{i} THEN {q(p)} ELSE {q(p.lower())} END) AND ends_with(fname, '.unl')"
+        for i, p in enumerate(prefixes)
+    )
+    return f"""
+names AS (SELECT DISTINCT member, regexp_extract(member, '([^\\\\]*)$', 1) AS fname FROM dump_lines),
+flags AS (SELECT {flags} FROM names),
+pick AS ({picks}),
+d0 AS (SELECT dump_name, member, line_no, raw, try(decode(raw)) AS t0 FROM dump_lines
+       WHERE member IN (SELECT member FROM pick)),
+d1 AS (SELECT *, CASE WHEN starts_with(t0, chr(65279)) THEN substr(t0, 2) ELSE t0 END AS t1 FROM d0),
+dd AS (SELECT dump_name, member, line_no, raw, t0 IS NOT NULL AS valid,
+         CASE WHEN ends_with(t1, chr(13)) THEN left(t1, length(t1) - 1) ELSE t1 END AS text FROM d1),
+ds AS (SELECT *, string_split(text, '|') AS split FROM dd),
+uw AS (SELECT dump_name, member, arg_min(len(split), line_no) AS width,
+         arg_min(split[-1] = '', line_no) AS drop_last
+       FROM ds WHERE valid AND text <> '' GROUP BY dump_name, member),
+uc AS (SELECT pick.tbl, ds.dump_name, ds.member, ds.line_no, ds.raw, ds.split,
+         CASE WHEN NOT ds.valid THEN 'UTF8' WHEN ds.text = '' THEN ''
+              WHEN len(ds.split) > uw.width THEN 'WIDE' END AS reason,
+         uw.width - CAST(uw.drop_last AS INTEGER) AS out_width,
+         list_transform(list_resize(ds.split, greatest(uw.width - CAST(uw.drop_last AS INTEGER), 0)),
+           lambda f: CASE WHEN f IN ({NULL_TOKEN_LIST}) THEN NULL ELSE f END) AS fields
+       FROM ds JOIN pick ON ds.member = pick.member
+       LEFT JOIN uw ON ds.dump_name = uw.dump_name AND ds.member = uw.member)
+"""
+
+
+def bound(table: str, positions: dict[str, int]) -> str:
+    cols = ", ".join(f"fields[{i + 1}] AS {name}" for name, i in positions.items())
+    return f"(SELECT dump_name, member, line_no, {cols} FROM uc WHERE reason IS NULL AND tbl = {q(table)})"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from reelcheck.sources.tables import Sources, with_load_order
 
+# Every id, name, path and size below is made up for the tests.
+
 G2 = "aaaaaaaa-aaaa-aaaa-aaaa-aaaaaaaaaaaa"
 G3 = "33333333-3333-3333-3333-333333333333"
 DUMP = "srv1-2026-01-05"

@@ -21,6 +21,7 @@ from reelcheck.functions import (
     workflow,
 )
 
+# The texts, paths and GUIDs below are made up for the tests.
 G2 = "aaaaaaaa-aaaa-aaaa-aaaa-aaaaaaaaaaaa"
 G3 = "33333333-3333-3333-3333-333333333333"
 
