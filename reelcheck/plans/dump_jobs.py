@@ -329,3 +329,33 @@ REPORT_FROM_DUMPS_SQL = (
     )
     + sf.report_select()
 )
+
+UNL_UNLOAD_SQL = (
+    "SELECT concat_ws('|', "
+    + ", ".join(
+        f"coalesce(replace(replace(CAST({c} AS VARCHAR), chr(13), ''), chr(10), ' '), '')"
+        for c in ("id", "name", "channel", "job_status", "start_timecode", "stop_timecode", "dump_name", "line_no")
+    )
+    + ") || '|' AS line FROM capture_jobs"
+)
+
+DUMP_INVENTORY_SQL = (
+    "WITH " + sf.unl_ctes(all_members=True)
+    + """, per AS (
+      SELECT ds.*, CASE WHEN ds.valid THEN ds.text ELSE regexp_replace(CAST(ds.raw AS VARCHAR), '\\\\x0D$', '')
+        END AS shown,
+        CASE WHEN ds.valid THEN len(ds.split) ELSE len(string_split(CAST(ds.raw AS VARCHAR), '|')) END AS nf
+      FROM ds)
+    SELECT per.dump_name, per.member, count(*) AS lines,
+      sum(CASE WHEN per.valid AND per.text = '' THEN 1 ELSE 0 END) AS blank_lines,
+      CAST(any_value(uw.width - CAST(uw.drop_last AS INTEGER)) AS INTEGER) AS width,
+      CAST(min(nf) FILTER (WHERE NOT (per.valid AND per.text = '')) AS INTEGER) AS min_fields,
+      CAST(max(nf) FILTER (WHERE NOT (per.valid AND per.text = '')) AS INTEGER) AS max_fields,
+      arg_min(hex(per.raw) LIKE 'EFBBBF%', per.line_no) AS has_bom,
+      coalesce(bool_and(hex(per.raw) LIKE '%0D') FILTER (WHERE octet_length(per.raw) > 0), true) AS crlf,
+      coalesce(bool_and(ends_with(shown, '|')) FILTER (WHERE NOT (per.valid AND per.text = '')), true)
+        AS terminated,
+      sum(CASE WHEN per.valid THEN 0 ELSE 1 END) AS invalid_utf8
+    FROM per LEFT JOIN uw ON per.dump_name = uw.dump_name AND per.member = uw.member
+    GROUP BY per.dump_name, per.member"""
+)

@@ -332,7 +332,7 @@ NULL_TOKEN_LIST = (
 REPORT_PREFIXES = ("JobResultFiles", "JobResultFileLocations", "Jobs", "PlannedTasks")
 
 
-def unl_ctes(prefixes=REPORT_PREFIXES) -> str:
+def unl_ctes(prefixes=REPORT_PREFIXES, all_members: bool = False) -> str:
     """CTEs ``names``, ``flags``, ``pick``, ``dd`` (decoded), ``uw`` (widths), ``uc`` (classified).
 
     ``uc`` has tbl, dump_name, member, line_no, raw, split, reason (NULL when
@@ -347,6 +347,8 @@ def unl_ctes(prefixes=REPORT_PREFIXES) -> str:
         f"CASE WHEN f{i} THEN {q(p)} ELSE {q(p.lower())} END) AND ends_with(fname, '.unl')"
         for i, p in enumerate(prefixes)
     )
+    if all_members:
+        picks = "SELECT member, regexp_replace(fname, '\\.unl$', '') AS tbl FROM names"
     return f"""
 names AS (SELECT DISTINCT member, regexp_extract(member, '([^\\\\]*)$', 1) AS fname FROM dump_lines),
 flags AS (SELECT {flags} FROM names),
