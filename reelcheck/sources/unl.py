@@ -165,9 +165,8 @@ def scan_classified(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES)
     return classified(picked).withColumn("table", F.explode("_tables")).drop("_tables")
 
 
-def unl_scan(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> DataFrame:
-    """Kept lines of the report's source tables as positional text fields."""
-    c = scan_classified(lines, prefixes)
+def scanned_rows(c: DataFrame) -> DataFrame:
+    """Kept lines of classified lines as positional text fields."""
     return c.filter(F.col("reason").isNull()).select(
         "table",
         "dump_name",
@@ -177,14 +176,23 @@ def unl_scan(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> Dat
     )
 
 
-def unl_rejects(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> DataFrame:
-    """Lines that cannot be read as rows: invalid UTF-8, or wider than their member."""
-    c = scan_classified(lines, prefixes)
+def rejected_scan_rows(c: DataFrame) -> DataFrame:
+    """Rejected lines of classified lines, with their raw bytes."""
     return c.filter(F.col("reason").isin(REJECT_UTF8, REJECT_WIDE)).select(
         "table", "dump_name", "member", "line_no", "reason", "raw"
     )
 
 
+def unl_scan(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> DataFrame:
+    """Kept lines of the report's source tables as positional text fields."""
+    return scanned_rows(scan_classified(lines, prefixes))
+
+
+def unl_rejects(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> DataFrame:
+    """Lines that cannot be read as rows: invalid UTF-8, or wider than their member."""
+    return rejected_scan_rows(scan_classified(lines, prefixes))
+
+
 def parse_all(lines: DataFrame) -> DataFrame:
     """Every member's lines, kept and rejected, with ``table`` from the member name."""
     return classified(lines).withColumn("table", member_table(F.col("member")))
