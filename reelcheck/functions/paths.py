@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,18 +37,34 @@ def _any_contains(text: Column, markers) -> Column:
     return cond
 
 
-def quality_tier(col) -> Column:
-    """``BAIXA``, ``ALTA`` or ``OUTRA`` for a stored path."""
+@dataclass(frozen=True)
+class TierRules:
+    """Ordered substring rules for quality tiers, tested on the lower-cased path.
+
+    Any of ``low`` gives ``BAIXA``; else any of ``high`` gives ``ALTA``; else
+    all of ``high_together`` gives ``ALTA``; else ``OUTRA``.
+    """
+
+    low: tuple[str, ...] = LOW_QUALITY_MARKERS
+    high: tuple[str, ...] = HIGH_QUALITY_MARKERS
+    high_together: tuple[str, ...] = LIVE_MP4_MARKERS
+
+
+DEFAULT_TIERS = TierRules()
+
+
+def quality_tier(col, rules: TierRules = DEFAULT_TIERS) -> Column:
+    """``BAIXA``, ``ALTA`` or ``OUTRA`` for a stored path; NULL is ``OUTRA``."""
     path = as_col(col)
     low = F.lower(path)
-    live_mp4 = F.lit(True)
-    for marker in LIVE_MP4_MARKERS:
-        live_mp4 = live_mp4 & low.contains(marker)
+    together = F.lit(bool(rules.high_together))
+    for marker in rules.high_together:
+        together = together & low.contains(marker)
     return (
         F.when(path.isNull(), F.lit(TIER_OTHER))
-        .when(_any_contains(low, LOW_QUALITY_MARKERS), F.lit(TIER_LOW))
-        .when(_any_contains(low, HIGH_QUALITY_MARKERS), F.lit(TIER_HIGH))
-        .when(live_mp4, F.lit(TIER_HIGH))
+        .when(_any_contains(low, rules.low), F.lit(TIER_LOW))
+        .when(_any_contains(low, rules.high), F.lit(TIER_HIGH))
+        .when(together, F.lit(TIER_HIGH))
         .otherwise(F.lit(TIER_OTHER))
     )
 

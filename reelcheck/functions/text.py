@@ -46,16 +46,16 @@ def normalize_key(col) -> Column:
     return strip(F.lower(as_col(col)))
 
 
-def clean_title(col) -> Column:
+def clean_title(col, extensions=TITLE_EXTENSIONS) -> Column:
     """Title key of a file name or task title.
 
     NULL gives the empty string. Otherwise the text is lower-cased, every
-    occurrence of each extension in ``TITLE_EXTENSIONS`` is deleted in order,
-    and outer white space is stripped.
+    occurrence of each of ``extensions`` is deleted in order, and outer white
+    space is stripped.
     """
     c = as_col(col)
     key = F.lower(c)
-    for ext in TITLE_EXTENSIONS:
+    for ext in extensions:
         key = F.replace(key, F.lit(ext), F.lit(""))
     return F.when(c.isNull(), F.lit("")).otherwise(strip(key))
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcheck.functions import normalize_key, quality_tier, size_bytes
-from reelcheck.functions.paths import TIER_HIGH, TIER_LOW
+from reelcheck.functions.paths import DEFAULT_TIERS, TIER_HIGH, TIER_LOW, TierRules
 from reelcheck.operators.keys import LOAD_ORDER, left_join, prefixed, spread_key
 
 
-def classify_locations(locations: DataFrame) -> DataFrame:
+def classify_locations(locations: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
     """Each copy's quality tier: ``ALTA``, ``BAIXA`` or ``OUTRA``."""
     return locations.select(
-        "dump_name", "line_no", "location", quality_tier("location").alias("tier")
+        "dump_name", "line_no", "location", quality_tier("location", rules).alias("tier")
     )
 
 
@@ -26,7 +26,9 @@ def coerce_sizes(locations: DataFrame) -> DataFrame:
     )
 
 
-def location_summary(locations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def location_summary(
+    locations: DataFrame, scope: Sequence[str] = (), rules: TierRules = DEFAULT_TIERS
+) -> DataFrame:
     """Per non-NULL normalised file id: first ``ALTA`` path, first ``BAIXA`` path, largest size.
 
     One grouping pass computes the pivot and the maximum together. ``min_by``
@@ -40,7 +42,7 @@ def location_summary(locations: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return (
         locations.withColumn("file_id", normalize_key("file_id"))
         .filter(F.col("file_id").isNotNull())
-        .withColumn("_tier", quality_tier("location"))
+        .withColumn("_tier", quality_tier("location", rules))
         .groupBy(*scope, "file_id")
         .agg(
             first_of(TIER_HIGH).alias("alta_path"),
@@ -81,6 +83,8 @@ def file_copies(files: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def summary_lookup(locations: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def summary_lookup(
+    locations: DataFrame, scope: Sequence[str] = (), rules: TierRules = DEFAULT_TIERS
+) -> DataFrame:
     """``location_summary`` with columns prefixed ``loc_`` for joining to files."""
-    return prefixed(location_summary(locations, scope), "loc_", keep=scope)
+    return prefixed(location_summary(locations, scope, rules), "loc_", keep=scope)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcheck.functions import duration_label, size_label
+from reelcheck.functions.paths import DEFAULT_TIERS, TierRules
 from reelcheck.operators.keys import left_join
 from reelcheck.operators.locations import summary_lookup
 from reelcheck.operators.lookups import dedupe_files
@@ -62,16 +63,19 @@ def assemble_report(
     tasks: DataFrame,
     scope: Sequence[str] = (),
     keep: Sequence[str] = (),
+    tiers: TierRules = DEFAULT_TIERS,
 ) -> DataFrame:
     """Per file id: name, status, duration in seconds, tier paths and largest size.
 
     ``keep`` names extra columns of the first file row (or of the match) to
-    carry along, for analyses built on the report.
+    carry along, for analyses built on the report; ``tiers`` are the quality
+    tier rules.
     """
     first = dedupe_files(files, scope)
     # The deduplicated side has one row per id (one NULL row at most), so the
     # plain key is safe here and reuses the grouping's partitioning.
-    with_copies = left_join(first, summary_lookup(locations, scope), "id", "loc_file_id", scope)
+    copies = summary_lookup(locations, scope, tiers)
+    with_copies = left_join(first, copies, "id", "loc_file_id", scope)
     matched = with_job_status(with_task_match(with_copies, tasks, scope), jobs, scope)
     return matched.select(
         *scope,
@@ -106,9 +110,10 @@ def recording_report(
     jobs: DataFrame,
     tasks: DataFrame,
     scope: Sequence[str] = (),
+    tiers: TierRules = DEFAULT_TIERS,
 ) -> DataFrame:
     """For each recorded file: copies by tier, size, planned duration and status."""
-    return report_columns(assemble_report(files, locations, jobs, tasks, scope), scope)
+    return report_columns(assemble_report(files, locations, jobs, tasks, scope, tiers=tiers), scope)
 
 
 def with_headers(report: DataFrame) -> DataFrame:

@@ -106,3 +106,16 @@ def test_storage_root_and_folder(spark):
     values = ["\\\\nas01\\edicao\\MXF\\a.mxf", "D:\\Capture\\mam\\a.mp4", "\\x\\a.mp4", "a.mp4"]
     assert apply(spark, storage_root, values) == ["\\\\nas01", "D:", "", ""]
     assert apply(spark, top_folder, values) == ["edicao", "capture", "x", "a.mp4"]
+
+
+def test_tier_rules_are_parameters(spark):
+    from reelcheck.functions.paths import TierRules
+
+    rules = TierRules(low=("proxy",), high=("hq",), high_together=())
+    got = apply(spark, lambda c: quality_tier(c, rules), ["\\proxy\\a", "\\HQ\\a", "\\mam\\a", "\\live\\a.mp4"])
+    assert got == ["BAIXA", "ALTA", "OUTRA", "OUTRA"]
+
+
+def test_title_extensions_are_parameters(spark):
+    got = apply(spark, lambda c: clean_title(c, (".wav",)), ["Song.WAV ", "clip.mp4"])
+    assert got == ["song", "clip.mp4"]
