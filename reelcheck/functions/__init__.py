@@ -16,6 +16,8 @@ from reelcheck.functions.text import (
     server_of,
     snapshot_date,
     strip,
+    utc_date,
+    utc_midnight_micros,
 )
 from reelcheck.functions.timecode import timecode_reject_reason, timecode_seconds
 
@@ -36,5 +38,7 @@ __all__ = [
     "timecode_reject_reason",
     "timecode_seconds",
     "top_folder",
+    "utc_date",
+    "utc_midnight_micros",
     "workflow",
 ]

@@ -86,3 +86,16 @@ def snapshot_date(dump_name) -> Column:
         F.regexp_substr(as_col(dump_name), F.lit(r"[0-9]{4}-[0-9]{2}-[0-9]{2}$")),
         "yyyy-MM-dd",
     )
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(as_col(ts)) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_midnight_micros(date) -> Column:
+    """Microseconds since the epoch at UTC midnight of a date."""
+    return F.unix_date(as_col(date)).cast("long") * MICROS_PER_DAY

@@ -24,6 +24,7 @@ from reelcheck.functions import (
     strip,
     timecode_reject_reason,
     top_folder,
+    utc_date,
     workflow,
 )
 from reelcheck.functions.paths import TIER_OTHER
@@ -108,7 +109,7 @@ def misrouted_by_day(locations: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         judged.groupBy(
             server_of("dump_name").alias("server"),
-            F.to_date("created_at").alias("day"),
+            utc_date("created_at").alias("day"),
             "workflow",
             "codec",
         )
@@ -435,7 +436,7 @@ def recording_day_summary(files: DataFrame, tasks: DataFrame, jobs: DataFrame) -
         .filter(F.col("id") != "")
         .groupBy("id")
         .agg(last.alias("t"))
-        .select("id", F.to_date("t.planned_start").alias("day"))
+        .select("id", utc_date("t.planned_start").alias("day"))
     )
     hits = (
         with_job_status(with_task_match(files, tasks), jobs)

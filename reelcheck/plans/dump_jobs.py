@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelcheck.functions import snapshot_date
+from reelcheck.functions import snapshot_date, utc_midnight_micros
 from reelcheck.operators import report as rep
 from reelcheck.plans import sql_fragments as sf
 from reelcheck.sources import catalog, snapshots, unl
@@ -152,7 +152,7 @@ def snapshot_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
     per_day = snaps.groupBy(F.col("snapshot_date").alias("d")).agg(F.min("arrived_at").alias("first"))
     later = Window.orderBy(F.col("d").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per_day = per_day.withColumn("later_first", F.min("first").over(later))
-    lag = (F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.to_timestamp("snapshot_date"))) / 3.6e9
+    lag = (F.unix_micros(F.col("arrived_at")) - utc_midnight_micros("snapshot_date")) / 3.6e9
     return snaps.join(per_day, F.col("snapshot_date") == F.col("d"), "left").select(
         "dump_name",
         "snapshot_date",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcheck.sources.broadcast import broadcast_if_small
 from reelcheck.sources.unl import decoded, member_table
 
 USER_TABLE = "TABLE"
@@ -94,10 +95,14 @@ def width_mismatch(lines: DataFrame, table_columns: DataFrame) -> DataFrame:
     d = d.select(
         "dump_name", "member", "line_no", F.lower(member_table(F.col("member"))).alias("tkey"), fields.alias("fields")
     )
-    expected = (
+    # One row per snapshot and table: broadcast after a bounded count, so the
+    # lines are checked where they are read instead of shuffled by member.
+    expected = broadcast_if_small(
         schema_catalog(table_columns)
         .groupBy(F.col("dump_name").alias("cdump"), F.lower("table_name").alias("ckey"))
         .agg(F.count_distinct("ordinal_position").cast("int").alias("expected"))
+        .persist(),
+        2_000_000,
     )
     j = d.join(
         expected, (F.col("dump_name") == F.col("cdump")) & (F.col("tkey") == F.col("ckey")), "left"

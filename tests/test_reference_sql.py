@@ -38,3 +38,16 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, mod, name, sql):
 
 def test_every_reference_sql_has_a_job():
     assert len(PAIRS) >= 50
+
+
+@pytest.mark.parametrize(
+    ("mod", "name", "sql"),
+    [p for p in PAIRS if p.id in {"misrouted_by_day", "recording_day_summary", "snapshot_arrival_lag"}],
+)
+def test_utc_days_do_not_depend_on_session_time_zone(spark, sf0001, mod, name, sql):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_matches_sql(getattr(mod, name)(spark, sf0001), sf0001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
