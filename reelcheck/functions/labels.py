@@ -32,8 +32,13 @@ def size_label(col) -> Column:
     rounds to zero.
     """
     b = as_col(col)
-    gb = F.bround(F.abs(b) / F.lit(float(BYTES_PER_GB)), 2).cast("decimal(38,2)")
-    text = F.replace(gb.cast("string"), F.lit("."), F.lit(","))
+    gb = F.bround(F.abs(b) / F.lit(float(BYTES_PER_GB)), 2)
+    # Exact two-decimal text through a decimal; sizes too large for one are
+    # printed by the formatter (they have no fractional part left anyway).
+    fixed = F.when(gb < 1e30, gb.cast("decimal(38,2)").cast("string")).otherwise(
+        F.format_string("%.2f", gb)
+    )
+    text = F.replace(fixed, F.lit("."), F.lit(","))
     sign = F.when(b < 0, F.lit("-")).otherwise(F.lit(""))
     return F.when(b.isNull() | (b == 0) | F.isnan(b), F.lit(ZERO_SIZE)).otherwise(
         F.concat(sign, text, F.lit(GB_SUFFIX))

@@ -119,3 +119,8 @@ def test_tier_rules_are_parameters(spark):
 def test_title_extensions_are_parameters(spark):
     got = apply(spark, lambda c: clean_title(c, (".wav",)), ["Song.WAV ", "clip.mp4"])
     assert got == ["song", "clip.mp4"]
+
+
+def test_size_label_of_huge_sizes_does_not_fail(spark):
+    got = apply(spark, size_label, [1e300, -1e40], "double")
+    assert got[0].endswith(",00 GB") and got[1].startswith("-") and got[1].endswith(",00 GB")
