@@ -48,7 +48,9 @@ def star_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     e = e.checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
+        # Both edge sets are distinct, so they are equal when neither has a row
+        # the other lacks; one job checks both directions.
+        if nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).isEmpty():
             return nxt
         e = nxt
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -7,7 +7,6 @@ GUIDs, timecodes, tiers, sizes, labels, the per-key lookups and the matches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelcheck.functions import (
     clean_title,

@@ -33,11 +33,18 @@ DUMP_LINES_SCHEMA = T.StructType(
 )
 
 
+# The file source skips files whose modification time is older than this
+# before the newest file it has seen; snapshots copied in weeks late with their
+# original times must still be read.
+MAX_FILE_AGE = "3650d"
+
+
 def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Arriving snapshot lines as a stream, a few files per micro-batch."""
     return (
         spark.readStream.schema(DUMP_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source_dir)
     )
 

@@ -17,6 +17,7 @@ from reelcheck.functions import server_of
 from reelcheck.operators.keys import LOAD_ORDER
 from reelcheck.operators.matching import with_task_match
 from reelcheck.streaming.epochs import latest_epoch_path, write_epoch
+from reelcheck.streaming.ingest import MAX_FILE_AGE
 
 FILES_SCHEMA = T.StructType(
     [
@@ -32,6 +33,7 @@ def route_count_stream(spark: SparkSession, source_dir: str, tasks: DataFrame) -
     files = (
         spark.readStream.schema(FILES_SCHEMA)
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source_dir)
         .withColumn(LOAD_ORDER, F.struct("dump_name", "line_no"))
     )

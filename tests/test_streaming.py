@@ -66,3 +66,23 @@ def test_live_route_counts_equal_batch_counts(spark, sf0001, tmp_path):
     batch = audits.match_route_counts(read_ordered(spark, sf0001, "result_files"), tasks)
     want = {(r.server, r.route, r.rows) for r in batch.collect()}
     assert got == want
+
+
+def test_file_with_old_modification_time_is_still_read(spark, sf0001, tmp_path):
+    import os
+    import time
+
+    lines = read_table(spark, sf0001, "dump_lines")
+    names = sorted(r.dump_name for r in lines.select("dump_name").distinct().collect())
+    source, work = _folder(tmp_path, "src"), _folder(tmp_path, "work")
+    _arrive(lines, source, [F.col("dump_name") == names[0]])
+    dump_stream_ingest(spark, source, work)
+    late = _folder(tmp_path, "late")
+    lines.filter(F.col("dump_name") != names[0]).write.parquet(late)
+    month_ago = time.time() - 40 * 86400
+    for f in os.listdir(late):
+        if f.endswith(".parquet"):
+            os.utime(os.path.join(late, f), (month_ago, month_ago))
+            os.link(os.path.join(late, f), os.path.join(source, "late-" + f))
+    got = dump_stream_ingest(spark, source, work)
+    assert got.count() == parsed_lines(lines).count()
