@@ -627,3 +627,47 @@ def recording_groups(files: DataFrame, locations: DataFrame) -> DataFrame:
 
     nodes = files.select(normalize_key("id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     return component_labels(nodes, recording_groups_edges(files, locations))
+
+
+def misrouted_summary_by_server(locations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per server and workflow-codec pair: judged and misrouted copies, misrouted files, share.
+
+    The headline of the routing audit: how much of what a server stored was
+    saved against the rules. Copies count once per (dump_name, line_no);
+    ``misrouted_files`` counts distinct non-NULL normalised file ids.
+    """
+    judged = judged_copies(locations, rules).withColumn("fid", normalize_key("file_id"))
+    return judged.groupBy(server_of("dump_name").alias("server"), "workflow", "codec").agg(
+        F.count(F.lit(1)).alias("judged"),
+        F.sum(F.col("misrouted").cast("long")).alias("misrouted"),
+        F.count_distinct(F.when(F.col("misrouted"), F.col("fid"))).alias("misrouted_files"),
+        (F.sum(F.col("misrouted").cast("long")) / F.count(F.lit(1))).alias("misrouted_share"),
+    )
+
+
+def unrecorded_tasks_by_channel(files: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per channel and planned UTC day: planned tasks and those no recorded file matched.
+
+    Tasks are the last row per task id (with its channel and planned start);
+    a task is recorded when some file row matches it by GUID or title. A
+    channel with many unrecorded tasks on a day points at a failed capture.
+    """
+    last = F.max_by(F.struct("channel", "planned_start"), LOAD_ORDER)
+    planned = (
+        tasks.withColumn("id", normalize_key("id"))
+        .filter(F.col("id") != "")
+        .groupBy("id")
+        .agg(last.alias("t"))
+        .select("id", F.col("t.channel").alias("channel"), utc_date("t.planned_start").alias("day"))
+    )
+    hits = (
+        with_task_match(files, tasks)
+        .filter((F.col("route") != ROUTE_NONE) & F.col("task_id").isNotNull())
+        .select(F.col("task_id").alias("hit"))
+        .distinct()
+    )
+    j = planned.join(hits, F.col("id") == F.col("hit"), "left")
+    return j.groupBy("channel", "day").agg(
+        F.count(F.lit(1)).alias("planned"),
+        F.sum(F.col("hit").isNull().cast("long")).alias("unrecorded"),
+    )

@@ -417,3 +417,35 @@ REPORT_CHANGES_SQL = (
     WHERE o.id IS NULL OR n.id IS NULL OR o.status IS DISTINCT FROM n.status
       OR o.tamanho IS DISTINCT FROM n.tamanho"""
 )
+
+
+def misrouted_summary_by_server(spark: SparkSession, root: str) -> DataFrame:
+    """Judged and misrouted copies, misrouted files and share per server and pair."""
+    return audits.misrouted_summary_by_server(_t(spark, root, LOCATIONS), read_table(spark, root, ROUTING_RULES))
+
+
+def unrecorded_tasks_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Planned and unrecorded tasks per channel and planned day."""
+    return audits.unrecorded_tasks_by_channel(_t(spark, root, FILES), _t(spark, root, TASKS))
+
+
+MISROUTED_SUMMARY_BY_SERVER_SQL = (
+    "WITH " + sf.judged_sql()
+    + f"""SELECT {sf.server('dump_name')} AS server, wf AS workflow, cd AS codec, count(*) AS judged,
+      sum(CASE WHEN misrouted THEN 1 ELSE 0 END) AS misrouted,
+      count(DISTINCT CASE WHEN misrouted THEN {sf.norm('file_id')} END) AS misrouted_files,
+      sum(CASE WHEN misrouted THEN 1 ELSE 0 END) / count(*) AS misrouted_share
+    FROM judged GROUP BY ALL"""
+)
+
+UNRECORDED_TASKS_BY_CHANNEL_SQL = (
+    "WITH " + sf.row_match_ctes()
+    + """, ch AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY tid
+                 ORDER BY dump_name DESC, line_no DESC) AS _rn
+               FROM (SELECT tid, dump_name, line_no, planned_start, pch AS channel FROM t) WHERE tid <> '')
+             WHERE _rn = 1),
+    hits AS (SELECT DISTINCT task_id FROM m WHERE route <> 'NONE' AND task_id IS NOT NULL)
+    SELECT channel, CAST(planned_start AS DATE) AS day, count(*) AS planned,
+      sum(CASE WHEN hits.task_id IS NULL THEN 1 ELSE 0 END) AS unrecorded
+    FROM ch LEFT JOIN hits ON ch.tid = hits.task_id GROUP BY ALL"""
+)

@@ -283,7 +283,7 @@ def row_match_ctes() -> str:
     """CTEs over every file row: ``m`` (matches of both routes) and ``mj`` (with job status)."""
     return f"""
 t AS (SELECT {norm('id')} AS tid, {norm('job_id')} AS tjob, duration_tc, title,
-      {clean('title')} AS tkey, planned_start, dump_name, line_no FROM planned_tasks),
+      {clean('title')} AS tkey, planned_start, channel AS pch, dump_name, line_no FROM planned_tasks),
 by_id AS {last_row('t', 'tid', "tid <> ''")},
 by_title AS {last_row('t', 'tkey', "tkey <> ''")},
 j AS (SELECT {norm('id')} AS jid, job_status, dump_name, line_no FROM capture_jobs),

@@ -44,16 +44,26 @@ def pipe_values(df: DataFrame, columns: Sequence[str] | None = None) -> F.Column
     return F.sum(total)
 
 
-def unl_unload(df: DataFrame, path: str, order: Sequence[str], columns: Sequence[str] | None = None) -> int:
+def unl_unload(
+    df: DataFrame,
+    path: str,
+    order: Sequence[str],
+    columns: Sequence[str] | None = None,
+    compression: str | None = None,
+) -> int:
     """Write ``df`` as UNL text files in ``order`` with CR LF line ends; return rows written.
 
     Sorting is a range-partitioned global sort, so part files hold the lines
-    in order without funnelling the table through one task.
+    in order without funnelling the table through one task. ``compression``
+    (such as ``gzip``) compresses each part file.
     """
     cols = list(columns or [c for c in df.columns if c != "load_order"])
     ordered = df.orderBy(*order)
     lines = unl_lines(ordered, cols)
-    lines.write.mode("errorifexists").option("lineSep", CRLF).text(path)
+    writer = lines.write.mode("errorifexists").option("lineSep", CRLF)
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
     return lines.sparkSession.read.option("lineSep", CRLF).text(path).count()
 
 
@@ -64,11 +74,13 @@ def dump_export(
     client: str,
     date: str,
     order: Sequence[str] = ("dump_name", "line_no"),
+    compression: str | None = None,
 ) -> DataFrame:
     """Unload every table into snapshot ``<client>-<date>`` under ``root``; return a manifest.
 
     Per table: ``unl/<table>.unl`` and ``tables/<table>.txt``. A table that
-    fails is reported ``FAILED`` and the others still run.
+    fails is reported ``FAILED`` and the others still run. ``compression``
+    (such as ``gzip``) applies to the data files.
     """
     name = f"{client}-{date}"
     run = f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -78,7 +90,9 @@ def dump_export(
         try:
             cols = [c for c in df.columns if c != "load_order"]
             pipes = df.agg(pipe_values(df, cols).alias("p")).first()["p"] or 0
-            rows = unl_unload(df, f"{base}/unl/{table}.unl", [c for c in order if c in df.columns], cols)
+            rows = unl_unload(
+                df, f"{base}/unl/{table}.unl", [c for c in order if c in df.columns], cols, compression
+            )
             ddl = schema_ddl(catalog_of(spark, name, table, df.select(*cols).schema))
             ddl.select(F.regexp_replace("ddl", "\r\n$", "").alias("value")).write.option(
                 "lineSep", CRLF

@@ -68,3 +68,15 @@ def test_dump_export_manifest_and_replacement(spark, tmp_path):
     dump_export(spark, {"Jobs": s.jobs.drop("load_order")}, root, "cli", "2026-01-05")
     second = current_snapshot(spark, root, "cli-2026-01-05")
     assert second != first and os.path.isdir(os.path.join(second, COMMIT_MARKER))
+
+
+def test_gzip_export_reads_back(spark, tmp_path):
+    s = golden_sources(spark)
+    root = str(tmp_path)
+    manifest = dump_export(spark, {"Jobs": s.jobs.drop("load_order")}, root, "gz", "2026-01-06", compression="gzip")
+    assert [tuple(r) for r in manifest.collect()] == [("Jobs", 4, 0, "OK")]
+    snap = current_snapshot(spark, root, "gz-2026-01-06")
+    files = os.listdir(os.path.join(snap, "unl", "Jobs.unl"))
+    assert any(f.endswith(".gz") for f in files)
+    back = spark.read.option("lineSep", "\r\n").text(os.path.join(snap, "unl", "Jobs.unl"))
+    assert back.count() == 4
