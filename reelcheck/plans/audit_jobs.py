@@ -194,7 +194,7 @@ ROUTING_AUDIT_SQL = (
 
 MISROUTED_BY_DAY_SQL = (
     "WITH " + sf.judged_sql()
-    + f"SELECT {sf.server('dump_name')} AS server, CAST(created_at AS DATE) AS day, wf AS workflow, "
+    + f"SELECT {sf.server('dump_name')} AS server, CAST(timezone('UTC', created_at) AS DATE) AS day, wf AS workflow, "
     "cd AS codec, sum(CASE WHEN misrouted THEN 1 ELSE 0 END) AS copies, count(*) AS judged "
     "FROM judged GROUP BY ALL HAVING sum(CASE WHEN misrouted THEN 1 ELSE 0 END) > 0"
 )
@@ -325,7 +325,7 @@ RECORDING_DAY_SUMMARY_SQL = (
     "WITH " + sf.row_match_ctes()
     + """, hits AS (SELECT task_id, bool_or(status = 'FINALIZADO') AS done FROM mj
                  WHERE route <> 'NONE' GROUP BY task_id)
-    SELECT CAST(planned_start AS DATE) AS day, count(*) AS planned, count(hits.task_id) AS recorded,
+    SELECT CAST(timezone('UTC', planned_start) AS DATE) AS day, count(*) AS planned, count(hits.task_id) AS recorded,
       sum(CASE WHEN done THEN 1 ELSE 0 END) AS finished
     FROM by_id LEFT JOIN hits ON by_id.tid = hits.task_id GROUP BY ALL"""
 )
@@ -445,7 +445,7 @@ UNRECORDED_TASKS_BY_CHANNEL_SQL = (
                FROM (SELECT tid, dump_name, line_no, planned_start, pch AS channel FROM t) WHERE tid <> '')
              WHERE _rn = 1),
     hits AS (SELECT DISTINCT task_id FROM m WHERE route <> 'NONE' AND task_id IS NOT NULL)
-    SELECT channel, CAST(planned_start AS DATE) AS day, count(*) AS planned,
+    SELECT channel, CAST(timezone('UTC', planned_start) AS DATE) AS day, count(*) AS planned,
       sum(CASE WHEN hits.task_id IS NULL THEN 1 ELSE 0 END) AS unrecorded
     FROM ch LEFT JOIN hits ON ch.tid = hits.task_id GROUP BY ALL"""
 )

@@ -236,7 +236,7 @@ SNAPSHOT_ARRIVAL_LAG_SQL = """
 WITH s AS (SELECT dump_name, min(arrived_at) AS arrived_at,
   CAST(right(dump_name, 10) AS DATE) AS snapshot_date FROM dump_lines GROUP BY dump_name)
 SELECT a.dump_name, a.snapshot_date, a.arrived_at,
-  (epoch_us(a.arrived_at) - epoch_us(CAST(a.snapshot_date AS TIMESTAMPTZ))) / 3.6e9 AS lag_hours,
+  (epoch_us(a.arrived_at) - epoch_us(CAST(a.snapshot_date AS TIMESTAMP))) / 3.6e9 AS lag_hours,
   EXISTS (SELECT 1 FROM s b WHERE b.snapshot_date > a.snapshot_date AND b.arrived_at < a.arrived_at)
     AS out_of_order
 FROM s a
