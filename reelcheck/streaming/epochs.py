@@ -40,3 +40,16 @@ def latest_epoch_path(spark: SparkSession, out: str) -> str | None:
             if "_SUCCESS" in _children(spark, f"{base}/{attempt}"):
                 return f"{base}/{attempt}"
     return None
+
+
+def latest_epoch_number(spark: SparkSession, out: str) -> int | None:
+    """The newest epoch with a finished attempt, or None."""
+    path = latest_epoch_path(spark, out)
+    if path is None:
+        return None
+    return int(path.rstrip("/").split("/")[-2].split("=", 1)[1])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))

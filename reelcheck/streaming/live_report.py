@@ -1,51 +1,81 @@
 """The recording report kept current while snapshot lines keep arriving.
 
-A Structured Streaming query with ``foreachBatch``: each micro-batch appends
-its lines to a landing table and then rewrites the report from all landed
-lines into a new epoch folder (see ``epochs``). Progress lives in the
-checkpoint; a batch replayed after a restart appends lines that are already
-landed, which the key deduplication absorbs, and writes the same report
-again. The report uses load order (snapshot, member, line), never arrival
-order, so late and out-of-order snapshots give the report of the whole table.
+A Structured Streaming query with ``foreachBatch`` appends each micro-batch's
+lines to a landing table, which costs as much as the batch. The report itself
+depends on first and last rows in load order over everything landed, so it is
+rewritten from all landed lines into a new epoch folder (see ``epochs``) at
+most once per ``refresh_seconds`` while data streams in, and always once when a
+run has consumed everything available. Between refreshes the report may lag;
+after the last refresh it equals the report of the whole line table.
+
+Progress lives in the checkpoint; a batch replayed after a restart appends
+lines that are already landed, which the key deduplication absorbs. The
+report uses load order (snapshot, member, line), never arrival order, so late
+and out-of-order snapshots give the same report.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcheck.plans.dump_jobs import report_from_scan
 from reelcheck.sources import unl
-from reelcheck.streaming.epochs import latest_epoch_path, write_epoch
+from reelcheck.streaming.epochs import exists, latest_epoch_number, latest_epoch_path, write_epoch
 from reelcheck.streaming.ingest import landed_lines, line_stream
 
 
-def _batch_writer(landing_dir: str, report_dir: str, rejects_dir: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("append").parquet(landing_dir)
-        lines = landed_lines(spark, landing_dir)
-        scan = unl.unl_scan(lines)
-        counts = unl.input_counts(scan)
-        if any(req and n == 0 for _, n, req in counts):
-            return
-        write_epoch(unl.unl_rejects(lines), rejects_dir, epoch)
-        write_epoch(report_from_scan(scan), report_dir, epoch)
+def refresh_report(spark: SparkSession, work_dir: str, epoch: int) -> bool:
+    """Rewrite the report and the rejects from all landed lines; False while inputs are missing."""
+    lines = landed_lines(spark, f"{work_dir}/landing")
+    classified = unl.scan_classified(lines).persist()
+    try:
+        scan = unl.scanned_rows(classified)
+        if any(req and n == 0 for _, n, req in unl.input_counts(scan)):
+            return False
+        write_epoch(unl.rejected_scan_rows(classified), f"{work_dir}/rejects", epoch)
+        write_epoch(report_from_scan(scan), f"{work_dir}/report", epoch)
+        return True
+    finally:
+        classified.unpersist()
 
-    return write
 
+def run_live_report(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    files_per_batch: int = 1,
+    refresh_seconds: float = 300.0,
+) -> None:
+    """Process every line that has arrived so far, refresh the report, then stop.
+
+    Call again to resume; only lines not yet consumed are read.
+    """
+    state = {"last": time.monotonic(), "epoch": -1}
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("append").parquet(f"{work_dir}/landing")
+        state["epoch"] = epoch
+        if time.monotonic() - state["last"] >= refresh_seconds:
+            refresh_report(batch.sparkSession, work_dir, epoch)
+            state["last"] = time.monotonic()
 
-def run_live_report(spark: SparkSession, source_dir: str, work_dir: str, files_per_batch: int = 1) -> None:
-    """Process every line that has arrived so far, then stop; call again to resume."""
     query = (
         line_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(
-            _batch_writer(f"{work_dir}/landing", f"{work_dir}/report", f"{work_dir}/rejects")
-        )
+        .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    # Refresh once more even when no new batch ran, so a run stopped between
+    # landing and refreshing is caught up.
+    if state["epoch"] < 0:
+        if not exists(spark, f"{work_dir}/landing"):
+            return
+        state["epoch"] = latest_epoch_number(spark, f"{work_dir}/report") or 0
+    refresh_report(spark, work_dir, state["epoch"])
 
 
 def current_report(spark: SparkSession, work_dir: str) -> DataFrame | None:

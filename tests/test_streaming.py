@@ -86,3 +86,23 @@ def test_file_with_old_modification_time_is_still_read(spark, sf0001, tmp_path):
             os.link(os.path.join(late, f), os.path.join(source, "late-" + f))
     got = dump_stream_ingest(spark, source, work)
     assert got.count() == parsed_lines(lines).count()
+
+
+def test_live_report_catches_up_after_a_stop_before_refresh(spark, sf0001, tmp_path):
+    from reelcheck.streaming import live_report
+
+    lines = read_table(spark, sf0001, "dump_lines")
+    source, work = _folder(tmp_path, "src"), _folder(tmp_path, "work")
+    _arrive(lines, source, [F.lit(True)])
+    # A run that lands its lines but stops before refreshing the report.
+    real = live_report.refresh_report
+    live_report.refresh_report = lambda *a, **k: False
+    try:
+        run_live_report(spark, source, work)
+    finally:
+        live_report.refresh_report = real
+    assert current_report(spark, work) is None
+    run_live_report(spark, source, work)
+    want = report_from_scan(unl.unl_scan(lines))
+    got = current_report(spark, work)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
