@@ -65,7 +65,8 @@ def test_report_plan_shuffles_each_input_once(spark, sf0001, large_data_plans):
 def test_line_scan_never_shuffles_lines(spark, sf0001, large_data_plans):
     plan = plan_of(dump_jobs.unl_scan(spark, sf0001))
     assert "BroadcastHashJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 1  # only the small per-member widths
+    # At most the small per-member widths are shuffled (none when already cached).
+    assert plan.count("Exchange hashpartitioning") <= 1
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf0001, large_data_plans):
