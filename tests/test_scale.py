@@ -63,10 +63,12 @@ def test_report_plan_shuffles_each_input_once(spark, sf0001, large_data_plans):
 
 
 def test_line_scan_never_shuffles_lines(spark, sf0001, large_data_plans):
-    plan = plan_of(dump_jobs.unl_scan(spark, sf0001))
-    assert "BroadcastHashJoin" in plan
-    # At most the small per-member widths are shuffled (none when already cached).
-    assert plan.count("Exchange hashpartitioning") <= 1
+    plan = plan_of(dump_jobs.unl_scan(spark, sf0001)).splitlines()
+    join = next(i for i, line in enumerate(plan) if "BroadcastHashJoin" in line)
+    scan = next(i for i in range(join, len(plan)) if "FileScan" in plan[i])
+    # The lines go from their scan straight into the broadcast join; only the
+    # small per-member widths (the broadcast side) were ever shuffled.
+    assert not any("Exchange" in line for line in plan[join:scan])
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf0001, large_data_plans):
