@@ -64,12 +64,14 @@ def rules_by_pair(rules: DataFrame) -> DataFrame:
     ).agg(F.collect_set(F.lower("allowed_dir")).alias("allowed_dirs"))
 
 
-def judged_copies(locations: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct copies with a location whose (workflow, codec) pair has rules.
-
-    Adds ``workflow``, ``codec`` and ``misrouted`` (no allowed folder in the
-    lower-cased path). The rule table is user input; it is broadcast only when
-    its pair count is within the checked bound, else joined normally.
+def routed_copies(locations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct copies with a location, with ``workflow``, ``codec`` and ``misrouted``.
+
+    ``misrouted`` is true when the copy's (workflow, codec) pair has rules and
+    its lower-cased path contains none of their folders, false when it
+    contains one, and NULL when the pair has no rule (not judged). The rule
+    table is user input; it is broadcast only when its pair count is within
+    the checked bound, else joined normally.
     """
     pairs = broadcast_if_small(rules_by_pair(rules), max_rows=100_000)
     copies = (
@@ -77,14 +79,19 @@ def judged_copies(locations: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("workflow", workflow("location"))
         .withColumn("codec", codec("location"))
     )
-    judged = copies.join(
+    routed = copies.join(
         pairs,
         (F.col("workflow") == F.col("rule_workflow")) & (F.col("codec") == F.col("rule_codec")),
-        "inner",
+        "left",
     )
     lower_path = F.lower("location")
     allowed = F.exists("allowed_dirs", lambda d: lower_path.contains(d))
-    return judged.withColumn("misrouted", ~allowed).drop("rule_workflow", "rule_codec", "allowed_dirs")
+    return routed.withColumn("misrouted", ~allowed).drop("rule_workflow", "rule_codec", "allowed_dirs")
+
+
+def judged_copies(locations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct copies with a location whose (workflow, codec) pair has rules."""
+    return routed_copies(locations, rules).filter(F.col("misrouted").isNotNull())
 
 
 def routing_audit(locations: DataFrame, rules: DataFrame) -> DataFrame:
@@ -122,29 +129,25 @@ def misrouted_by_day(locations: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def misrouted_files(assembled: DataFrame, locations: DataFrame, rules: DataFrame) -> DataFrame:
-    """Report rows with at least one misrouted copy, with counts and the first such path."""
-    audited = judged_copies(locations, rules).filter("misrouted")
-    mis = audited.groupBy(normalize_key("file_id").alias("mis_id")).agg(
-        F.count(F.lit(1)).alias("misrouted"),
-        F.min_by("location", LOAD_ORDER).alias("first_misrouted"),
-    )
-    copies = (
-        distinct_copies(locations.filter(F.col("location").isNotNull()))
-        .groupBy(normalize_key("file_id").alias("copy_id"))
-        .agg(F.count(F.lit(1)).alias("copies"))
+    """Report rows with at least one misrouted copy, with counts and the first such path.
+
+    One pass over the distinct copies gives, per file id, all its copies with a
+    path, its misrouted ones and the first misrouted path in load order.
+    """
+    misrouted = F.coalesce(F.col("misrouted"), F.lit(False))
+    per_file = (
+        routed_copies(locations, rules)
+        .groupBy(normalize_key("file_id").alias("mis_id"))
+        .agg(
+            F.sum(misrouted.cast("long")).alias("misrouted"),
+            F.count(F.lit(1)).alias("copies"),
+            F.min_by("location", F.when(misrouted, F.col(LOAD_ORDER))).alias("first_misrouted"),
+        )
+        .filter(F.col("misrouted") > 0)
     )
     rows = assembled.filter(F.col("id").isNotNull())
-    return (
-        rows.join(mis, F.col("id") == F.col("mis_id"), "inner")
-        .join(copies, F.col("id") == F.col("copy_id"), "left")
-        .select(
-            "id",
-            "file_name",
-            "misrouted",
-            F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
-            "first_misrouted",
-            "status",
-        )
+    return rows.join(per_file, F.col("id") == F.col("mis_id"), "inner").select(
+        "id", "file_name", "misrouted", "copies", "first_misrouted", "status"
     )
 
 
