@@ -126,3 +126,19 @@ LARGEST_RECORDINGS_SQL = (
     SELECT server, CAST(rank AS INTEGER) AS rank, id, file_name, size_bytes, status
     FROM ranked WHERE rank <= 20"""
 )
+
+
+def snapshot_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The recording report of every snapshot on its own, labelled by server and snapshot.
+
+    Each snapshot's rows are matched only among themselves, so a file's status
+    and size can be followed from snapshot to snapshot of its server.
+    """
+    s = read_sources(spark, root).map(with_server)
+    return rep.recording_report(s.files, s.locations, s.jobs, s.tasks, scope=("server", "dump_name"))
+
+
+SNAPSHOT_REPORTS_SQL = (
+    "WITH " + sf.report_ctes(scope="dump_name")
+    + sf.report_select(scope_col=f"{sf.server('scope')} AS server, scope AS dump_name")
+)
