@@ -185,9 +185,19 @@ def unl_unload(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("lineSep", snapshots.CRLF).text(path).select(F.col("value").alias("line"))
 
 
+# Capture-database table each loaded table came from; an exported snapshot
+# names its files after these, as the capture servers' own unloads do.
+SOURCE_TABLE_NAMES = {
+    FILES: "JobResultFiles",
+    LOCATIONS: "JobResultFileLocations",
+    JOBS: "Jobs",
+    TASKS: "PlannedTasks",
+}
+
+
 def dump_export(spark: SparkSession, root: str) -> DataFrame:
     """The four source tables unloaded into a new snapshot; the manifest."""
-    tables = {name: read_table(spark, root, name) for name in (FILES, LOCATIONS, JOBS, TASKS)}
+    tables = {source: read_table(spark, root, name) for name, source in SOURCE_TABLE_NAMES.items()}
     today = dt.datetime.now(dt.timezone.utc).date().isoformat()
     return snapshots.dump_export(spark, tables, scratch_path(spark, "dump_export"), "export", today)
 
@@ -243,20 +253,20 @@ FROM s a
 """
 
 DUMP_EXPORT_SQL = (
-    "SELECT 'result_files' AS \"table\", count(*) AS rows, "
+    "SELECT 'JobResultFiles' AS \"table\", count(*) AS rows, "
     "sum((coalesce(contains(id, '|'), false))::INT + (coalesce(contains(file_name, '|'), false))::INT"
     " + (coalesce(contains(dump_name, '|'), false))::INT) AS pipe_values, 'OK' AS status FROM result_files "
-    "UNION ALL SELECT 'file_locations', count(*), sum((coalesce(contains(id, '|'), false))::INT"
+    "UNION ALL SELECT 'JobResultFileLocations', count(*), sum((coalesce(contains(id, '|'), false))::INT"
     " + (coalesce(contains(file_size, '|'), false))::INT + (coalesce(contains(file_id, '|'), false))::INT"
     " + (coalesce(contains(storage, '|'), false))::INT + (coalesce(contains(location, '|'), false))::INT"
     " + (coalesce(contains(dump_name, '|'), false))::INT), 'OK' FROM file_locations "
-    "UNION ALL SELECT 'capture_jobs', count(*), sum((coalesce(contains(id, '|'), false))::INT"
+    "UNION ALL SELECT 'Jobs', count(*), sum((coalesce(contains(id, '|'), false))::INT"
     " + (coalesce(contains(name, '|'), false))::INT + (coalesce(contains(channel, '|'), false))::INT"
     " + (coalesce(contains(job_status, '|'), false))::INT"
     " + (coalesce(contains(start_timecode, '|'), false))::INT"
     " + (coalesce(contains(stop_timecode, '|'), false))::INT"
     " + (coalesce(contains(dump_name, '|'), false))::INT), 'OK' FROM capture_jobs "
-    "UNION ALL SELECT 'planned_tasks', count(*), sum((coalesce(contains(id, '|'), false))::INT"
+    "UNION ALL SELECT 'PlannedTasks', count(*), sum((coalesce(contains(id, '|'), false))::INT"
     " + (coalesce(contains(channel, '|'), false))::INT + (coalesce(contains(duration_tc, '|'), false))::INT"
     " + (coalesce(contains(job_id, '|'), false))::INT + (coalesce(contains(title, '|'), false))::INT"
     " + (coalesce(contains(dump_name, '|'), false))::INT), 'OK' FROM planned_tasks"

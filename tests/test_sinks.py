@@ -80,3 +80,29 @@ def test_gzip_export_reads_back(spark, tmp_path):
     assert any(f.endswith(".gz") for f in files)
     back = spark.read.option("lineSep", "\r\n").text(os.path.join(snap, "unl", "Jobs.unl"))
     assert back.count() == 4
+
+
+def test_exported_snapshot_reads_back_through_the_scan(spark, sf0001, tmp_path):
+    from reelcheck.plans.dump_jobs import SOURCE_TABLE_NAMES
+    from reelcheck.sources import unl
+    from reelcheck.sources.tables import read_table
+
+    files = read_table(spark, sf0001, "result_files")
+    root = str(tmp_path)
+    dump_export(spark, {SOURCE_TABLE_NAMES["result_files"]: files}, root, "rt", "2026-01-07")
+    snap = current_snapshot(spark, root, "rt-2026-01-07")
+    text = spark.read.option("lineSep", "\r\n").text(os.path.join(snap, "unl", "JobResultFiles.unl"))
+    lines = text.select(
+        F.lit("rt-2026-01-07").alias("dump_name"),
+        F.lit("unl\\JobResultFiles.unl").alias("member"),
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        F.encode("value", "UTF-8").alias("raw"),
+    )
+    scanned = unl.unl_scan(lines).select(F.col("fields")[0].alias("id"), F.col("fields")[1].alias("name"))
+
+    def token(c):
+        return F.when(F.col(c).isin(*unl.NULL_TOKENS), F.lit(None)).otherwise(F.col(c))
+
+    want = files.select(token("id").alias("id"), token("file_name").alias("name"))
+    assert unl.unl_rejects(lines).count() == 0
+    assert scanned.exceptAll(want).isEmpty() and want.exceptAll(scanned).isEmpty()
