@@ -126,6 +126,13 @@ def report_from_dumps(spark: SparkSession, root: str) -> DataFrame:
     return report_from_lines(_lines(spark, root), scratch_path(spark, "report_from_dumps"))
 
 
+def report_from_dump_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Dump folders (``<snapshot>/unl/<Table>.unl``) under ``root`` to the report, saved and read back."""
+    from reelcheck.sources.unl_files import read_unl_files
+
+    return report_from_lines(read_unl_files(spark, root), scratch_path(spark, "report_from_dump_folders"))
+
+
 def null_token_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per source table, position and token: fields the reader turns into NULL."""
     return unl.null_token_profile(_lines(spark, root))

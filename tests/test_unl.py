@@ -144,3 +144,56 @@ def test_lower_case_members_only_without_exact_ones(spark):
     assert got == {("Jobs", "unl\\JobsArchive.unl")}
     only_lower = lines.filter(F.col("member") == "unl\\jobs.unl")
     assert {r.member for r in unl.unl_scan(only_lower, ("Jobs",)).collect()} == {"unl\\jobs.unl"}
+
+
+def test_dump_folders_read_with_physical_line_numbers(spark, tmp_path):
+    from reelcheck.sources.unl_files import read_unl_files
+
+    # Made-up dump content for the test: BOM, CRLF, a blank line, an invalid
+    # byte, an over-wide line and no final line end.
+    snap = tmp_path / "cli7-2026-03-04" / "unl"
+    snap.mkdir(parents=True)
+    (snap / "JobResultFiles.unl").write_bytes(
+        BOM + b"f1|a.mp4|\r\n\r\nf2|b\xffc.mp4|\r\nf3|x|y|\r\nf4|d.mp4|"
+    )
+    (snap / "Jobs.unl").write_bytes(b"j1||||||||Completed||||||||\n")
+    lines = read_unl_files(spark, str(tmp_path))
+    got = {(r.dump_name, r.member, r.line_no, bytes(r.raw)) for r in lines.collect()}
+    assert got == {
+        ("cli7-2026-03-04", "unl\\JobResultFiles.unl", 1, b"f1|a.mp4|\r"),
+        ("cli7-2026-03-04", "unl\\JobResultFiles.unl", 2, b"\r"),
+        ("cli7-2026-03-04", "unl\\JobResultFiles.unl", 3, b"f2|b\xffc.mp4|\r"),
+        ("cli7-2026-03-04", "unl\\JobResultFiles.unl", 4, b"f3|x|y|\r"),
+        ("cli7-2026-03-04", "unl\\JobResultFiles.unl", 5, b"f4|d.mp4|"),
+        ("cli7-2026-03-04", "unl\\Jobs.unl", 1, b"j1||||||||Completed||||||||"),
+    }
+    kept = {(r.line_no, tuple(r.fields)) for r in unl.unl_scan(lines).collect() if r.table == "JobResultFiles"}
+    assert kept == {(1, ("f1", "a.mp4")), (5, ("f4", "d.mp4"))}
+    rejected = {(r.line_no, r.reason) for r in unl.unl_rejects(lines).collect()}
+    assert rejected == {(3, "UTF8"), (4, "WIDE")}
+
+
+def test_line_numbers_are_exact_across_splits_and_part_files(spark, tmp_path):
+    from reelcheck.sources.unl_files import read_unl_files
+
+    snap = tmp_path / "cli8-2026-03-05" / "unl"
+    snap.mkdir(parents=True)
+    (snap / "PlannedTasks.unl").write_bytes(b"".join(b"t%d|%s|\r\n" % (i, b"x" * (i % 50)) for i in range(1, 5001)))
+    parts = tmp_path / "cli9-2026-03-06" / "run-000000000000001-abcdef12" / "unl" / "Jobs.unl"
+    parts.mkdir(parents=True)
+    for p, rng_ in enumerate([range(1, 1201), range(1201, 2001), range(2001, 3501)]):
+        (parts / f"part-{p:05d}.txt").write_bytes(b"".join(b"j%d|\r\n" % i for i in rng_))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_unl_files(spark, str(tmp_path))
+        rows = [(r.dump_name, r.member, r.line_no, bytes(r.raw)) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    tasks = sorted((n, raw) for d, m, n, raw in rows if m == "unl\\PlannedTasks.unl")
+    assert [n for n, _ in tasks] == list(range(1, 5001))
+    assert all(raw.startswith(b"t%d|" % n) for n, raw in tasks)
+    jobs = sorted((n, raw) for d, m, n, raw in rows if m == "unl\\Jobs.unl")
+    assert {d for d, m, _, _ in rows if m == "unl\\Jobs.unl"} == {"cli9-2026-03-06"}
+    assert [n for n, _ in jobs] == list(range(1, 3501))
+    assert all(raw == b"j%d|\r" % n for n, raw in jobs)
