@@ -109,12 +109,16 @@ def report_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     # Lines are decoded and classified once; the check, the rejects and the
     # report all read the persisted result (recomputed from lineage if an
     # executor holding part of it is lost).
-    classified = unl.scan_classified(lines).persist()
-    scan = unl.scanned_rows(classified)
-    unl.check_inputs(unl.input_counts(scan))
-    unl.rejected_scan_rows(classified).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-    written = write_report(report_from_scan(scan), f"{out_dir}/report.csv").first()["path"]
-    classified.unpersist()
+    cached: list = []
+    classified = unl.scan_classified(lines, cached=cached).persist()
+    try:
+        scan = unl.scanned_rows(classified)
+        unl.check_inputs(unl.input_counts(scan))
+        unl.rejected_scan_rows(classified).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+        written = write_report(report_from_scan(scan), f"{out_dir}/report.csv").first()["path"]
+    finally:
+        for df in (classified, *cached):
+            df.unpersist()
     back = read_report(spark, written)
     return back.select(
         *[F.col(f"`{h}`").alias(c) for h, c in zip(rep.REPORT_HEADERS, rep.REPORT_COLUMNS, strict=True)]

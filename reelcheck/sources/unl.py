@@ -100,16 +100,21 @@ def member_widths(lines: DataFrame) -> DataFrame:
 MAX_BROADCAST_MEMBERS = 2_000_000
 
 
-def classified(lines: DataFrame) -> DataFrame:
+def classified(lines: DataFrame, cached: list | None = None) -> DataFrame:
     """Decoded lines with their member's width and ``reason`` (NULL when kept, '' when blank).
 
     The widths table has one row per member, so it is persisted, counted and
     broadcast when within ``MAX_BROADCAST_MEMBERS``: the lines are then never
     shuffled, and a member holding a large share of all lines stays spread
-    over its input splits. Past the bound it is an ordinary join.
+    over its input splits. Past the bound it is an ordinary join. Callers
+    that materialise their results pass ``cached`` to collect the persisted
+    widths and release them afterwards.
     """
     d = decoded(lines)
-    widths = broadcast_if_small(member_widths(d).persist(), MAX_BROADCAST_MEMBERS)
+    persisted = member_widths(d).persist()
+    if cached is not None:
+        cached.append(persisted)
+    widths = broadcast_if_small(persisted, MAX_BROADCAST_MEMBERS)
     d = d.join(widths, list(MEMBER), "left")
     reason = (
         F.when(~F.col("valid"), F.lit(REJECT_UTF8))
@@ -158,11 +163,13 @@ def prefix_tables(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
-def scan_classified(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> DataFrame:
+def scan_classified(
+    lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES, cached: list | None = None
+) -> DataFrame:
     """Classified lines of the members read for ``prefixes``, with a ``table`` column."""
     tables = prefix_tables(lines, prefixes)
     picked = lines.withColumn("_tables", tables).filter(F.size("_tables") > 0)
-    return classified(picked).withColumn("table", F.explode("_tables")).drop("_tables")
+    return classified(picked, cached).withColumn("table", F.explode("_tables")).drop("_tables")
 
 
 def scanned_rows(c: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ from reelcheck.streaming.ingest import landed_lines, line_stream
 def refresh_report(spark: SparkSession, work_dir: str, epoch: int) -> bool:
     """Rewrite the report and the rejects from all landed lines; False while inputs are missing."""
     lines = landed_lines(spark, f"{work_dir}/landing")
-    classified = unl.scan_classified(lines).persist()
+    cached: list = []
+    classified = unl.scan_classified(lines, cached=cached).persist()
     try:
         scan = unl.scanned_rows(classified)
         if any(req and n == 0 for _, n, req in unl.input_counts(scan)):
@@ -38,7 +39,8 @@ def refresh_report(spark: SparkSession, work_dir: str, epoch: int) -> bool:
         write_epoch(report_from_scan(scan), f"{work_dir}/report", epoch)
         return True
     finally:
-        classified.unpersist()
+        for df in (classified, *cached):
+            df.unpersist()
 
 
 def run_live_report(

@@ -106,3 +106,16 @@ def test_live_report_catches_up_after_a_stop_before_refresh(spark, sf0001, tmp_p
     want = report_from_scan(unl.unl_scan(lines))
     got = current_report(spark, work)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_report_refreshes_release_their_cached_tables(spark, sf0001, tmp_path):
+    from reelcheck.streaming.live_report import refresh_report
+
+    lines = read_table(spark, sf0001, "dump_lines")
+    source, work = _folder(tmp_path, "src"), _folder(tmp_path, "work")
+    _arrive(lines, source, [F.lit(True)])
+    run_live_report(spark, source, work)
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    for epoch in (100, 101, 102):
+        assert refresh_report(spark, work, epoch)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
