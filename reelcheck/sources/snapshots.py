@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcheck.sources.catalog import catalog_of, schema_ddl
+from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
 
 CRLF = "\r\n"
-COMMIT_MARKER = "_COMMITTED"
 
 
 def unl_value(col) -> F.Column:
@@ -100,25 +100,12 @@ def dump_export(
             manifest.append((table, int(rows), int(pipes), "OK"))
         except Exception:
             manifest.append((table, 0, 0, "FAILED"))
-    spark.createDataFrame([(run,)], "run string").write.text(f"{base}/{COMMIT_MARKER}")
+    write_marker(spark, base, run)
     return spark.createDataFrame(manifest, "table string, rows bigint, pipe_values bigint, status string")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def current_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest committed export of snapshot ``name``, or None."""
     snap = f"{root.rstrip('/')}/{name}"
-    runs = sorted(r for r in _list_dirs(spark, snap) if r.startswith("run-"))
-    for r in reversed(runs):
-        if COMMIT_MARKER in _list_dirs(spark, f"{snap}/{r}"):
-            return f"{snap}/{r}"
-    return None
+    run = newest_marker(spark, f"{snap}/run-*/{COMMIT_MARKER}")
+    return f"{snap}/{run}" if run else None

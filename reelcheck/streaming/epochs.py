@@ -1,10 +1,10 @@
 """Per-epoch output folders for streaming jobs that rewrite a whole result.
 
 Each micro-batch writes its result into ``<out>/epoch=<n>/attempt=<id>``, a
-folder nobody else writes; Spark's committer marks a finished write with
-``_SUCCESS``. Readers take the newest epoch with a finished attempt. A batch
-replayed after a restart writes a new attempt of the same epoch with the same
-content, so nothing is ever deleted or overwritten.
+folder nobody else writes, and then a small ``_COMMITTED`` marker inside it
+naming the folder. Readers take the newest epoch with a committed attempt. A
+batch replayed after a restart writes a new attempt of the same epoch with the
+same content, so nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -13,43 +13,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
 
 
 def write_epoch(df: DataFrame, out: str, epoch: int) -> str:
-    path = f"{out.rstrip('/')}/epoch={epoch:012d}/attempt={uuid.uuid4().hex[:12]}"
+    name = f"epoch={epoch:012d}/attempt={uuid.uuid4().hex[:12]}"
+    path = f"{out.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
+    write_marker(df.sparkSession, path, name)
     return path
 
 
 def latest_epoch_path(spark: SparkSession, out: str) -> str | None:
-    for epoch in sorted((c for c in _children(spark, out) if c.startswith("epoch=")), reverse=True):
-        base = f"{out.rstrip('/')}/{epoch}"
-        for attempt in sorted(_children(spark, base)):
-            if "_SUCCESS" in _children(spark, f"{base}/{attempt}"):
-                return f"{base}/{attempt}"
-    return None
+    base = out.rstrip("/")
+    name = newest_marker(spark, f"{base}/epoch=*/attempt=*/{COMMIT_MARKER}")
+    return f"{base}/{name}" if name else None
 
 
 def latest_epoch_number(spark: SparkSession, out: str) -> int | None:
-    """The newest epoch with a finished attempt, or None."""
+    """The newest epoch with a committed attempt, or None."""
     path = latest_epoch_path(spark, out)
     if path is None:
         return None
     return int(path.rstrip("/").split("/")[-2].split("=", 1)[1])
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))

@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcheck.plans.dump_jobs import report_from_scan
 from reelcheck.sources import unl
-from reelcheck.streaming.epochs import exists, latest_epoch_number, latest_epoch_path, write_epoch
+from reelcheck.streaming.epochs import latest_epoch_number, latest_epoch_path, write_epoch
 from reelcheck.streaming.ingest import landed_lines, line_stream
 
 
@@ -74,10 +75,13 @@ def run_live_report(
     # Refresh once more even when no new batch ran, so a run stopped between
     # landing and refreshing is caught up.
     if state["epoch"] < 0:
-        if not exists(spark, f"{work_dir}/landing"):
-            return
         state["epoch"] = latest_epoch_number(spark, f"{work_dir}/report") or 0
-    refresh_report(spark, work_dir, state["epoch"])
+    try:
+        refresh_report(spark, work_dir, state["epoch"])
+    except AnalysisException as err:
+        # Nothing has been landed yet.
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
 
 
 def current_report(spark: SparkSession, work_dir: str) -> DataFrame | None:
