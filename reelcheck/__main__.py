@@ -16,10 +16,13 @@ from reelcheck.jobs import all_jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and print or write its result."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser(prog="reelcheck", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("tables", nargs="?", help="folder holding the Parquet tables")
+    parser.add_argument(
+        "tables", nargs="?", help="folder holding the Parquet tables (dump folders for report_from_dump_folders)"
+    )
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")

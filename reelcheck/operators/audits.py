@@ -164,6 +164,7 @@ def copy_stats(copies: DataFrame, *keys) -> DataFrame:
 
 
 def tier_storage_by_server(locations: DataFrame) -> DataFrame:
+    """Copies, bytes and files per server and quality tier, each copy counted once."""
     copies = distinct_copies(locations)
     return copy_stats(
         copies, server_of("dump_name").alias("server"), quality_tier("location").alias("tier")
@@ -171,6 +172,7 @@ def tier_storage_by_server(locations: DataFrame) -> DataFrame:
 
 
 def workflow_codec_matrix(locations: DataFrame) -> DataFrame:
+    """Copies, bytes and files per workflow, codec and tier, each copy counted once."""
     copies = distinct_copies(locations)
     return copy_stats(
         copies,
@@ -181,6 +183,7 @@ def workflow_codec_matrix(locations: DataFrame) -> DataFrame:
 
 
 def storage_by_folder(locations: DataFrame) -> DataFrame:
+    """Copies, bytes and files per storage root and top folder of the copies with a path."""
     copies = distinct_copies(locations.filter(F.col("location").isNotNull()))
     return copy_stats(
         copies, F.lower(storage_root("location")).alias("root"), top_folder("location").alias("folder")

@@ -36,6 +36,7 @@ def report_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_server(df: DataFrame) -> DataFrame:
+    """Add ``server``: the snapshot name without its date."""
     return df.withColumn("server", server_of("dump_name"))
 
 

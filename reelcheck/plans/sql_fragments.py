@@ -28,15 +28,18 @@ def q(text: str) -> str:
 
 
 def strip(x: str) -> str:
+    """Outer white space removed."""
     ws = WHITESPACE_CLASS
     return f"regexp_replace({x}, {q(f'^{ws}+|{ws}+$')}, '', 'g')"
 
 
 def norm(x: str) -> str:
+    """A key lower-cased and stripped."""
     return strip(f"lower({x})")
 
 
 def clean(x: str) -> str:
+    """The title key of a name or title."""
     inner = f"lower({x})"
     for ext in TITLE_EXTENSIONS:
         inner = f"replace({inner}, {q(ext)}, '')"
@@ -44,6 +47,7 @@ def clean(x: str) -> str:
 
 
 def guid(x: str) -> str:
+    """The first GUID in the lower-cased text, or NULL."""
     return (
         f"(CASE WHEN regexp_matches(lower({x}), {q(GUID_PATTERN)}) "
         f"THEN regexp_extract(lower({x}), {q(GUID_PATTERN)}) END)"
@@ -51,6 +55,7 @@ def guid(x: str) -> str:
 
 
 def num(x: str) -> str:
+    """Text as a finite decimal number, or NULL."""
     s = strip(x)
     return (
         f"(CASE WHEN regexp_matches({s}, {q(DECIMAL_NUMBER_PATTERN)}) "
@@ -59,10 +64,12 @@ def num(x: str) -> str:
 
 
 def size(x: str) -> str:
+    """Size text as bytes, 0 when it cannot be read."""
     return f"coalesce({num(x)}, 0.0)"
 
 
 def tier(x: str) -> str:
+    """Quality tier of a stored path."""
     low = " OR ".join(f"contains(lower({x}), {q(m)})" for m in LOW_QUALITY_MARKERS)
     high = " OR ".join(f"contains(lower({x}), {q(m)})" for m in HIGH_QUALITY_MARKERS)
     return (
@@ -73,10 +80,12 @@ def tier(x: str) -> str:
 
 
 def segments(x: str) -> str:
+    """Path segments split on both slashes."""
     return f"string_split_regex({x}, '[\\\\/]')"
 
 
 def workflow(x: str) -> str:
+    """Workflow of a path's folders."""
     segs = segments(x)
     names = ", ".join(q(s) for s in WORKFLOW_SEGMENTS)
     hits = f"list_filter({segs}[1:len({segs}) - 1], lambda s: lower(s) IN ({names}))"
@@ -84,6 +93,7 @@ def workflow(x: str) -> str:
 
 
 def codec(x: str) -> str:
+    """Codec of a path's file name."""
     last = f"replace(lower({segments(x)}[-1]), '.riptmp', '')"
     return (
         f"(CASE WHEN {x} IS NULL THEN 'OUTRO' WHEN ends_with({last}, '.mp4') THEN 'MP4' "
@@ -92,6 +102,7 @@ def codec(x: str) -> str:
 
 
 def server(x: str) -> str:
+    """Snapshot name without its final date."""
     return f"regexp_replace({x}, '-[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$', '')"
 
 
@@ -118,6 +129,7 @@ def seconds(x: str) -> str:
 
 
 def size_label(x: str) -> str:
+    """Bytes as the report's gigabyte text."""
     return (
         f"(CASE WHEN {x} IS NULL OR {x} = 0 THEN '0 GB' "
         f"ELSE replace(printf('%.2f', {x} / 1073741824.0), '.', ',') || ' GB' END)"
@@ -125,6 +137,7 @@ def size_label(x: str) -> str:
 
 
 def duration_label(x: str) -> str:
+    """Seconds as the report's duration text."""
     s = f"CAST(round_even({x}, 0) AS BIGINT)"
     h = f"CAST(floor({s} / 3600) AS BIGINT)"
     m = f"CAST(floor((({s} % 3600) + 3600) % 3600 / 60) AS BIGINT)"
@@ -159,6 +172,7 @@ def last_row(
 
 
 def first_row(table: str, key: str, extra_partition: str = "", order=SNAPSHOT_ORDER) -> str:
+    """Rows of ``table`` that are first per key in load order."""
     part = f"{extra_partition}, {key}" if extra_partition else key
     return (
         f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
@@ -232,6 +246,7 @@ assembled AS (
 
 
 def report_select(src: str = "assembled", scope_col: str = "") -> str:
+    """The seven report columns from an assembled relation."""
     lead = f"{scope_col}, " if scope_col else ""
     return (
         f"SELECT {lead}id, file_name AS nome_do_arquivo, alta_path AS local_alta_qualidade, "
@@ -265,6 +280,7 @@ def timecode_reason(x: str) -> str:
 
 
 def storage_root(x: str) -> str:
+    """Storage root of a path: UNC host, drive, or ''."""
     unc = q(r"^\\\\[^\\/]*")
     drive = q(r"^[A-Za-z]:")
     return (
@@ -274,6 +290,7 @@ def storage_root(x: str) -> str:
 
 
 def top_folder(x: str) -> str:
+    """First folder after the storage root, lower-cased."""
     rest = f"substr({x}, length({storage_root(x)}) + 1)"
     segs = f"list_filter(string_split_regex({rest}, '[\\\\/]'), lambda s: s <> '')"
     return f"lower(coalesce({segs}[1], ''))"
@@ -308,6 +325,7 @@ mj AS (
 
 
 def distinct_copies(where: str = "TRUE") -> str:
+    """One copy row per (dump_name, line_no)."""
     return f"(SELECT DISTINCT ON (dump_name, line_no) * FROM file_locations WHERE {where})"
 
 
@@ -374,5 +392,6 @@ uc AS (SELECT pick.tbl, ds.dump_name, ds.member, ds.line_no, ds.raw, ds.split,
 
 
 def bound(table: str, positions: dict[str, int]) -> str:
+    """Kept lines of one scanned table with the named field positions."""
     cols = ", ".join(f"fields[{i + 1}] AS {name}" for name, i in positions.items())
     return f"(SELECT dump_name, member, line_no, {cols} FROM uc WHERE reason IS NULL AND tbl = {q(table)})"

@@ -18,6 +18,7 @@ PERMISSION_MARKERS = ("AccessControlException", "AccessDeniedException", "Permis
 
 
 def is_permission_error(err: BaseException) -> bool:
+    """Whether a write failed for lack of permission."""
     text = f"{type(err).__name__}: {err}"
     return any(m in text for m in PERMISSION_MARKERS)
 

@@ -30,6 +30,7 @@ SNAPSHOT_ORDER = ("dump_name", "line_no")
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

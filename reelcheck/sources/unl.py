@@ -72,6 +72,7 @@ def member_table(member: Column) -> Column:
 
 
 def without_bom(raw: Column) -> Column:
+    """Line bytes without a leading UTF-8 byte-order mark."""
     bom = F.lit(bytearray(UTF8_BOM))
     return F.when(F.substring(raw, 1, 3) == bom, F.substring(raw, 4, 1 << 30)).otherwise(raw)
 
@@ -133,6 +134,7 @@ def padded_fields(split: Column, out_width: Column) -> Column:
 
 
 def null_tokens_applied(fields: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Fields with the NULL tokens turned into NULL."""
     return F.transform(fields, lambda f: F.when(f.isin(*tokens), F.lit(None)).otherwise(f))
 
 
@@ -206,6 +208,7 @@ def parse_all(lines: DataFrame) -> DataFrame:
 
 
 def kept_rows(parsed: DataFrame) -> DataFrame:
+    """Readable lines of every member as fields, table named after the member."""
     return parsed.filter(F.col("reason").isNull()).select(
         "dump_name",
         "member",
@@ -216,6 +219,7 @@ def kept_rows(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Lines of every member set aside, with their raw bytes."""
     return parsed.filter(F.col("reason").isin(REJECT_UTF8, REJECT_WIDE)).select(
         "table", "dump_name", "member", "line_no", "reason", "raw"
     )
@@ -232,6 +236,7 @@ class MissingInputError(RuntimeError):
 
 
 def check_inputs(counts: list[tuple[str, int, bool]]) -> None:
+    """Raise when a table the report requires has no rows."""
     missing = [t for t, n, req in counts if req and n == 0]
     if missing:
         raise MissingInputError(f"required source tables are empty: {', '.join(missing)}")

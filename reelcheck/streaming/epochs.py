@@ -17,6 +17,7 @@ from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
 
 
 def write_epoch(df: DataFrame, out: str, epoch: int) -> str:
+    """Write ``df`` as a new attempt of ``epoch`` and commit it."""
     name = f"epoch={epoch:012d}/attempt={uuid.uuid4().hex[:12]}"
     path = f"{out.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
@@ -25,6 +26,7 @@ def write_epoch(df: DataFrame, out: str, epoch: int) -> str:
 
 
 def latest_epoch_path(spark: SparkSession, out: str) -> str | None:
+    """Folder of the newest committed epoch attempt, or None."""
     base = out.rstrip("/")
     name = newest_marker(spark, f"{base}/epoch=*/attempt=*/{COMMIT_MARKER}")
     return f"{base}/{name}" if name else None

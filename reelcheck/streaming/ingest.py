@@ -74,6 +74,7 @@ def parsed_lines(landed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(landed: DataFrame) -> DataFrame:
+    """Landed lines set aside: invalid UTF-8 or wider than their member."""
     return unl.rejected_rows(unl.parse_all(landed))
 
 

@@ -30,6 +30,7 @@ FILES_SCHEMA = T.StructType(
 
 
 def route_count_stream(spark: SparkSession, source_dir: str, tasks: DataFrame) -> DataFrame:
+    """Streaming counts of arriving file rows per server and route."""
     files = (
         spark.readStream.schema(FILES_SCHEMA)
         .option("maxFilesPerTrigger", 1)
@@ -62,5 +63,6 @@ def run_route_counts(spark: SparkSession, source_dir: str, tasks: DataFrame, wor
 
 
 def current_counts(spark: SparkSession, work_dir: str) -> DataFrame | None:
+    """The newest written counts, or None before any batch."""
     path = latest_epoch_path(spark, f"{work_dir}/counts")
     return spark.read.parquet(path) if path else None
