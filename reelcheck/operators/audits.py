@@ -677,3 +677,50 @@ def unrecorded_tasks_by_channel(files: DataFrame, tasks: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("planned"),
         F.sum(F.col("hit").isNull().cast("long")).alias("unrecorded"),
     )
+
+
+def copy_arrival_delay(
+    files: DataFrame, locations: DataFrame, tasks: DataFrame, late_hours: float = 24.0
+) -> DataFrame:
+    """Per server and tier: how long after the planned start copies were registered.
+
+    A copy's file id takes its task as the report does (first file row per id,
+    GUID then title); the task's planned start is that of its last row. For
+    copies with a path and a registration time, counted once per
+    (dump_name, line_no): ``copies``, average and largest delay in hours, and
+    ``late_copies`` registered more than ``late_hours`` after the start.
+    """
+    first = dedupe_files(files.select("id", "file_name", "dump_name", "line_no", LOAD_ORDER)).filter(
+        F.col("id").isNotNull()
+    )
+    matched = (
+        with_task_match(first, tasks)
+        .filter((F.col("route") != ROUTE_NONE) & F.col("task_id").isNotNull())
+        .select(F.col("id").alias("fid"), "task_id")
+    )
+    starts = (
+        tasks.withColumn("tid", normalize_key("id"))
+        .filter(F.col("tid") != "")
+        .groupBy("tid")
+        .agg(F.max_by("planned_start", LOAD_ORDER).alias("planned_start"))
+    )
+    file_start = (
+        matched.join(starts, F.col("task_id") == F.col("tid"))
+        .filter(F.col("planned_start").isNotNull())
+        .select("fid", "planned_start")
+    )
+    copies = distinct_copies(
+        locations.filter(F.col("location").isNotNull() & F.col("created_at").isNotNull())
+    ).withColumn("cfid", normalize_key("file_id"))
+    j = copies.join(file_start, F.col("cfid") == F.col("fid"))
+    delay = (F.unix_micros("created_at") - F.unix_micros("planned_start")) / 3.6e9
+    return (
+        j.withColumn("delay_h", delay)
+        .groupBy(server_of("dump_name").alias("server"), quality_tier("location").alias("tier"))
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.avg("delay_h").alias("avg_delay_hours"),
+            F.max("delay_h").alias("max_delay_hours"),
+            F.sum((F.col("delay_h") > late_hours).cast("long")).alias("late_copies"),
+        )
+    )

@@ -449,3 +449,24 @@ UNRECORDED_TASKS_BY_CHANNEL_SQL = (
       sum(CASE WHEN hits.task_id IS NULL THEN 1 ELSE 0 END) AS unrecorded
     FROM ch LEFT JOIN hits ON ch.tid = hits.task_id GROUP BY ALL"""
 )
+
+
+def copy_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Delay between planned start and copy registration per server and tier."""
+    return audits.copy_arrival_delay(_t(spark, root, FILES), _t(spark, root, LOCATIONS), _t(spark, root, TASKS))
+
+
+COPY_ARRIVAL_DELAY_SQL = (
+    "WITH " + sf.row_match_ctes()
+    + f""", mf AS {sf.first_row('m', 'nid')},
+    fs AS (SELECT mf.nid AS fid, by_id.planned_start FROM mf JOIN by_id ON mf.task_id = by_id.tid
+           WHERE mf.nid IS NOT NULL AND mf.route <> 'NONE' AND by_id.planned_start IS NOT NULL),
+    c AS (SELECT *, {sf.norm('file_id')} AS cfid
+          FROM {sf.distinct_copies('location IS NOT NULL AND created_at IS NOT NULL')}),
+    d AS (SELECT c.*, (epoch_us(c.created_at) - epoch_us(fs.planned_start)) / 3.6e9 AS delay_h
+          FROM c JOIN fs ON c.cfid = fs.fid)
+    SELECT {sf.server('dump_name')} AS server, {sf.tier('location')} AS tier, count(*) AS copies,
+      avg(delay_h) AS avg_delay_hours, max(delay_h) AS max_delay_hours,
+      sum(CASE WHEN delay_h > 24 THEN 1 ELSE 0 END) AS late_copies
+    FROM d GROUP BY ALL"""
+)
