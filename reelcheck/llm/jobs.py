@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelcheck.llm import (
     byte_bpe,
     chat,
+    jaccard_join,
     language_id,
     mixing,
     quality_gam,
@@ -120,3 +121,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, root, "documents"), "doc_id")

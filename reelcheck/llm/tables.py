@@ -26,3 +26,15 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     """A number in (0, 1) that depends on the columns' values and ``seed`` only."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
     return (bits.cast("double") + 0.5) * F.lit(2.0**-53)
+
+
+#: Rows of a few numbers that a broadcast may hold, some 100 MB in memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_numbers(df: DataFrame) -> DataFrame:
+    """``df``, a stored table of few numeric columns, broadcast if it is small enough.
+
+    Beyond ``BROADCAST_ROWS`` it is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
