@@ -17,8 +17,10 @@ from reelcheck.llm import (
     jaccard_join,
     language_id,
     mixing,
+    nearest,
     quality_gam,
     quality_rules,
+    repeats,
     sharding,
 )
 from reelcheck.llm.tables import WORD, stored
@@ -126,3 +128,16 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return jaccard_join.near_duplicates(read_table(spark, root, "documents"), "doc_id")
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes found elsewhere."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents, "doc_id").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

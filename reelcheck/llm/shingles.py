@@ -30,6 +30,18 @@ def scramble(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class RunHashes:
+    """Hashes of any runs of bytes of one text, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        power, self._inverse = _power_tables(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * power[: len(data)], out=self._total[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._total[ends] - self._total[starts]) * self._inverse[starts]
+
+
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words of a text.
 
@@ -42,10 +54,7 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * power[: len(data)], out=total[1:])
-    words = scramble((total[ends] - total[starts]) * inverse[starts])
+    words = scramble(RunHashes(data).of(starts, ends))
     width = min(width, len(words))
     rolled = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
