@@ -1,9 +1,9 @@
 """Near-duplicate texts: a set-similarity join filtered under several token orders.
 
-Two sets whose Jaccard similarity reaches ``t`` share a token among the first
-``size - ceil(t * size) + 1`` of each, whatever global order the tokens are put
-in. The join uses that under several orders. The first one indexes the texts;
-pairs that meet there must also share prefix tokens under the other orders
+Two sets whose Jaccard similarity reaches ``t`` share at least ``m`` tokens
+among the first ``size - ceil(t * size) + m`` of each, whatever global order the
+tokens are put in. The join uses that under several orders. The first one indexes the texts;
+pairs that meet there often enough must also do so under the other orders
 before their sets are compared. In every order, tokens that a count of all
 texts' tokens finds frequent come last, so passages that many texts quote stay
 out of the prefixes.
@@ -89,10 +89,15 @@ def _frequent(profiles: DataFrame) -> np.ndarray:
     return np.where(cells > usual + 8 * np.sqrt(usual + 1), cells, 0)
 
 
+def must_share(size):
+    """How many prefix tokens similar sets share; of two sizes, the smaller number counts."""
+    return size // 20 + 1
+
+
 def prefix(tokens: np.ndarray, frequent: np.ndarray, order: int, similarity: int) -> np.ndarray:
     """The tokens of a set that come first under global order number ``order``."""
     n = len(tokens)
-    kept = n + (-similarity * n // 100) + 1  # n - ceil(similarity * n / 100) + 1
+    kept = n + (-similarity * n // 100) + must_share(n)  # n - ceil(...) + must_share(n)
     count = frequent[_cell(tokens)]
     return tokens[np.lexsort((scramble(tokens, order), count))[:kept]] if n else tokens
 
@@ -101,9 +106,10 @@ def similar(a: np.ndarray, b: np.ndarray, frequent: np.ndarray, similarity: int)
     """Whether two sets reach ``similarity`` percent; the filters of the other orders go first."""
     if 100 * min(len(a), len(b)) < similarity * max(len(a), len(b)):
         return False
+    least = must_share(min(len(a), len(b)))
     for order in range(2, ORDERS + 1):
         first, second = (prefix(x, frequent, order, similarity) for x in (a, b))
-        if not np.intersect1d(first, second, assume_unique=True).size:
+        if np.intersect1d(first, second, assume_unique=True).size < least:
             return False
     shared = np.intersect1d(a, b, assume_unique=True).size
     return 100 * shared >= similarity * (len(a) + len(b) - shared)
@@ -154,8 +160,11 @@ def _links(texts: DataFrame, pairs: DataFrame, check) -> DataFrame:
     return stored(compared, "shingle-links")
 
 
-def _open_pairs(buckets: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(id, hub)`` that share a bucket but no group yet and could be similar."""
+def _open_pairs(buckets: DataFrame, links: DataFrame, compared: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(id, hub)`` that share buckets but no group yet and could be similar.
+
+    Leaves out those in ``compared``.
+    """
     groups = star_edges(links).select(F.col("u").alias("id"), F.col("v").alias("root"))
     grouped = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
     sizes = grouped.groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
@@ -177,12 +186,16 @@ def _open_pairs(buckets: DataFrame, links: DataFrame, similarity: int) -> DataFr
     most = 1 + F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
     possible = (100 + similarity) * most >= similarity * (F.col("size") + F.col("hub_size"))
     both_stray = F.col("group") != F.col("main")
+    least = F.floor(F.least("size", "hub_size") / 20) + 1
     return (
         rows.join(strays, "token")
-        .filter((F.col("group") != F.col("hub_group")) & possible)
+        .filter(F.col("group") != F.col("hub_group"))
         .filter(~both_stray | (F.col("id") > F.col("hub")))
+        .groupBy("id", "hub", "size", "hub_size")
+        .agg(F.count(F.lit(1)).alias("shared"), F.bool_or(possible).alias("possible"))
+        .filter(F.col("possible") & (F.col("shared") >= least))
         .select("id", "hub")
-        .distinct()
+        .join(compared, [F.greatest("id", "hub") == F.col("high"), F.least("id", "hub") == F.col("low")], "left_anti")
     )
 
 
@@ -243,9 +256,12 @@ def near_duplicates(
         .groupBy("id")
         .agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
     )
+    first = stored(nearest.unionByName(between.filter("id <> hub")).distinct(), "shingle-pairs")
+    compared = first.select(F.greatest("id", "hub").alias("high"), F.least("id", "hub").alias("low"))
     check = _compared(width, similarity, frequent)
-    links = _links(texts, nearest.unionByName(between.filter("id <> hub")).distinct(), check)
-    links = links.unionByName(_links(texts, _open_pairs(buckets, links, similarity), check))
+    links = _links(texts, first, check)
+    second = stored(_open_pairs(buckets, links, compared, similarity), "shingle-pairs")
+    links = links.unionByName(_links(texts, second, check))
     groups = star_edges(links).select(F.col("u").alias("class"), F.col("v").alias("root"))
     return sets.join(groups, "class", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("root", "class").alias("component_id")

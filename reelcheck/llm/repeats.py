@@ -171,14 +171,17 @@ def _trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hashes of all strings of ``LENGTH`` bytes that contain an anchor."""
+    columns = ["id", "at", "start", "hash"]
     for batch in batches:
-        rows = []
-        for key, at, left, right in zip(batch["id"], batch["at"], batch["before"], batch["after"]):
-            data = np.frombuffer(left[::-1] + right, np.uint8)
-            starts = np.arange(max(0, len(data) - LENGTH + 1))
-            hashes = scramble(RunHashes(data).of(starts, starts + LENGTH)).view(np.int64)
-            rows.append(pd.DataFrame({"id": key, "at": at, "start": at - len(left) + starts, "hash": hashes}))
-        yield pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(columns=["id", "at", "start", "hash"])
+        for first in range(0, len(batch), 500):
+            rows = []
+            part = batch.iloc[first : first + 500]
+            for key, at, left, right in zip(part["id"], part["at"], part["before"], part["after"]):
+                data = np.frombuffer(left[::-1] + right, np.uint8)
+                starts = np.arange(max(0, len(data) - LENGTH + 1))
+                hashes = scramble(RunHashes(data).of(starts, starts + LENGTH)).view(np.int64)
+                rows.append(np.stack([np.full(len(starts), key), np.full(len(starts), at), at - len(left) + starts, hashes]))
+            yield pd.DataFrame(np.concatenate(rows, axis=1).T, columns=columns)
 
 
 def _merged(spans) -> list[tuple[int, int]]:
@@ -197,7 +200,7 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     ``spans`` holds the maximal runs of repeated bytes as ``(start, end)``. An
     anchor string with more than ``contexts_per_tree`` contexts is too large for
     one task. Its group is split into the single strings of ``LENGTH`` bytes
-    around the anchors: all places of one are alike, so counting them suffices.
+    around the anchors: all places of one are alike, so a second place suffices.
     """
 
     @F.pandas_udf("struct<at array<long>, gram array<long>, context array<long>>")
@@ -247,7 +250,10 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     strings = stored(
         contexts.filter("hot").mapInPandas(_windows, "id long, at long, start long, hash long"), "repeat-strings"
     )
-    again = strings.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    # Neighbouring anchors list the same place twice, so places are compared, not counted.
+    place = F.struct("id", "start")
+    again = strings.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    again = again.filter(F.col("first") < F.col("last")).select("hash")
     by_count = (
         strings.join(again, "hash")
         .groupBy("id", "at")

@@ -28,8 +28,8 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     return (bits.cast("double") + 0.5) * F.lit(2.0**-53)
 
 
-#: Rows of a few numbers that a broadcast may hold, some 100 MB in memory.
-BROADCAST_ROWS = 2_000_000
+#: Rows of a few numbers that a broadcast may hold, some 30 MB in memory.
+BROADCAST_ROWS = 500_000
 
 
 def broadcast_numbers(df: DataFrame) -> DataFrame:
