@@ -10,9 +10,10 @@ out of the prefixes.
 
 Only what connects texts matters for the groups, so a bucket of n texts is not
 turned into its n * n / 2 pairs. Each text is first compared with one hub that
-it shares most buckets with. A bucket whose texts are then connected is done;
-in the others, the texts outside the bucket's largest group are compared with
-all texts of other groups, so no link between groups is missed.
+it shares most buckets with, and while its buckets hold other groups, with another
+one. A bucket whose texts are then connected is done; in the others, the
+texts outside the bucket's largest group are compared with all texts of other
+groups, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ORDERS = 3
 _CELLS = 1 << 18
 _SLICES = 64
 _PROFILE = "id long, n_shingles long, low long, high long, slice int, counts binary"
+#: Further hubs that a text is compared with before all pairs that are left.
+MORE_HUBS = 1
 #: Texts of a frequent token that are given one hub.
 _TEXTS_PER_HUB = 50_000
 #: Texts compared with one hub in one go; a larger group is split.
@@ -160,42 +163,73 @@ def _links(texts: DataFrame, pairs: DataFrame, check) -> DataFrame:
     return stored(compared, "shingle-links")
 
 
-def _open_pairs(buckets: DataFrame, links: DataFrame, compared: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(id, hub)`` that share buckets but no group yet and could be similar.
-
-    Leaves out those in ``compared``.
-    """
+def _open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the buckets whose texts are not in one group yet, with each bucket's main group."""
     groups = star_edges(links).select(F.col("u").alias("id"), F.col("v").alias("root"))
-    grouped = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
-    sizes = grouped.groupBy("token", "group").agg(F.count(F.lit(1)).alias("n"))
+    grouped = (
+        buckets.select("token", "id", "size", "place")
+        .join(groups, "id", "left")
+        .withColumn("group", F.coalesce("root", "id"))
+        .drop("root")
+    )
     mixed = (
-        sizes.groupBy("token")
+        grouped.groupBy("token", "group")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("token")
         .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
         .filter("groups > 1")
         .drop("groups")
     )
-    rows = stored(grouped.join(mixed, "token").select("token", "id", "size", "place", "group", "main"), "shingle-open")
+    return stored(grouped.join(mixed, "token"), "shingle-open")
+
+
+def _most_shared(pairs: DataFrame) -> DataFrame:
+    """For each ``id``, the ``hub`` that it meets in the most buckets."""
+    return (
+        pairs.groupBy("id", "hub")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .groupBy("id")
+        .agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
+    )
+
+
+def _other_hubs(rows: DataFrame, turn: int) -> DataFrame:
+    """Pairs of texts outside their bucket's main group with another text inside it."""
+    inside = F.when(F.col("group") == F.col("main"), F.xxhash64(F.lit(turn), "id"))
+    hubs = rows.groupBy("token").agg(F.min_by("id", inside).alias("hub"))
+    return _most_shared(rows.filter(F.col("group") != F.col("main")).join(hubs, "token"))
+
+
+def _open_pairs(rows: DataFrame, similarity: int) -> DataFrame:
+    """All pairs ``(id, hub)`` that share a bucket but no group and could be similar."""
+    # A text's tokens in other buckets are shared with no text of another group.
+    earlier = Window.partitionBy("id").orderBy("place")
+    rows = stored(rows.withColumn("earlier", F.row_number().over(earlier) - 1), "shingle-open")
     strays = rows.filter(F.col("group") != F.col("main")).select(
         "token",
         F.col("id").alias("hub"),
         F.col("size").alias("hub_size"),
         F.col("place").alias("hub_place"),
+        F.col("earlier").alias("hub_earlier"),
         F.col("group").alias("hub_group"),
     )
-    # If this is the first token that both share, they can share no more than this.
-    most = 1 + F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
-    possible = (100 + similarity) * most >= similarity * (F.col("size") + F.col("hub_size"))
+    # What both can share after this token, and at most before it. If it is the first
+    # token that they share, there is nothing before it.
+    after = 1 + F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
+    before = F.least("earlier", "hub_earlier")
+    needed = similarity * (F.col("size") + F.col("hub_size"))
     both_stray = F.col("group") != F.col("main")
     least = F.floor(F.least("size", "hub_size") / 20) + 1
     return (
         rows.join(strays, "token")
         .filter(F.col("group") != F.col("hub_group"))
+        .filter(100 * F.least("size", "hub_size") >= similarity * F.greatest("size", "hub_size"))
+        .filter((100 + similarity) * (before + after) >= needed)
         .filter(~both_stray | (F.col("id") > F.col("hub")))
         .groupBy("id", "hub", "size", "hub_size")
-        .agg(F.count(F.lit(1)).alias("shared"), F.bool_or(possible).alias("possible"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.bool_or((100 + similarity) * after >= needed).alias("possible"))
         .filter(F.col("possible") & (F.col("shared") >= least))
         .select("id", "hub")
-        .join(compared, [F.greatest("id", "hub") == F.col("high"), F.least("id", "hub") == F.col("low")], "left_anti")
     )
 
 
@@ -249,19 +283,17 @@ def near_duplicates(
     # Hubs of a frequent token's parts are compared with one of them.
     split = buckets.filter("salt > 0").groupBy("token").agg(F.min("hub").alias("first"))
     between = buckets.join(split, "token").select(F.col("hub").alias("id"), F.col("first").alias("hub")).distinct()
-    nearest = (
-        buckets.filter(F.col("id") != F.col("hub"))
-        .groupBy("id", "hub")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .groupBy("id")
-        .agg(F.max_by("hub", F.struct("shared", "hub")).alias("hub"))
-    )
-    first = stored(nearest.unionByName(between.filter("id <> hub")).distinct(), "shingle-pairs")
-    compared = first.select(F.greatest("id", "hub").alias("high"), F.least("id", "hub").alias("low"))
     check = _compared(width, similarity, frequent)
-    links = _links(texts, first, check)
-    second = stored(_open_pairs(buckets, links, compared, similarity), "shingle-pairs")
-    links = links.unionByName(_links(texts, second, check))
+    pairs = _most_shared(buckets.filter(F.col("id") != F.col("hub"))).unionByName(between.filter("id <> hub"))
+    pairs = stored(pairs.distinct(), "shingle-pairs")
+    links, compared, rows = _links(texts, pairs, check), pairs, buckets
+    for turn in range(MORE_HUBS + 1):
+        rows = _open_buckets(rows, links)
+        pairs = _other_hubs(rows, turn) if turn < MORE_HUBS else _open_pairs(rows, similarity)
+        known = compared.select(F.greatest("id", "hub").alias("high"), F.least("id", "hub").alias("low"))
+        is_known = (F.greatest("id", "hub") == F.col("high")) & (F.least("id", "hub") == F.col("low"))
+        pairs = stored(pairs.join(known, is_known, "left_anti"), "shingle-pairs")
+        links, compared = links.unionByName(_links(texts, pairs, check)), compared.unionByName(pairs)
     groups = star_edges(links).select(F.col("u").alias("class"), F.col("v").alias("root"))
     return sets.join(groups, "class", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("root", "class").alias("component_id")
