@@ -13,6 +13,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from reelcheck.jobs import all_jobs
+from reelcheck.sources.report_files import CSV_OPTIONS
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         writer = df.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
-            writer = writer.options(header="true", escape='"')
+            writer = writer.options(**CSV_OPTIONS)
         writer.save(args.output)
     else:
         df.show(args.show, truncate=False)

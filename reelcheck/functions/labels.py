@@ -53,7 +53,7 @@ def duration_label(col) -> Column:
     units are cut, not rounded.
     """
     x = as_col(col)
-    total = F.bround(x, 0).cast("long")
+    total = F.bround(x, 0).try_cast("long")
     hours = F.floor(total / 3600).cast("long")
     minutes = F.floor(F.pmod(total, F.lit(3600)) / 60).cast("long")
     secs = F.pmod(total, F.lit(60))
@@ -67,6 +67,8 @@ def duration_label(col) -> Column:
     )
     return (
         F.when(x.isNull() | (x == 0) | F.isnan(x), F.lit(ZERO_DURATION))
+        # Too long for a whole number of seconds: minutes are beyond its precision.
+        .when(total.isNull(), F.concat(F.format_string("%.0f", x / 3600), F.lit(" " + HOUR_MANY)))
         .when(hours > 0, with_hours)
         .when(minutes > 0, F.concat(minutes.cast("string"), F.lit(" " + MINUTE)))
         .otherwise(F.concat(secs.cast("string"), F.lit(" " + SECOND)))

@@ -108,6 +108,6 @@ def storage_root(col) -> Column:
 def top_folder(col) -> Column:
     """First folder after the storage root, lower-cased; '' if there is none."""
     path = as_col(col)
-    rest = F.substring(path, F.length(storage_root(path)) + 1, 1 << 30)
+    rest = F.substr(path, F.length(storage_root(path)) + 1)
     segs = F.filter(F.split(rest, r"[\\/]", -1), lambda s: s != "")
     return F.lower(F.coalesce(F.get(segs, 0), F.lit("")))

@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 from reelcheck.functions.columns import as_col
 from reelcheck.functions.text import WHITESPACE_CLASS, strip
 
-# Largest magnitude a duration may reach before it is treated as unreadable:
-# 999,999,999 days in seconds.
-MAX_DURATION_SECONDS = 999_999_999 * 86_400.0
-
 _WS = WHITESPACE_CLASS
 # A part: a finite decimal number with optional outer white space.
 _NUM = _WS + r"*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + _WS + "*"
@@ -63,14 +59,14 @@ def _raw_seconds(text: Column) -> Column:
     return F.coalesce(four, three, dotted)
 
 
-def _in_range(value: Column) -> Column:
-    return F.abs(value) < F.lit(MAX_DURATION_SECONDS)
+def _is_finite(value: Column) -> Column:
+    return F.abs(value) < F.lit(float("inf"))
 
 
 def timecode_seconds(col) -> Column:
     """Seconds of a planned-duration timecode, 0 when it cannot be read."""
     value = _raw_seconds(_unified(col))
-    return F.coalesce(F.when(_in_range(value), F.bround(value, 6)), F.lit(0.0))
+    return F.coalesce(F.when(_is_finite(value), value), F.lit(0.0))
 
 
 def timecode_reject_reason(col) -> Column:
@@ -78,7 +74,7 @@ def timecode_reject_reason(col) -> Column:
 
     ``MISSING`` for NULL or blank text, ``PARTS`` when there are not 3 or 4
     parts, ``NUMBER`` when a part (or a piece around the dot) is not a finite
-    decimal number or the duration is out of range.
+    decimal number.
     """
     text = _unified(col)
     count = F.size(F.split(text, ";", -1))
@@ -86,5 +82,5 @@ def timecode_reject_reason(col) -> Column:
     return (
         F.when(text.isNull() | (text == ""), F.lit("MISSING"))
         .when(~count.isin(3, 4), F.lit("PARTS"))
-        .when(value.isNull() | ~_in_range(value), F.lit("NUMBER"))
+        .when(value.isNull() | ~_is_finite(value), F.lit("NUMBER"))
     )

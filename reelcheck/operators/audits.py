@@ -8,7 +8,7 @@ grouping and join jobs; none collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcheck.functions import (
@@ -40,6 +40,7 @@ from reelcheck.operators.matching import (
     with_task_match,
 )
 from reelcheck.sources.broadcast import broadcast_if_small
+from reelcheck.sources.scratch import stored
 
 COPY_KEY = ("dump_name", "line_no")
 
@@ -518,7 +519,10 @@ def approx_file_counts(files: DataFrame, rsd: float = 0.01, exact_below: int = 2
     ids = files.select("dump_name", normalize_key("id").alias("nid"))
     est = ids.groupBy("dump_name").agg(F.approx_count_distinct("nid", rsd).alias("estimate"))
     small = broadcast_if_small(
-        est.filter(F.col("estimate") < exact_below).select(F.col("dump_name").alias("small_dump")).persist(),
+        stored(
+            est.filter(F.col("estimate") < exact_below).select(F.col("dump_name").alias("small_dump")),
+            "small-snapshots",
+        ),
         1_000_000,
     )
     exact = (
@@ -553,18 +557,24 @@ def actual_vs_planned_duration(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     The job's last row gives the timecodes (``hh:mm:ss:ff``, ``ff`` in
     hundredths). A stop before the start is taken to cross midnight. Each
     task (last row per id) pointing at the job gives one row; ``cut`` flags a
-    recording more than one second shorter than planned.
+    recording more than one second shorter than planned. Without a readable
+    start and stop, what was recorded is not known: ``recorded_s``,
+    ``difference_s`` and ``cut`` are NULL.
     """
     from reelcheck.functions import timecode_seconds
+    from reelcheck.functions.timecode import timecode_reject_reason
+
+    def readable(timecode: str) -> Column:
+        return F.when(timecode_reject_reason(timecode).isNull(), timecode_seconds(timecode))
 
     last = F.max_by(F.struct("start_timecode", "stop_timecode", "job_status"), LOAD_ORDER)
     j = jobs.groupBy(normalize_key("id").alias("job_id")).agg(last.alias("j")).select(
         "job_id",
         "j.job_status",
-        timecode_seconds("j.start_timecode").alias("start_s"),
-        timecode_seconds("j.stop_timecode").alias("stop_s"),
+        readable("j.start_timecode").alias("start_s"),
+        readable("j.stop_timecode").alias("stop_s"),
     )
-    recorded = F.col("stop_s") - F.col("start_s")
+    recorded = F.col("stop_s") - F.col("start_s")  # NULL if either cannot be read
     j = j.withColumn("recorded_s", F.bround(F.when(recorded < 0, recorded + 86400).otherwise(recorded), 6))
     t = tasks_by_id(tasks).select(
         F.col("id").alias("task_id"),
@@ -596,7 +606,6 @@ def unicode_title_misses(files: DataFrame, tasks: DataFrame) -> DataFrame:
 
     m = with_task_match(files.dropDuplicates(list(COPY_KEY)), tasks).filter(F.col("route") == ROUTE_NONE)
     m = m.filter(F.col("clean_name") != "").withColumn("nfc_name", nfc(F.col("clean_name")))
-    m = m.filter(F.col("nfc_name") != F.col("clean_name"))
     keyed = tasks.select(
         nfc(clean_title("title")).alias("nkey"), normalize_key("id").alias("tid"), LOAD_ORDER
     ).filter(F.col("nkey") != "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelcheck.functions import server_of, snapshot_date
 from reelcheck.operators.report import recording_report
 from reelcheck.sources.broadcast import broadcast_if_small
+from reelcheck.sources.scratch import stored
 
 SCOPE = ("server", "side")
 
@@ -45,7 +46,7 @@ def report_changes(files, locations, jobs, tasks) -> DataFrame:
     """Files that appeared (NEW), disappeared (GONE) or changed status or size (CHANGED)."""
     # One row per server and side: broadcast after a bounded count, so the
     # source tables are filtered in place instead of shuffled by snapshot.
-    picks = broadcast_if_small(compared_snapshots(files, locations, jobs, tasks).persist(), 1_000_000)
+    picks = broadcast_if_small(stored(compared_snapshots(files, locations, jobs, tasks), "compared-snapshots"), 1_000_000)
 
     def only_picked(df):
         return (

@@ -342,8 +342,7 @@ UNICODE_TITLE_MISSES_SQL = (
                WHERE nfc_normalize(tkey) <> ''),
     by_nkey AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY nkey
                 ORDER BY dump_name DESC, line_no DESC) AS _rn FROM nk) WHERE _rn = 1),
-    miss AS (SELECT DISTINCT ON (dump_name, line_no) * FROM m WHERE route = 'NONE' AND cname <> ''
-             AND nfc_normalize(cname) <> cname)
+    miss AS (SELECT DISTINCT ON (dump_name, line_no) * FROM m WHERE route = 'NONE' AND cname <> '')
     SELECT miss.dump_name, miss.line_no, miss.file_name, by_nkey.tid AS task_id
     FROM miss JOIN by_nkey ON nfc_normalize(miss.cname) = by_nkey.nkey"""
 )

@@ -124,7 +124,7 @@ def seconds(x: str) -> str:
     """Timecode text to seconds, 0 when it cannot be read."""
     value = _tc_value(x)
     return (
-        f"coalesce(CASE WHEN abs({value}) < 86399999913600.0 THEN round_even({value}, 6) END, 0.0)"
+        f"coalesce(CASE WHEN isfinite({value}) THEN {value} END, 0.0)"
     )
 
 
@@ -275,7 +275,7 @@ def timecode_reason(x: str) -> str:
     return (
         f"(CASE WHEN {text} IS NULL OR {text} = '' THEN 'MISSING' "
         f"WHEN {n} NOT IN (3, 4) THEN 'PARTS' WHEN NOT {ok} THEN 'NUMBER' "
-        f"WHEN NOT (abs({_tc_value(x)}) < 86399999913600.0) THEN 'NUMBER' END)"
+        f"WHEN NOT isfinite({_tc_value(x)}) THEN 'NUMBER' END)"
     )
 
 

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The rows are counted first (a bounded ``limit`` count), so an input that
-    grows past the bound falls back to a shuffle join instead of overflowing
+    The rows are counted first, so an input that grows past the bound falls back to a shuffle join instead of overflowing
     executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

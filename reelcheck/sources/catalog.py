@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcheck.sources.broadcast import broadcast_if_small
+from reelcheck.sources.scratch import stored
 from reelcheck.sources.unl import decoded, member_table
 
 USER_TABLE = "TABLE"
@@ -97,13 +98,13 @@ def width_mismatch(lines: DataFrame, table_columns: DataFrame) -> DataFrame:
     )
     # One row per snapshot and table: broadcast after a bounded count, so the
     # lines are checked where they are read instead of shuffled by member.
-    expected = broadcast_if_small(
+    expected = stored(
         schema_catalog(table_columns)
         .groupBy(F.col("dump_name").alias("cdump"), F.lower("table_name").alias("ckey"))
-        .agg(F.count_distinct("ordinal_position").cast("int").alias("expected"))
-        .persist(),
-        2_000_000,
+        .agg(F.count_distinct("ordinal_position").cast("int").alias("expected")),
+        "expected-widths",
     )
+    expected = broadcast_if_small(expected, 2_000_000)
     j = d.join(
         expected, (F.col("dump_name") == F.col("cdump")) & (F.col("tkey") == F.col("ckey")), "left"
     )

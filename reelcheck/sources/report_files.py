@@ -11,8 +11,15 @@ from reelcheck.operators.report import REPORT_HEADERS, with_headers
 
 # CSV options used both to write and to read a report back: header row,
 # RFC 4180 quoting (a quote inside a value is doubled, backslashes in Windows
-# paths stay literal), UTF-8, values that may span lines.
-CSV_OPTIONS = {"header": "true", "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+# paths stay literal), UTF-8, values that may span lines and keep outer white space.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "encoding": "UTF-8",
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 PERMISSION_MARKERS = ("AccessControlException", "AccessDeniedException", "Permission denied")
 

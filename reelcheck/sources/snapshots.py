@@ -9,6 +9,7 @@ a same-name export replaces what readers see without deleting earlier files.
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from reelcheck.sources.catalog import catalog_of, schema_ddl
 from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
 
+logger = logging.getLogger(__name__)
+
 CRLF = "\r\n"
 
 
@@ -99,6 +102,7 @@ def dump_export(
             ).text(f"{base}/tables/{table}.txt")
             manifest.append((table, int(rows), int(pipes), "OK"))
         except Exception:
+            logger.exception("table %s of snapshot %s could not be unloaded", table, name)
             manifest.append((table, 0, 0, "FAILED"))
     write_marker(spark, base, run)
     return spark.createDataFrame(manifest, "table string, rows bigint, pipe_values bigint, status string")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcheck.sources.broadcast import broadcast_if_small
+from reelcheck.sources.scratch import stored
 
 # Source tables the report reads, by file-name prefix of their UNL member.
 REPORT_PREFIXES = ("JobResultFiles", "JobResultFileLocations", "Jobs", "PlannedTasks")
@@ -74,7 +75,7 @@ def member_table(member: Column) -> Column:
 def without_bom(raw: Column) -> Column:
     """Line bytes without a leading UTF-8 byte-order mark."""
     bom = F.lit(bytearray(UTF8_BOM))
-    return F.when(F.substring(raw, 1, 3) == bom, F.substring(raw, 4, 1 << 30)).otherwise(raw)
+    return F.when(F.substring(raw, 1, 3) == bom, F.substr(raw, F.lit(4))).otherwise(raw)
 
 
 def decoded(lines: DataFrame) -> DataFrame:
@@ -90,10 +91,12 @@ def decoded(lines: DataFrame) -> DataFrame:
 
 def member_widths(lines: DataFrame) -> DataFrame:
     """Per member: ``width`` N of its first kept line and ``drop_last`` (its last field empty)."""
-    kept = lines.filter(F.col("valid") & ~F.col("blank"))
-    first = F.min_by(F.struct(F.size("split").alias("n"), (F.element_at("split", -1) == "").alias("e")), "line_no")
-    return kept.groupBy(*MEMBER).agg(first.alias("w")).select(
-        *MEMBER, F.col("w.n").alias("width"), F.col("w.e").alias("drop_last")
+    kept = lines.filter(F.col("valid") & ~F.col("blank")).select(
+        *MEMBER, "line_no", F.size("split").alias("n"), (F.element_at("split", -1) == "").alias("e")
+    )
+    # Two plain values per member aggregate by hash; a struct would sort all lines.
+    return kept.groupBy(*MEMBER).agg(
+        F.min_by("n", "line_no").alias("width"), F.min_by("e", "line_no").alias("drop_last")
     )
 
 
@@ -101,21 +104,16 @@ def member_widths(lines: DataFrame) -> DataFrame:
 MAX_BROADCAST_MEMBERS = 2_000_000
 
 
-def classified(lines: DataFrame, cached: list | None = None) -> DataFrame:
+def classified(lines: DataFrame) -> DataFrame:
     """Decoded lines with their member's width and ``reason`` (NULL when kept, '' when blank).
 
-    The widths table has one row per member, so it is persisted, counted and
+    The widths table has one row per member, so it is stored, counted and
     broadcast when within ``MAX_BROADCAST_MEMBERS``: the lines are then never
     shuffled, and a member holding a large share of all lines stays spread
-    over its input splits. Past the bound it is an ordinary join. Callers
-    that materialise their results pass ``cached`` to collect the persisted
-    widths and release them afterwards.
+    over its input splits. Past the bound it is an ordinary join.
     """
     d = decoded(lines)
-    persisted = member_widths(d).persist()
-    if cached is not None:
-        cached.append(persisted)
-    widths = broadcast_if_small(persisted, MAX_BROADCAST_MEMBERS)
+    widths = broadcast_if_small(stored(member_widths(d), "member-widths"), MAX_BROADCAST_MEMBERS)
     d = d.join(widths, list(MEMBER), "left")
     reason = (
         F.when(~F.col("valid"), F.lit(REJECT_UTF8))
@@ -166,12 +164,12 @@ def prefix_tables(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -
 
 
 def scan_classified(
-    lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES, cached: list | None = None
+    lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES
 ) -> DataFrame:
     """Classified lines of the members read for ``prefixes``, with a ``table`` column."""
     tables = prefix_tables(lines, prefixes)
     picked = lines.withColumn("_tables", tables).filter(F.size("_tables") > 0)
-    return classified(picked, cached).withColumn("table", F.explode("_tables")).drop("_tables")
+    return classified(picked).withColumn("table", F.explode("_tables")).drop("_tables")
 
 
 def scanned_rows(c: DataFrame) -> DataFrame:

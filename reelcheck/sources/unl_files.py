@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcheck.sources.broadcast import broadcast_if_small
+from reelcheck.sources.scratch import stored
 
 # Snapshot folder, an optional export run folder, then unl/<Table>.unl.
 SNAPSHOT_PATTERN = r"([^/]+)/(?:run-[^/]+/)?unl/[^/]+\.unl(?:/[^/]+)?$"
@@ -33,6 +34,11 @@ MEMBER_PATTERN = r"/unl/([^/]+\.unl)(?:/[^/]+)?$"
 MAX_BROADCAST_SPLITS = 5_000_000
 
 
+def _decoded(name: Column) -> Column:
+    """A percent-encoded part of a file's address as the name it stands for."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def read_unl_files(spark: SparkSession, roots: Sequence[str] | str) -> DataFrame:
     """Lines of every ``unl/*.unl`` member under the given folders, in the ``dump_lines`` layout."""
     paths = [roots] if isinstance(roots, str) else list(roots)
@@ -47,8 +53,8 @@ def read_unl_files(spark: SparkSession, roots: Sequence[str] | str) -> DataFrame
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.monotonically_increasing_id().alias("row_id"),
         )
-        .withColumn("dump_name", F.regexp_extract("path", SNAPSHOT_PATTERN, 1))
-        .withColumn("file", F.regexp_extract("path", MEMBER_PATTERN, 1))
+        .withColumn("dump_name", _decoded(F.regexp_extract("path", SNAPSHOT_PATTERN, 1)))
+        .withColumn("file", _decoded(F.regexp_extract("path", MEMBER_PATTERN, 1)))
         .filter(F.col("file") != "")
         .withColumn("member", F.concat(F.lit("unl\\"), F.col("file")))
     )
@@ -66,7 +72,7 @@ def read_unl_files(spark: SparkSession, roots: Sequence[str] | str) -> DataFrame
         "first_id",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
     )
-    offsets = broadcast_if_small(offsets.persist(), MAX_BROADCAST_SPLITS)
+    offsets = broadcast_if_small(stored(offsets, "split-offsets"), MAX_BROADCAST_SPLITS)
     lines = text.join(
         offsets, (F.col("path") == F.col("s_path")) & (F.col("block") == F.col("s_block")), "inner"
     )

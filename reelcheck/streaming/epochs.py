@@ -9,6 +9,7 @@ same content, so nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,11 @@ from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
 
 
 def write_epoch(df: DataFrame, out: str, epoch: int) -> str:
-    """Write ``df`` as a new attempt of ``epoch`` and commit it."""
-    name = f"epoch={epoch:012d}/attempt={uuid.uuid4().hex[:12]}"
+    """Write ``df`` as a new attempt of ``epoch`` and commit it.
+
+    Attempt names begin with the time, so of one epoch's attempts the newest counts.
+    """
+    name = f"epoch={epoch:012d}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{out.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
     write_marker(df.sparkSession, path, name)

@@ -36,7 +36,7 @@ DUMP_LINES_SCHEMA = T.StructType(
 # The file source skips files whose modification time is older than this
 # before the newest file it has seen; snapshots copied in weeks late with their
 # original times must still be read.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "1000000d"
 
 
 def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
