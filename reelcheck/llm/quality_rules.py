@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from reelcheck.llm.tables import WORD, stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
-#: Percentages that rules compare, by name.
+#: Shares that rules compare, in SQL, by name.
 RULES = {
-    "symbols": 100 * F.col("n_symbols") / F.col("n_words"),
-    "repeated_lines": 100 * F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_phrases": 100 * F.col("n_repeat_words") / F.col("n_words"),
-    "capitals": 100 * F.col("n_capitals") / F.col("word_chars"),
+    "symbols": "try_divide(n_symbols, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_phrases": "try_divide(n_repeat_words, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
 }
 BROADCAST_STRATA = 20_000
 
@@ -108,7 +108,7 @@ def binomial_tail(successes: Column, trials: Column, share: float) -> Column:
 def _levels() -> Column:
     """Each rule's percentage as a whole number from 0 to 100, in the order of RULES."""
     return F.array(
-        *[F.coalesce(F.floor(F.least(F.lit(100.0), share)), F.lit(0)).cast("int") for share in RULES.values()]
+        *[F.coalesce(F.floor(100 * F.least(F.lit(1.0), F.expr(share))), F.lit(0)).cast("int") for share in RULES.values()]
     )
 
 

@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcheck.sources.scratch import scratch_path
+from reelcheck.sources.scratch import stored
+
+__all__ = ["WORD", "broadcast_numbers", "stored", "uniform"]
 
 #: One word: a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back.
-
-    Cuts lineage: what follows reads files that every executor reaches, so a
-    lost executor repeats only its own tasks.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def uniform(seed: int, *columns: str | Column) -> Column:
     """A number in (0, 1) that depends on the columns' values and ``seed`` only."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
