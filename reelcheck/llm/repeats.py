@@ -184,14 +184,18 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(np.concatenate(rows, axis=1).T, columns=columns)
 
 
-def _merged(spans) -> list[tuple[int, int]]:
-    runs: list[list[int]] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([start, end])
-    return [(start, end) for start, end in runs]
+def _merged(spans: DataFrame) -> DataFrame:
+    """``(id, spans)``: the maximal runs that overlapping or touching ``(start, end)`` form."""
+    order = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)
+    runs = (
+        spans.withColumn("reached", reached)
+        .withColumn("run", F.sum(begins).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    return runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE) -> DataFrame:
@@ -265,12 +269,7 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
         "id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
     )
 
-    @F.pandas_udf("array<struct<start long, end long>>")
-    def merged(spans: pd.Series) -> pd.Series:
-        return spans.map(_merged)
-
-    spans = by_copy.unionByName(by_tree).unionByName(by_count)
-    return spans.groupBy("id").agg(merged(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return _merged(by_copy.unionByName(by_tree).unionByName(by_count))
 
 
 def _broadcast_lists(df: DataFrame, column: str) -> DataFrame:
