@@ -33,6 +33,8 @@ REACH = LENGTH - GRAM
 #: Contexts of one anchor string that are sorted together (360 bytes each).
 CONTEXTS_PER_TREE = 20_000
 _PIECE = 1 << 24
+#: Texts whose remains are held at once.
+_TEXTS_PER_CUT = 200
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -272,6 +274,18 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     return _merged(by_copy.unionByName(by_tree).unionByName(by_count))
 
 
+def _without(text: str | None, spans) -> tuple[bytes | None, str | None]:
+    """The bytes of ``text`` outside ``spans``, and what of them reads as text."""
+    if text is None:
+        return None, None
+    data, at, kept = text.encode("utf-8", "replace"), 0, []
+    for span in spans:
+        kept.append(data[at : span["start"]])
+        at = span["end"]
+    kept = b"".join([*kept, data[at:]])
+    return kept, kept.decode("utf-8", "ignore")
+
+
 def _broadcast_lists(df: DataFrame, column: str) -> DataFrame:
     """A stored table with one list per row, broadcast if all lists together are small."""
     total = df.agg(F.sum(F.size(column))).first()[0] or 0
@@ -305,27 +319,26 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     partly = repeated_spans(texts).join(copies, "id", "left_anti")
     spans = stored(partly.unionByName(copies.select("id", whole.alias("spans"))), "repeat-spans")
 
-    @F.pandas_udf("struct<kept binary, text string, n_bytes long, n_removed long, n_spans long>")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, removed in zip(texts, spans):
-            data, at, kept = _bytes(text).tobytes(), 0, []
-            removed = removed if removed is not None else []
-            for span in removed:
-                kept.append(data[at : span["start"]])
-                at = span["end"]
-            kept = b"".join([*kept, data[at:]])
-            readable = kept.decode("utf-8", "ignore") if text is not None else None
-            rows.append((kept, readable, len(data), len(data) - len(kept), len(removed)))
-        return pd.DataFrame(rows, columns=["kept", "text", "n_bytes", "n_removed", "n_spans"])
-
-    joined = df.join(
-        _broadcast_lists(spans, "spans").withColumnRenamed("id", "__id"), F.col(key) == F.col("__id"), "left"
-    )
-    return joined.withColumn("__cut", cut(text, "spans")).select(
-        *[F.col("__cut.text").alias(c) if c == text else F.col(c) for c in df.columns],
-        "__cut.kept",
-        "__cut.n_bytes",
-        "__cut.n_removed",
-        "__cut.n_spans",
+    @F.pandas_udf("struct<kept binary, text string>")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, spans in batches:
+            for first in range(0, len(texts), _TEXTS_PER_CUT):
+                part = slice(first, first + _TEXTS_PER_CUT)
+                yield pd.DataFrame(map(_without, texts.iloc[part], spans.iloc[part]), columns=["kept", "text"])
+
+    spans = _broadcast_lists(spans, "spans").select(F.col("id").alias("__id"), F.col("spans").alias("__spans"))
+    # Texts without repeats stay in Spark; only the others go through Python.
+    is_cut = F.col("__spans").isNotNull()
+    whole_text = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    kept = F.when(is_cut, F.col("__cut.kept")).otherwise(whole_text)
+    return (
+        df.join(spans, F.col(key) == F.col("__id"), "left")
+        .withColumn("__cut", cut(F.when(is_cut, F.col(text)), "__spans"))
+        .select(
+            *[F.when(is_cut, F.col("__cut.text")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in df.columns],
+            kept.alias("kept"),
+            F.octet_length(whole_text).cast("long").alias("n_bytes"),
+            (F.octet_length(whole_text) - F.octet_length(kept)).cast("long").alias("n_removed"),
+            F.when(is_cut, F.size("__spans")).otherwise(0).cast("long").alias("n_spans"),
+        )
     )
