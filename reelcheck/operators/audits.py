@@ -27,8 +27,8 @@ from reelcheck.functions import (
     utc_date,
     workflow,
 )
-from reelcheck.functions.paths import TIER_OTHER
-from reelcheck.operators.keys import LOAD_ORDER, spread_key
+from reelcheck.functions.paths import TIER_HIGH, TIER_LOW, TIER_OTHER
+from reelcheck.operators.keys import LOAD_ORDER, left_join, spread_key
 from reelcheck.operators.locations import location_summary
 from reelcheck.operators.lookups import dedupe_files, tasks_by_id, tasks_by_title
 from reelcheck.operators.matching import (
@@ -43,6 +43,7 @@ from reelcheck.sources.broadcast import broadcast_if_small
 from reelcheck.sources.scratch import stored
 
 COPY_KEY = ("dump_name", "line_no")
+SERVER = ("server",)
 
 
 def distinct_copies(locations: DataFrame) -> DataFrame:
@@ -733,3 +734,65 @@ def copy_arrival_delay(
             F.sum((F.col("delay_h") > late_hours).cast("long")).alias("late_copies"),
         )
     )
+
+
+def planned_starts(files: DataFrame, tasks: DataFrame) -> DataFrame:
+    """``(server, id, planned_start)``: when each file of a server was planned to start.
+
+    A file takes its task as the report does, from its server's rows only, and
+    the start from the very task row that matched.
+    """
+
+    def last_starts(key: Column, name: str) -> DataFrame:
+        return (
+            tasks.withColumn(name, key)
+            .filter(F.col(name) != "")
+            .groupBy("server", name)
+            .agg(F.max_by("planned_start", LOAD_ORDER).alias(f"{name}_start"))
+        )
+
+    first = dedupe_files(files.select("server", "id", "file_name", LOAD_ORDER), SERVER).filter(F.col("id").isNotNull())
+    title = clean_title("file_name")
+    keyed = first.withColumn("_guid", spread_key(extract_guid("file_name"))).withColumn("_title", spread_key(title, title != ""))
+    found = left_join(keyed, last_starts(normalize_key("id"), "by_guid"), "_guid", "by_guid", SERVER)
+    found = left_join(found, last_starts(clean_title("title"), "by_title"), "_title", "by_title", SERVER)
+    start = F.when(F.col("by_guid").isNotNull(), F.col("by_guid_start")).otherwise(F.col("by_title_start"))
+    return found.select("server", "id", start.alias("planned_start"))
+
+
+def transfer_gaps_by_storage(
+    files: DataFrame, locations: DataFrame, tasks: DataFrame, late_hours: float = 24.0
+) -> DataFrame:
+    """Per storage device and UTC day of registration: copies, late ones, and those without a proxy.
+
+    A copy is late if it was registered more than ``late_hours`` after its
+    file's planned start. A high quality copy has no proxy if its server holds
+    no low quality copy of the file on any device.
+    """
+    files, tasks = (t.withColumn("server", server_of("dump_name")) for t in (files, tasks))
+    copies = locations.select(
+        *COPY_KEY,
+        server_of("dump_name").alias("server"),
+        normalize_key("file_id").alias("file_id"),
+        "storage",
+        "created_at",
+        quality_tier("location").alias("tier"),
+    )
+    # One row per file: the copies of a hot file stay on the side that can be split.
+    facts = (
+        copies.filter(F.col("file_id").isNotNull())
+        .groupBy("server", "file_id")
+        .agg(F.bool_or(F.col("tier") == TIER_LOW).alias("has_proxy"))
+        .join(planned_starts(files, tasks).withColumnRenamed("id", "file_id"), ["server", "file_id"], "left")
+    )
+    copies = distinct_copies(copies).withColumn(
+        "_file", spread_key(F.col("file_id"), salt=F.xxhash64(*COPY_KEY))
+    )
+    known = left_join(copies.drop("file_id"), facts, "_file", "file_id", SERVER)
+    delay = F.unix_micros("created_at") - F.unix_micros("planned_start")
+    no_proxy = (F.col("tier") == TIER_HIGH) & ~F.col("has_proxy")
+    return known.groupBy("storage", utc_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(delay > late_hours * 3.6e9).alias("late"),
+        F.count_if(no_proxy).alias("no_proxy"),
+    )

@@ -58,31 +58,28 @@ def report_changes(files, locations, jobs, tasks) -> DataFrame:
     rep = recording_report(
         only_picked(files), only_picked(locations), only_picked(jobs), only_picked(tasks), scope=SCOPE
     ).filter(F.col("id").isNotNull())
-    old = rep.filter(F.col("side") == "old").select(
-        "server", "id", F.col("status").alias("old_status"), F.col("tamanho").alias("old_size")
-    )
-    new = rep.filter(F.col("side") == "new").select(
-        F.col("server").alias("n_server"),
-        F.col("id").alias("n_id"),
-        F.col("status").alias("new_status"),
-        F.col("tamanho").alias("new_size"),
-    )
-    j = old.join(new, (F.col("server") == F.col("n_server")) & (F.col("id") == F.col("n_id")), "full")
+
+    # The report has one row per server, side and id, so both sides of a file
+    # meet in one grouping and the report is computed once.
+    def of(side):
+        return F.max(F.when(F.col("side") == side, F.struct("status", F.col("tamanho").alias("size"))))
+
     change = (
-        F.when(F.col("id").isNull(), F.lit("NEW"))
-        .when(F.col("n_id").isNull(), F.lit("GONE"))
-        .when(
-            ~F.col("old_status").eqNullSafe(F.col("new_status"))
-            | ~F.col("old_size").eqNullSafe(F.col("new_size")),
-            F.lit("CHANGED"),
+        F.when(F.col("old").isNull(), F.lit("NEW"))
+        .when(F.col("new").isNull(), F.lit("GONE"))
+        .when(~F.col("old").eqNullSafe(F.col("new")), F.lit("CHANGED"))
+    )
+    return (
+        rep.groupBy("server", "id")
+        .agg(of("old").alias("old"), of("new").alias("new"))
+        .select(
+            "server",
+            "id",
+            change.alias("change"),
+            F.col("old.status").alias("old_status"),
+            F.col("new.status").alias("new_status"),
+            F.col("old.size").alias("old_size"),
+            F.col("new.size").alias("new_size"),
         )
+        .filter(F.col("change").isNotNull())
     )
-    return j.select(
-        F.coalesce("server", "n_server").alias("server"),
-        F.coalesce("id", "n_id").alias("id"),
-        change.alias("change"),
-        "old_status",
-        "new_status",
-        "old_size",
-        "new_size",
-    ).filter(F.col("change").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcheck.functions import normalize_key, quality_tier, size_bytes
 from reelcheck.functions.paths import DEFAULT_TIERS, TIER_HIGH, TIER_LOW, TierRules
-from reelcheck.operators.keys import LOAD_ORDER, left_join, prefixed, spread_key
+from reelcheck.operators.keys import LOAD_ORDER, prefixed, spread_key
 
 
 def classify_locations(locations: DataFrame, rules: TierRules = DEFAULT_TIERS) -> DataFrame:
@@ -65,8 +65,9 @@ def max_file_size(locations: DataFrame) -> DataFrame:
 def file_copies(files: DataFrame, locations: DataFrame) -> DataFrame:
     """Every file row paired with each of its copies; files without copies kept once.
 
-    This is a plain left join, so repeated file rows and repeated copies
-    multiply, as pairs are the point of the output.
+    Repeated file rows and repeated copies multiply, as pairs are the point of
+    the output. Pairs come from an inner join, where a file with very many
+    copies can be split on either side; files without copies are added after.
     """
     copies = locations.select(
         normalize_key("file_id").alias("loc_file_id"),
@@ -78,9 +79,12 @@ def file_copies(files: DataFrame, locations: DataFrame) -> DataFrame:
     f = files.select(
         "dump_name", "line_no", normalize_key("id").alias("id"), LOAD_ORDER
     ).withColumn("_file_key", spread_key(F.col("id")))
-    return left_join(f, copies, "_file_key", "loc_file_id").select(
+    pairs = f.join(copies, F.col("id") == F.col("loc_file_id")).select(
         "dump_name", "line_no", "id", "loc_dump_name", "loc_line_no", "file_size", "location"
     )
+    copied = copies.select("loc_file_id").distinct()
+    alone = f.join(copied, F.col("_file_key") == F.col("loc_file_id"), "left_anti")
+    return pairs.unionByName(alone.select("dump_name", "line_no", "id"), allowMissingColumns=True)
 
 
 def summary_lookup(

@@ -469,3 +469,29 @@ COPY_ARRIVAL_DELAY_SQL = (
       sum(CASE WHEN delay_h > 24 THEN 1 ELSE 0 END) AS late_copies
     FROM d GROUP BY ALL"""
 )
+
+
+def transfer_gaps_by_storage(spark: SparkSession, root: str) -> DataFrame:
+    """Per storage device and day: copies, late ones, and high quality ones without a proxy."""
+    return audits.transfer_gaps_by_storage(_t(spark, root, FILES), _t(spark, root, LOCATIONS), _t(spark, root, TASKS))
+
+
+TRANSFER_GAPS_BY_STORAGE_SQL = f"""
+    WITH t AS (SELECT {sf.server('dump_name')} AS srv, {sf.norm('id')} AS tid, {sf.clean('title')} AS tkey,
+               planned_start, dump_name, line_no FROM planned_tasks),
+    by_id AS {sf.last_row('t', 'tid', "tid <> ''", 'srv')},
+    by_title AS {sf.last_row('t', 'tkey', "tkey <> ''", 'srv')},
+    f AS (SELECT {sf.server('dump_name')} AS srv, {sf.norm('id')} AS nid, {sf.guid('file_name')} AS fguid,
+          {sf.clean('file_name')} AS cname, dump_name, line_no FROM result_files),
+    ff AS {sf.first_row('f', 'nid', 'srv')},
+    starts AS (SELECT ff.srv, nid, CASE WHEN g.tid IS NOT NULL THEN g.planned_start ELSE ti.planned_start END AS start
+               FROM ff LEFT JOIN by_id g ON ff.srv = g.srv AND fguid = g.tid
+               LEFT JOIN by_title ti ON ff.srv = ti.srv AND cname = ti.tkey),
+    c AS (SELECT *, {sf.server('dump_name')} AS srv, {sf.norm('file_id')} AS fid, {sf.tier('location')} AS tier
+          FROM {sf.distinct_copies()}),
+    low AS (SELECT DISTINCT srv, fid FROM c WHERE tier = 'BAIXA')
+    SELECT storage, CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS copies,
+      count(*) FILTER (WHERE epoch_us(created_at) - epoch_us(start) > 86400000000) AS late,
+      count(*) FILTER (WHERE tier = 'ALTA' AND c.fid IS NOT NULL AND low.fid IS NULL) AS no_proxy
+    FROM c LEFT JOIN starts s ON c.srv = s.srv AND c.fid = s.nid
+    LEFT JOIN low ON c.srv = low.srv AND c.fid = low.fid GROUP BY ALL"""

@@ -6,7 +6,7 @@ and returns a lazy ``DataFrame``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcheck.functions import server_of
@@ -58,26 +58,13 @@ def status_summary_by_server(spark: SparkSession, root: str) -> DataFrame:
     per_status = a.groupBy("server", "status").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("total_bytes")
     )
-    per_server = per_status.groupBy("server").agg(
-        F.sum("files").alias("_all"),
-        F.sum(F.when(F.col("status") == "FINALIZADO", F.col("files")).otherwise(0)).alias("_done"),
-    )
-    return (
-        per_status.join(per_server, "server")
-        .select(
-            "server",
-            "status",
-            "files",
-            "total_bytes",
-            (F.col("_done") / F.col("_all")).alias("finished_share"),
-        )
-    )
+    server = Window.partitionBy("server")
+    done = F.sum(F.when(F.col("status") == "FINALIZADO", F.col("files")).otherwise(0)).over(server)
+    return per_status.withColumn("finished_share", done / F.sum("files").over(server))
 
 
 def largest_recordings(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """The ``top`` largest recorded files per server, ties by id; a storage-planning report."""
-    from pyspark.sql import Window
-
     a = consolidated_assembled(spark, root).filter(F.col("id").isNotNull())
     w = Window.partitionBy("server").orderBy(F.col("size_bytes").desc(), F.col("id").asc())
     return (
