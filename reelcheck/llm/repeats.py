@@ -32,7 +32,10 @@ GRAM = 40
 REACH = LENGTH - GRAM
 #: Contexts of one anchor string that are sorted together (360 bytes each).
 CONTEXTS_PER_TREE = 20_000
-_PIECE = 1 << 24
+#: Bytes of a text that are hashed at once.
+_PIECE = 1 << 20
+#: Contexts that a task holds before it passes them on.
+_CONTEXTS_PER_BATCH = 5_000
 #: Texts whose remains are held at once.
 _TEXTS_PER_CUT = 200
 
@@ -41,19 +44,17 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor positions of a text, the hash of the string at each, and of its whole context.
+def _anchor_places(data: np.ndarray) -> np.ndarray:
+    """Anchor positions of a text of at least ``LENGTH`` bytes, in order.
 
     Every ``LENGTH`` bytes have one: where the hash of ``GRAM`` bytes is least,
     the last such place if there are several.
     """
-    n = len(data)
-    if n < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    runs, found, low = RunHashes(data), [], np.uint64(_PIECE - 1)
-    for first in range(0, n - LENGTH + 1, _PIECE - LENGTH):
-        at = np.arange(first, min(first + _PIECE, n) - GRAM + 1)
-        least = (scramble(runs.of(at, at + GRAM)) & ~low) | (low - (at - first).astype(np.uint64))
+    found, low = [], np.uint64(_PIECE - 1)
+    for first in range(0, len(data) - LENGTH + 1, _PIECE - LENGTH):
+        part = data[first : first + _PIECE]
+        at = np.arange(len(part) - GRAM + 1)
+        least = (scramble(RunHashes(part).of(at, at + GRAM)) & ~low) | (low - at.astype(np.uint64))
         size = 1
         while 2 * size <= REACH + 1:
             least = np.minimum(least[:-size], least[size:])
@@ -61,11 +62,34 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rest = REACH + 1 - size
         if rest:
             least = np.minimum(least[:-rest], least[rest:])
-        found.append(first + (low - (least & low)).astype(np.int64))
-    at = np.unique(np.concatenate(found))
-    start, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, n)
-    shape = ((at - start) * 1024 + end - at).astype(np.uint64)
-    return at, scramble(runs.of(at, at + GRAM)), scramble(runs.of(start, end) ^ scramble(shape))
+        found.append(first + np.unique(low - (least & low)).astype(np.int64))
+    return np.unique(np.concatenate(found))
+
+
+def anchors(data: np.ndarray) -> np.ndarray:
+    """One column per anchor of a text: its position and four hashes.
+
+    The hashes are of the ``GRAM`` bytes at the anchor, of all bytes that a
+    repeat through it could need, and of the gram with half of ``REACH`` to its
+    left and to its right. Places in one repeat agree in one of the last two.
+    """
+    if len(data) < LENGTH:
+        return np.zeros((5, 0), np.int64)
+    places, columns = _anchor_places(data), []
+    for first in range(0, len(data), _PIECE):
+        at = places[np.searchsorted(places, first) : np.searchsorted(places, first + _PIECE)]
+        low = max(first - REACH, 0)
+        runs = RunHashes(data[low : first + _PIECE + LENGTH])
+
+        def around(before: int, after: int) -> np.ndarray:
+            start, end = np.maximum(at - before, 0), np.minimum(at + after, len(data))
+            shape = ((at - start) * 1024 + end - at).astype(np.uint64)
+            return scramble(runs.of(start - low, end - low) ^ scramble(shape)).view(np.int64)
+
+        half = REACH // 2
+        sides = around(half, GRAM) >> 32, around(0, GRAM + half) >> 32
+        columns.append(np.stack([at, around(0, GRAM), around(REACH, LENGTH), *sides]))
+    return np.concatenate(columns, axis=1)
 
 
 def _matrix(parts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,15 +160,18 @@ def extents(lefts: list[bytes], rights: list[bytes]) -> tuple[np.ndarray, np.nda
 
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around the wanted anchors of each text."""
+    columns, rows = ["gram", "id", "at", "hot", "before", "after"], []
     for batch in batches:
-        rows = []
         for key, text, wanted in zip(batch["id"], batch["text"], batch["wanted"]):
             data = _bytes(text).tobytes()
             for anchor in wanted:
                 at = anchor["at"]
                 left = data[max(0, at - REACH) : at][::-1]
                 rows.append((anchor["gram"], key, at, anchor["hot"], left, data[at : at + LENGTH]))
-        yield pd.DataFrame(rows, columns=["gram", "id", "at", "hot", "before", "after"])
+                if len(rows) == _CONTEXTS_PER_BATCH:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def _trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,15 +236,16 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     around the anchors: all places of one are alike, so a second place suffices.
     """
 
-    @F.pandas_udf("struct<at array<long>, gram array<long>, context array<long>>")
+    names = ["at", "gram", "context", "left", "right"]
+
+    @F.pandas_udf("struct<at array<long>, gram array<long>, context array<long>, left array<int>, right array<int>>")
     def marked(texts: pd.Series) -> pd.DataFrame:
-        rows = [[x.view(np.int64) for x in anchors(_bytes(text))] for text in texts]
-        return pd.DataFrame(rows, columns=["at", "gram", "context"])
+        return pd.DataFrame([list(anchors(_bytes(text))) for text in texts], columns=names)
 
     found = stored(
         texts.select("id", marked("text").alias("a"))
-        .select("id", F.explode(F.arrays_zip("a.at", "a.gram", "a.context")).alias("a"))
-        .select("id", "a.at", "a.gram", "a.context"),
+        .select("id", F.explode(F.arrays_zip(*[f"a.{x}" for x in names])).alias("a"))
+        .select("id", "a.*"),
         "repeat-anchors",
     )
     crowds = stored(
@@ -225,10 +253,17 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
         "repeat-crowds",
     )
     crowds = broadcast_numbers(crowds)
-    own, same = Window.partitionBy("gram"), Window.partitionBy("gram", "context")
+    same = Window.partitionBy("gram", "context")
+
+    def several(side: str) -> F.Column:
+        own = Window.partitionBy("gram", side)
+        return F.min("context").over(own) < F.max("context").over(own)
+
     small = (
         found.join(crowds, "gram", "left_anti")
-        .withColumn("several", F.min("context").over(own) < F.max("context").over(own))
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+        .filter("n > 1")
+        .withColumn("several", several("left") | several("right"))
         .withColumn("last", F.max(F.struct("id", "at")).over(same))
         .withColumn("first", F.min(F.struct("id", "at")).over(same))
         .withColumn("copied", F.col("first") < F.col("last"))
@@ -242,7 +277,7 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     )
     wanted = stored(wanted.groupBy("id").agg(F.collect_list(F.struct("at", "gram", "hot")).alias("wanted")), "repeat-wanted")
     contexts = stored(
-        texts.join(_broadcast_lists(wanted, "wanted"), "id").mapInPandas(
+        _with_lists(texts, wanted, "wanted").mapInPandas(
             _contexts, "gram long, id long, at long, hot boolean, before binary, after binary"
         ),
         "repeat-contexts",
@@ -292,6 +327,12 @@ def _broadcast_lists(df: DataFrame, column: str) -> DataFrame:
     return F.broadcast(df) if total <= BROADCAST_ROWS else df
 
 
+def _with_lists(texts: DataFrame, lists: DataFrame, column: str) -> DataFrame:
+    """The texts that have a list in ``lists (id, column)``, with it; no others are shuffled."""
+    listed = texts.join(broadcast_numbers(lists.select("id")), "id", "left_semi")
+    return listed.join(_broadcast_lists(lists, column), "id")
+
+
 def remove_repeats(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``df`` with repeated passages cut out of ``text``, and what was cut.
 
