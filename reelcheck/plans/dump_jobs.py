@@ -17,7 +17,7 @@ from reelcheck.operators import report as rep
 from reelcheck.plans import sql_fragments as sf
 from reelcheck.sources import catalog, snapshots, unl
 from reelcheck.sources.report_files import read_report, report_write as write_report
-from reelcheck.sources.scratch import scratch_path
+from reelcheck.sources.scratch import scratch_path, stored
 from reelcheck.sources.tables import (
     DUMP_LINES,
     FILES,
@@ -36,6 +36,12 @@ FILE_POSITIONS = {"id": 0, "file_name": 1}
 LOCATION_POSITIONS = {"file_size": 1, "file_id": 2, "location": 4}
 JOB_POSITIONS = {"id": 0, "job_status": 8}
 TASK_POSITIONS = {"id": 0, "duration_tc": 3, "job_id": 5, "title": 11}
+REPORT_POSITIONS = {
+    "JobResultFiles": FILE_POSITIONS,
+    "JobResultFileLocations": LOCATION_POSITIONS,
+    "Jobs": JOB_POSITIONS,
+    "PlannedTasks": TASK_POSITIONS,
+}
 
 
 def _lines(spark, root) -> DataFrame:
@@ -90,12 +96,33 @@ def report_from_scan(scan: DataFrame) -> DataFrame:
     def table(name, positions):
         return with_load_order(bind(scan, name, positions), DUMP_ORDER)
 
-    return rep.recording_report(
-        table("JobResultFiles", FILE_POSITIONS),
-        table("JobResultFileLocations", LOCATION_POSITIONS),
-        table("Jobs", JOB_POSITIONS),
-        table("PlannedTasks", TASK_POSITIONS),
+    return rep.recording_report(*[table(name, positions) for name, positions in REPORT_POSITIONS.items()])
+
+
+def lines_for_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scanned lines and rejects of the report's tables, decoded once and stored.
+
+    Of a scanned line only the fields that the report reads are kept, the others
+    are NULL; of a reject, its bytes.
+    """
+    read = F.lit(None).cast("array<int>")
+    for name, positions in REPORT_POSITIONS.items():
+        read = F.when(F.col("table") == name, F.array(*map(F.lit, positions.values()))).otherwise(read)
+    fields = unl.null_tokens_applied(unl.padded_fields(F.col("split"), F.col("out_width")))
+    is_kept = F.col("reason").isNull()
+    both = stored(
+        unl.scan_classified(lines)
+        .filter(is_kept | (F.col("reason") != ""))
+        .select(
+            "table",
+            *DUMP_ORDER,
+            "reason",
+            F.when(is_kept, F.transform(fields, lambda x, i: F.when(F.array_contains(read, i), x))).alias("fields"),
+            F.when(~is_kept, F.col("raw")).alias("raw"),
+        ),
+        "report-lines",
     )
+    return both.filter(is_kept).drop("reason", "raw"), unl.rejected_scan_rows(both)
 
 
 def report_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -106,17 +133,10 @@ def report_from_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     ``<out_dir>/report.csv``; the report is returned as read back.
     """
     spark = lines.sparkSession
-    # Lines are decoded and classified once; the check, the rejects and the
-    # report all read the persisted result (recomputed from lineage if an
-    # executor holding part of it is lost).
-    classified = unl.scan_classified(lines).persist()
-    try:
-        scan = unl.scanned_rows(classified)
-        unl.check_inputs(unl.input_counts(scan))
-        unl.rejected_scan_rows(classified).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
-        written = write_report(report_from_scan(scan), f"{out_dir}/report.csv").first()["path"]
-    finally:
-        classified.unpersist()
+    scan, rejects = lines_for_report(lines)
+    unl.check_inputs(unl.input_counts(scan))
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+    written = write_report(report_from_scan(scan), f"{out_dir}/report.csv").first()["path"]
     back = read_report(spark, written)
     return back.select(
         *[F.col(f"`{h}`").alias(c) for h, c in zip(rep.REPORT_HEADERS, rep.REPORT_COLUMNS, strict=True)]

@@ -39,20 +39,20 @@ DUMP_LINES_SCHEMA = T.StructType(
 MAX_FILE_AGE = "1000000d"
 
 
-def line_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving snapshot lines as a stream, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(DUMP_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(source_dir)
-    )
+def file_stream(
+    spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Arriving Parquet files as a stream; each micro-batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def land_lines(spark: SparkSession, source_dir: str, landing_dir: str, checkpoint_dir: str) -> None:
     """Land every line that has arrived so far, then stop; safe to call again later."""
     query = (
-        line_stream(spark, source_dir)
+        file_stream(spark, source_dir, DUMP_LINES_SCHEMA)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .option("path", landing_dir)

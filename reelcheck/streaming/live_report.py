@@ -21,32 +21,27 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcheck.plans.dump_jobs import report_from_scan
+from reelcheck.plans.dump_jobs import lines_for_report, report_from_scan
 from reelcheck.sources import unl
 from reelcheck.streaming.epochs import latest_epoch_number, latest_epoch_path, write_epoch
-from reelcheck.streaming.ingest import landed_lines, line_stream
+from reelcheck.streaming.ingest import DUMP_LINES_SCHEMA, file_stream, landed_lines
 
 
 def refresh_report(spark: SparkSession, work_dir: str, epoch: int) -> bool:
     """Rewrite the report and the rejects from all landed lines; False while inputs are missing."""
-    lines = landed_lines(spark, f"{work_dir}/landing")
-    classified = unl.scan_classified(lines).persist()
-    try:
-        scan = unl.scanned_rows(classified)
-        if any(req and n == 0 for _, n, req in unl.input_counts(scan)):
-            return False
-        write_epoch(unl.rejected_scan_rows(classified), f"{work_dir}/rejects", epoch)
-        write_epoch(report_from_scan(scan), f"{work_dir}/report", epoch)
-        return True
-    finally:
-        classified.unpersist()
+    scan, rejects = lines_for_report(landed_lines(spark, f"{work_dir}/landing"))
+    if any(req and n == 0 for _, n, req in unl.input_counts(scan)):
+        return False
+    write_epoch(rejects, f"{work_dir}/rejects", epoch)
+    write_epoch(report_from_scan(scan), f"{work_dir}/report", epoch)
+    return True
 
 
 def run_live_report(
     spark: SparkSession,
     source_dir: str,
     work_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     refresh_seconds: float = 300.0,
 ) -> None:
     """Process every line that has arrived so far, refresh the report, then stop.
@@ -63,7 +58,7 @@ def run_live_report(
             state["last"] = time.monotonic()
 
     query = (
-        line_stream(spark, source_dir, files_per_batch)
+        file_stream(spark, source_dir, DUMP_LINES_SCHEMA, files_per_batch)
         .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)

@@ -17,7 +17,7 @@ from reelcheck.functions import server_of
 from reelcheck.operators.keys import LOAD_ORDER
 from reelcheck.operators.matching import with_task_match
 from reelcheck.streaming.epochs import latest_epoch_path, write_epoch
-from reelcheck.streaming.ingest import MAX_FILE_AGE
+from reelcheck.streaming.ingest import file_stream
 
 FILES_SCHEMA = T.StructType(
     [
@@ -31,12 +31,8 @@ FILES_SCHEMA = T.StructType(
 
 def route_count_stream(spark: SparkSession, source_dir: str, tasks: DataFrame) -> DataFrame:
     """Streaming counts of arriving file rows per server and route."""
-    files = (
-        spark.readStream.schema(FILES_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(source_dir)
-        .withColumn(LOAD_ORDER, F.struct("dump_name", "line_no"))
+    files = file_stream(spark, source_dir, FILES_SCHEMA).withColumn(
+        LOAD_ORDER, F.struct("dump_name", "line_no")
     )
     matched = with_task_match(files, tasks)
     return matched.groupBy(server_of("dump_name").alias("server"), "route").agg(
