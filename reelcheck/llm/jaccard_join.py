@@ -265,10 +265,13 @@ def near_duplicates(
         for key, text in zip(ids, texts):
             tokens = shingles(text, width)
             first = prefix(tokens, frequent.value, 1, similarity)
-            salt = key % (frequent.value[_cell(first)] // _TEXTS_PER_HUB + 1)
+            parts = frequent.value[_cell(first)] // _TEXTS_PER_HUB + 1
+            salt = np.where(parts > 1, key % parts + 1, 0)
             rows.append((len(tokens), salt, first.view(np.int64)))
         return pd.DataFrame(rows, columns=["size", "salt", "token"])
 
+    # Salt 0 is a whole bucket, so a text alone in it shares the token with no other. A text
+    # alone in a part of a split bucket may share it with texts of the other parts.
     bucket = Window.partitionBy("token", "salt")
     buckets = stored(
         texts.select("id", indexed("id", "text").alias("set"))

@@ -97,6 +97,31 @@ def test_near_duplicates(odd):
     assert jaccard_join.near_duplicates(empty(odd), "doc_id").count() == 0
 
 
+def test_near_duplicates_in_split_buckets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TEXTS_PER_HUB", 1)
+    rng = random.Random(3)
+    texts = []
+    for group in range(4):
+        base = words(group, 60).split()
+        texts += [" ".join(base)] * 12
+        for place in range(0, 12, 3):
+            texts.append(" ".join(base[:place] + ["changed"] + base[place + 1 + place // 3 :]))
+    rng.shuffle(texts)
+    # One text in 20 copies, which count as one, and a near copy: each is alone in its part.
+    lone = words(9, 60)
+    rows = [*enumerate(texts, 1000), *((22 * i, lone) for i in range(20)), (21, f"{lone} more")]
+    sets = {i: set(jaccard_join.shingles(t).tolist()) for i, t in rows}
+    root = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(table, "doc_id").collect()}
+    assert found == root and root[21] == 0
+
+
 def test_byte_bpe_in_chunks_equals_whole_texts(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE)
     with open(ranks, "rb") as file:
