@@ -219,17 +219,24 @@ def _open_pairs(rows: DataFrame, similarity: int) -> DataFrame:
     before = F.least("earlier", "hub_earlier")
     needed = similarity * (F.col("size") + F.col("hub_size"))
     both_stray = F.col("group") != F.col("main")
-    least = F.floor(F.least("size", "hub_size") / 20) + 1
+    low, high = F.least("id", "hub"), F.greatest("id", "hub")
+    smaller = F.least("size", "hub_size")
+    # Either text of a pair can be the stray one, depending on the token. All tokens that
+    # the two share count together.
     return (
         rows.join(strays, "token")
         .filter(F.col("group") != F.col("hub_group"))
         .filter(100 * F.least("size", "hub_size") >= similarity * F.greatest("size", "hub_size"))
         .filter((100 + similarity) * (before + after) >= needed)
         .filter(~both_stray | (F.col("id") > F.col("hub")))
-        .groupBy("id", "hub", "size", "hub_size")
-        .agg(F.count(F.lit(1)).alias("shared"), F.bool_or((100 + similarity) * after >= needed).alias("possible"))
-        .filter(F.col("possible") & (F.col("shared") >= least))
-        .select("id", "hub")
+        .groupBy(low.alias("low"), high.alias("high"), smaller.alias("smaller"))
+        .agg(
+            F.min("hub").alias("hub"),
+            F.count(F.lit(1)).alias("shared"),
+            F.bool_or((100 + similarity) * after >= needed).alias("possible"),
+        )
+        .filter(F.col("possible") & (F.col("shared") >= F.floor(F.col("smaller") / 20) + 1))
+        .select(F.when(F.col("hub") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("id"), "hub")
     )
 
 

@@ -122,6 +122,14 @@ def test_near_duplicates_in_split_buckets_equal_brute_force(spark, monkeypatch):
     assert found == root and root[21] == 0
 
 
+def test_open_pairs_count_all_shared_tokens_together(spark):
+    # Two sets of 20 tokens share 18. The first shared token's main group is that of text 1,
+    # the others' main group is that of text 2.
+    rows = [(place, i, 20, place, i, 1 if place == 2 else 2) for place in (2, 4, 5, 6, 7) for i in (1, 2)]
+    table = spark.createDataFrame(rows, "token long, id long, size int, place int, group long, main long")
+    assert [{*pair} for pair in jaccard_join._open_pairs(table, 75).collect()] == [{1, 2}]
+
+
 def test_byte_bpe_in_chunks_equals_whole_texts(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE)
     with open(ranks, "rb") as file:
