@@ -43,6 +43,12 @@ class Index:
         distance = (self.centres**2).sum(1) - 2 * turned @ self.centres.T
         return np.argsort(distance, axis=1, kind="stable")[:, :n]
 
+    def lists_to_scan(self, turned: np.ndarray, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """The ``probes`` nearest lists of each row, and further ones until they hold ``least`` vectors."""
+        near = self.nearest_lists(turned, len(self.centres))
+        needed = (np.cumsum(sizes[near], axis=1) < least).sum(axis=1) + 1
+        return [row[: max(self.probes, n)] for row, n in zip(near, needed)]
+
 
 def fit(sample: pd.Series, lists: int, recall: float, k: int, rounds: int = 12, seed: int = 5) -> Index:
     """A random rotation, centres by k-means, and how many lists a query has to scan.
@@ -90,7 +96,8 @@ def scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
             break
         block = slice(seen, min(seen + COLUMNS, size))
         partial = partial + ((rows[alive, block] - query[block]) ** 2).sum(1)
-    return alive
+    # With the likely rows, at least k are left even if the test has abandoned some of them.
+    return np.union1d(alive, likely)
 
 
 def _usable(vector: str):
@@ -114,7 +121,8 @@ def search(
     smaller key. Vectors that are NULL or zero, hold a NULL or a number that is
     not finite, or have another length than most, take no part. The index is
     fitted on at most ``sample_rows`` vectors and holds all of them; queries scan
-    as many lists as ``recall`` needs there.
+    as many lists as ``recall`` needs there, and more where these hold too few
+    vectors, so a query has ``k`` rows whenever there are ``k`` candidates.
     """
     spark = df.sparkSession
     rows = df.filter(_usable(vector)).select(
@@ -139,17 +147,23 @@ def search(
     lists = 1 if n <= ROWS_PER_BLOCK else min(int(np.sqrt(n)), sample_rows // 20)
     index = spark.sparkContext.broadcast(fit(sample["vector"], lists, recall, k))
 
+    @F.pandas_udf("int")
+    def list_of(vectors: pd.Series) -> pd.Series:
+        return pd.Series(index.value.nearest_lists(index.value.turned(vectors), 1)[:, 0])
+
+    indexed = stored(vectors.withColumn("list", list_of("vector")), "vector-lists")
+    sizes = np.zeros(len(index.value.centres), np.int64)
+    for own in indexed.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[own["list"]] = own["n"]
+
     @F.pandas_udf("array<int>")
-    def lists_of(vectors: pd.Series, count: pd.Series) -> pd.Series:
-        near = index.value.nearest_lists(index.value.turned(vectors), int(count.max()))
-        return pd.Series([row[:m] for row, m in zip(near, count)])
-
-    indexed = vectors.withColumn("list", lists_of("vector", F.lit(1))[0])
-    questions = (
-        rows.filter("is_query").select("vector").distinct()
-        .withColumn("list", F.explode(lists_of("vector", F.lit(index.value.probes))))
+    def lists_to_scan(vectors: pd.Series) -> pd.Series:
+        return pd.Series(index.value.lists_to_scan(index.value.turned(vectors), sizes, k + 1))
+
+    questions = stored(
+        rows.filter("is_query").select("vector").distinct().withColumn("list", F.explode(lists_to_scan("vector"))),
+        "vector-queries",
     )
-    indexed, questions = stored(indexed, "vector-lists"), stored(questions, "vector-queries")
 
     def blocks(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_BLOCK).cast("int").alias(name))

@@ -214,3 +214,13 @@ def test_nearest_equals_brute_force_on_few_vectors(spark):
         expected = np.lexsort((np.arange(60), -cosine))[:5]
         own = found[found["query_id"] == query].sort_values("rank")
         assert own["vec_id"].tolist() == expected.tolist()
+
+
+def test_nearest_finds_k_rows_for_outliers(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "ROWS_PER_BLOCK", 100)
+    rng = np.random.default_rng(2)
+    centres = np.eye(20)[np.arange(600) % 19]
+    vectors = [*(centres + rng.normal(scale=0.01, size=(600, 20))), np.eye(20)[19], np.eye(20)[19] * 2 + 0.01]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.search(table, F.col("vec_id") >= 598).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 5 for i in range(598, 602)}
