@@ -1,8 +1,9 @@
 """Zipped snapshot archives: ``<client>-<yyyy-MM-dd>.zip`` holding ``unl/<Table>.unl`` members.
 
 Each archive is one binary file row, unpacked on an executor by a
-``mapInPandas`` step (Spark has no zip reader); every archive is a separate
-task and only one archive is held in memory at a time.
+``mapInPandas`` step (Spark has no zip reader). That step only unzips, and hands
+on a few raw lines at a time, so an unpacked archive is never held in memory.
+The lines are then spread over all tasks, where Spark decodes and splits them.
 """
 
 from __future__ import annotations
@@ -17,33 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_NAME = re.compile(r"^(?P<client>.*)-(?P<date>\d{4}-\d{2}-\d{2})\.zip$")
-UTF8_BOM = b"\xef\xbb\xbf"
+#: Unpacked lines handed on in one go, in bytes.
+BYTES_AT_ONCE = 1 << 20
 
-LINE_SCHEMA = "client string, dump_date string, table string, line_no bigint, fields array<string>"
+RAW_SCHEMA = "client string, dump_date string, table string, line_no bigint, raw binary"
 
 
-def _lines_of(data: bytes) -> Iterator[tuple[str, int, list[str]]]:
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        for info in zf.infolist():
-            if info.is_dir():
-                continue
-            parts = re.split(r"[\\/]", info.filename)
-            if len(parts) < 2 or parts[-2].lower() != "unl" or not parts[-1]:
-                continue
-            table = parts[-1][:-4] if parts[-1].lower().endswith(".unl") else parts[-1]
-            body = zf.read(info)
-            for n, raw in enumerate(body.split(b"\n"), start=1):
-                if n == 1 and raw.startswith(UTF8_BOM):
-                    raw = raw[len(UTF8_BOM):]
-                if raw.endswith(b"\r"):
-                    raw = raw[:-1]
-                if not raw:
-                    continue
-                try:
-                    text = raw.decode("utf-8")
-                except UnicodeDecodeError:
-                    continue
-                yield table, n, text.split("|")
+def _table_of(member: str) -> str | None:
+    """The table whose lines an archive member holds, if any."""
+    parts = re.split(r"[\\/]", member)
+    if len(parts) < 2 or parts[-2].lower() != "unl" or not parts[-1]:
+        return None
+    return parts[-1][:-4] if parts[-1].lower().endswith(".unl") else parts[-1]
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -52,15 +38,30 @@ def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             m = ARCHIVE_NAME.match(path.rsplit("/", 1)[-1])
             if not m:
                 continue
-            rows = [
-                (m["client"], m["date"], t, n, f) for t, n, f in _lines_of(bytes(content))
-            ]
-            if rows:
-                yield pd.DataFrame(rows, columns=["client", "dump_date", "table", "line_no", "fields"])
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                for info in zf.infolist():
+                    table = None if info.is_dir() else _table_of(info.filename)
+                    if table is None:
+                        continue
+                    with zf.open(info) as member:
+                        line_no = 1
+                        while raw := member.readlines(BYTES_AT_ONCE):
+                            numbers = range(line_no, line_no + len(raw))
+                            yield pd.DataFrame(
+                                {"client": m["client"], "dump_date": m["date"], "table": table, "line_no": numbers, "raw": raw}
+                            )
+                            line_no += len(raw)
 
 
 def dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every snapshot archive in ``folder``: client, date, table, line number, fields."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    lines = files.select("path", "content").mapInPandas(_unpack, LINE_SCHEMA)
-    return lines.withColumn("dump_date", F.to_date("dump_date"))
+    lines = files.select("path", "content").mapInPandas(_unpack, RAW_SCHEMA)
+    text = F.regexp_replace(F.col("raw").cast("string"), r"\r?\n?\z", "")
+    return (
+        lines.repartition("client", "dump_date", "table", "line_no")
+        .filter(F.is_valid_utf8(F.col("raw").cast("string")))
+        .withColumn("text", F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text))
+        .filter(F.col("text") != "")
+        .select("client", F.to_date("dump_date").alias("dump_date"), "table", "line_no", F.split("text", r"\|", -1).alias("fields"))
+    )

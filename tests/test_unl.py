@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import zipfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fixtures import FILES, GOLDEN_REPORT, JOBS, LOCATIONS, TASKS, rows
 from reelcheck.plans.dump_jobs import report_from_scan
-from reelcheck.sources import unl
+from reelcheck.sources import archives, unl
 from reelcheck.sources.archives import dump_ingest
 from reelcheck.sources.snapshots import unl_lines
 from reelcheck.sources.tables import read_table
@@ -117,6 +118,17 @@ def test_archives_are_read_member_by_member(spark, tmp_path):
     }
 
 
+def test_archives_are_unpacked_in_parts(tmp_path):
+    # Made-up snapshot content for the test.
+    path = tmp_path / "est9-2026-02-03.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("unl/Jobs.unl", b"a line of a job|\r\n" * 300_000)
+    files = pd.DataFrame({"path": [str(path)], "content": [path.read_bytes()]})
+    parts = [(len(part), part["line_no"].iloc[0]) for part in archives._unpack(iter([files]))]
+    assert sum(n for n, _ in parts) == 300_000 and max(n for n, _ in parts) < 100_000
+    assert [first for _, first in parts] == [1 + sum(n for n, _ in parts[:i]) for i in range(len(parts))]
+
+
 def test_input_check_fails_without_files(spark):
     lines = spark.createDataFrame(
         [("d-2026-01-01", "unl\\Jobs.unl", 1, bytearray(b"j|Completed|"))],
