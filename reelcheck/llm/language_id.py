@@ -94,8 +94,9 @@ def fit(
     """Learn from at most ``docs_per_language`` labelled texts of each language.
 
     The texts are chosen by hash, so reruns agree. Of the words, and of the
-    n-grams of each size, the ``entries_per_size`` most frequent are kept;
-    both bounds together limit what reaches the driver. Rows without text or
+    n-grams of each size, the ``entries_per_size`` most frequent of every
+    language are kept, so a language with few texts keeps its words beside large
+    ones; both bounds together limit what each language sends to the driver. Rows without text or
     language teach nothing; without any labelled row the model knows no
     language and every prediction is ``und``.
     """
@@ -112,12 +113,11 @@ def fit(
         .groupBy("size", "gram", "lang")
         .agg(F.sum("n").alias("n"))
     )
-    entries = by_language.groupBy("size", "gram").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")
-    )
-    most = Window.partitionBy("size").orderBy(F.desc("total"), "gram")
+    most = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "gram")
     kept = (
-        entries.withColumn("row", F.row_number().over(most))
+        by_language.withColumn("row", F.row_number().over(most))
+        .groupBy("size", "gram")
+        .agg(F.min("row").alias("row"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
         .filter(F.col("row") <= entries_per_size)
         .select("size", "gram", "n")
         .toPandas()

@@ -190,6 +190,12 @@ def test_languages(spark, odd):
     assert nothing.predict("house") == ("und", 0.0)
 
 
+def test_languages_with_few_texts_keep_their_words(spark):
+    rows = [("the house and the garden", "en")] * 20 + [("hus og have", "da")]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), entries_per_size=4)
+    assert set(model.words) == {"the", "house", "and", "garden", "hus", "og", "have"}
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, len(quality_gam.FEATURES)))
