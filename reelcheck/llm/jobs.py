@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from reelcheck.llm import (
     byte_bpe,
     chat,
+    hard_negatives,
     jaccard_join,
     language_id,
     mixing,
     nearest,
+    personal_data,
     quality_gam,
     quality_rules,
     repeats,
     sharding,
+    source_divergence,
 )
 from reelcheck.llm.tables import WORD, stored
 from reelcheck.sources.tables import read_table
@@ -141,3 +144,35 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return nearest.search(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of every language differ in their words, and by which ones."""
+    return source_divergence.audit(read_table(spark, root, "documents"))
+
+
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for the nearest vectors of their label of every fiftieth embedding."""
+    return hard_negatives.mine(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data of every document: what patterns find, counted and digested, and all spans."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    model = personal_data.fit(documents, "doc_id")
+    found = documents.select("doc_id", personal_data.find(documents, model).alias("items"))
+
+    def listed(items: Column) -> Column:
+        return F.array_join(F.transform(items, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    by_pattern = F.filter("items", lambda x: x["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("items")).alias("spans"),
+    )
