@@ -10,9 +10,10 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """NFC form of each text; NULL stays NULL."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)

@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcheck.plans import audit_jobs, dump_jobs, operator_jobs, report_jobs
+from reelcheck.plans import audit_jobs, dump_jobs, operator_jobs, recording_jobs, report_jobs
 
-JOB_MODULES = (report_jobs, operator_jobs, audit_jobs, dump_jobs)
+JOB_MODULES = (report_jobs, operator_jobs, audit_jobs, recording_jobs, dump_jobs)
 
 
 def _is_job(fn) -> bool:
