@@ -8,6 +8,8 @@ grouping and join jobs; none collects data to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,9 @@ COPY_KEY = ("dump_name", "line_no")
 SERVER = ("server",)
 
 
-def distinct_copies(locations: DataFrame) -> DataFrame:
+def distinct_copies(locations: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
     """One row per (dump_name, line_no): repeated deliveries of a line count once."""
-    return locations.dropDuplicates(list(COPY_KEY))
+    return locations.dropDuplicates(list(key))
 
 
 def distinct_count_with_null(col: str):
@@ -66,7 +68,7 @@ def rules_by_pair(rules: DataFrame) -> DataFrame:
     ).agg(F.collect_set(F.lower("allowed_dir")).alias("allowed_dirs"))
 
 
-def routed_copies(locations: DataFrame, rules: DataFrame) -> DataFrame:
+def routed_copies(locations: DataFrame, rules: DataFrame, key: Sequence[str] = COPY_KEY) -> DataFrame:
     """Distinct copies with a location, with ``workflow``, ``codec`` and ``misrouted``.
 
     ``misrouted`` is true when the copy's (workflow, codec) pair has rules and
@@ -77,7 +79,7 @@ def routed_copies(locations: DataFrame, rules: DataFrame) -> DataFrame:
     """
     pairs = broadcast_if_small(rules_by_pair(rules), max_rows=100_000)
     copies = (
-        distinct_copies(locations.filter(F.col("location").isNotNull()))
+        distinct_copies(locations.filter(F.col("location").isNotNull()), key)
         .withColumn("workflow", workflow("location"))
         .withColumn("codec", codec("location"))
     )
@@ -407,30 +409,31 @@ def status_case_misses(files: DataFrame, tasks: DataFrame, jobs: DataFrame) -> D
     return st.filter((F.col("status") == "PENDENTE") & near).select("id", "job_id", "job_status")
 
 
-def lost_recordings(files: DataFrame, locations: DataFrame, tasks: DataFrame) -> DataFrame:
+def lost_recordings(files: DataFrame, locations: DataFrame, tasks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Lost recordings by cause: tasks no file matched, files with no path, files only in OUTRA."""
+    key = [*scope, "id"]
     matched_tasks = (
-        with_task_match(files, tasks)
+        with_task_match(files, tasks, scope)
         .filter(F.col("route") != ROUTE_NONE)
-        .select(F.col("task_id").alias("hit"))
+        .select(*scope, F.col("task_id").alias("id"))
         .distinct()
     )
     no_file = (
-        tasks_by_id(tasks)
-        .join(matched_tasks, F.col("id") == F.col("hit"), "left_anti")
-        .select(F.lit("NO_FILE").alias("cause"), "id", F.col("title").alias("name"))
+        tasks_by_id(tasks, scope)
+        .join(matched_tasks, key, "left_anti")
+        .select(*scope, F.lit("NO_FILE").alias("cause"), "id", F.col("title").alias("name"))
     )
-    first = dedupe_files(files.select("id", "file_name", "dump_name", "line_no", LOAD_ORDER)).filter(
+    first = dedupe_files(files.select(*key, "file_name", "dump_name", "line_no", LOAD_ORDER), scope).filter(
         F.col("id").isNotNull()
     )
     paths = (
         locations.filter(F.col("location").isNotNull())
-        .groupBy(normalize_key("file_id").alias("fid"))
+        .groupBy(*scope, normalize_key("file_id").alias("id"))
         .agg(F.bool_and(quality_tier("location") == TIER_OTHER).alias("only_other"))
     )
-    j = first.join(paths, F.col("id") == F.col("fid"), "left")
-    cause = F.when(F.col("fid").isNull(), F.lit("NO_PATH")).when(F.col("only_other"), F.lit("ONLY_OTHER"))
-    by_path = j.select(cause.alias("cause"), "id", F.col("file_name").alias("name")).filter(
+    j = first.join(paths, key, "left")
+    cause = F.when(F.col("only_other").isNull(), F.lit("NO_PATH")).when(F.col("only_other"), F.lit("ONLY_OTHER"))
+    by_path = j.select(*scope, cause.alias("cause"), "id", F.col("file_name").alias("name")).filter(
         F.col("cause").isNotNull()
     )
     return no_file.unionByName(by_path)

@@ -90,8 +90,8 @@ def assemble_report(
     )
 
 
-def report_columns(assembled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The seven report columns, in order, with formatted size and duration."""
+def report_columns(assembled: DataFrame, scope: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """The seven report columns, in order, with formatted size and duration, then ``keep``."""
     return assembled.select(
         *scope,
         "id",
@@ -101,6 +101,7 @@ def report_columns(assembled: DataFrame, scope: Sequence[str] = ()) -> DataFrame
         size_label("size_bytes").alias("tamanho"),
         duration_label("duration_s").alias("duracao"),
         "status",
+        *keep,
     )
 
 
@@ -111,9 +112,10 @@ def recording_report(
     tasks: DataFrame,
     scope: Sequence[str] = (),
     tiers: TierRules = DEFAULT_TIERS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """For each recorded file: copies by tier, size, planned duration and status."""
-    return report_columns(assemble_report(files, locations, jobs, tasks, scope, tiers=tiers), scope)
+    return report_columns(assemble_report(files, locations, jobs, tasks, scope, keep, tiers), scope, keep)
 
 
 def with_headers(report: DataFrame) -> DataFrame:

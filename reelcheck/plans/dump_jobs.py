@@ -8,12 +8,16 @@ checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcheck.functions import snapshot_date, utc_midnight_micros
+from reelcheck.operators import pseudonyms
 from reelcheck.operators import report as rep
+from reelcheck.operators.matching import recording_status
 from reelcheck.plans import sql_fragments as sf
 from reelcheck.sources import catalog, snapshots, unl
 from reelcheck.sources.report_files import read_report, report_write as write_report
@@ -25,6 +29,7 @@ from reelcheck.sources.tables import (
     LOCATIONS,
     TABLE_COLUMNS,
     TASKS,
+    read_sources,
     read_table,
     with_load_order,
 )
@@ -99,7 +104,9 @@ def report_from_scan(scan: DataFrame) -> DataFrame:
     return rep.recording_report(*[table(name, positions) for name, positions in REPORT_POSITIONS.items()])
 
 
-def lines_for_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def lines_for_report(
+    lines: DataFrame, scan: Callable[[DataFrame], DataFrame] = unl.scan_classified
+) -> tuple[DataFrame, DataFrame]:
     """Scanned lines and rejects of the report's tables, decoded once and stored.
 
     Of a scanned line only the fields that the report reads are kept, the others
@@ -111,7 +118,7 @@ def lines_for_report(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = unl.null_tokens_applied(unl.padded_fields(F.col("split"), F.col("out_width")))
     is_kept = F.col("reason").isNull()
     both = stored(
-        unl.scan_classified(lines)
+        scan(lines)
         .filter(is_kept | (F.col("reason") != ""))
         .select(
             "table",
@@ -231,6 +238,26 @@ def dump_export(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.dump_export(spark, tables, scratch_path(spark, "dump_export"), "export", today)
 
 
+def shareable_snapshot(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Copy the capture tables under pseudonyms into a snapshot that gives the same audit.
+
+    Returns the copied file rows with their match and status. The same ``secret``
+    gives the same pseudonyms; without one, a new secret is made and forgotten. The
+    manifest, with a reason for each table that fails, lies in the snapshot's folder.
+    """
+    sources = read_sources(spark, root)
+    copies = pseudonyms.shareable(sources, secret or secrets.token_bytes(32)).map(lambda df: stored(df, "shareable-table"))
+    tables = dict(zip(SOURCE_TABLE_NAMES.values(), (copies.files, copies.locations, copies.jobs, copies.tasks), strict=True))
+    folder, today = scratch_path(spark, "shareable_snapshot"), dt.datetime.now(dt.timezone.utc).date().isoformat()
+    manifest = snapshots.export_tables(spark, tables, folder, "shared", today)
+    manifest.coalesce(1).write.option("header", "true").csv(f"{folder}/shared-{today}/manifest")
+    names = copies.files.select("dump_name", "line_no", "id", "file_name").distinct()
+    status = recording_status(copies.files, copies.tasks, copies.jobs).drop("task_id").distinct()
+    return names.join(status, ["dump_name", "line_no"]).select(
+        "dump_name", "line_no", "id", "file_name", "route", "status", "duration_s"
+    )
+
+
 def report_write(spark: SparkSession, root: str) -> DataFrame:
     """The recording report saved as CSV with a header; the path and row count."""
     from reelcheck.plans.report_jobs import recording_report

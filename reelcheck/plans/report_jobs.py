@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from reelcheck.functions import server_of
 from reelcheck.operators import report as rep
+from reelcheck.operators.keys import LOAD_ORDER
 from reelcheck.plans import sql_fragments as sf
+from reelcheck.sources.report_files import read_in_order, write_in_order
+from reelcheck.sources.scratch import scratch_path
 from reelcheck.sources.tables import read_sources
 
 SERVER = ("server",)
@@ -23,6 +26,14 @@ def recording_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.recording_report(s.files, s.locations, s.jobs, s.tasks)
 
 
+def ordered_report(spark: SparkSession, root: str) -> DataFrame:
+    """The recording report saved in the order in which files first appear, as read back."""
+    s = read_sources(spark, root)
+    path = scratch_path(spark, "ordered_report") + "/report.csv"
+    write_in_order(rep.recording_report(s.files, s.locations, s.jobs, s.tasks, keep=(LOAD_ORDER,)), path, (LOAD_ORDER,))
+    return read_in_order(spark, path)
+
+
 def assemble_report(spark: SparkSession, root: str) -> DataFrame:
     """The report's per-file values as numbers, before formatting."""
     s = read_sources(spark, root)

@@ -1,10 +1,10 @@
 """Unloading tables to UNL lines and exporting named snapshots.
 
-A snapshot is a folder ``<client>-<yyyy-MM-dd>`` holding ``unl/<table>.unl``
-(pipe-delimited lines) and ``tables/<table>.txt`` (schema text). Each export
-writes into a new run folder inside the snapshot and commits it with a
-``_COMMITTED`` marker written last; readers take the newest committed run, so
-a same-name export replaces what readers see without deleting earlier files.
+A snapshot is a folder ``<client>-<yyyy-MM-dd>`` with ``unl/<table>.unl``
+(pipe-delimited lines) and ``tables/<table>.txt`` (schema text). Each of them is a
+folder of part files in a run folder of its own. Exporting a snapshot again adds
+newer runs, and ``read_unl_files`` reads only the newest complete run of every table,
+so a same-name snapshot replaces the earlier one and no file is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,11 +14,10 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelcheck.sources.catalog import catalog_of, schema_ddl
-from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
 
 logger = logging.getLogger(__name__)
 
@@ -53,24 +52,25 @@ def unl_unload(
     order: Sequence[str],
     columns: Sequence[str] | None = None,
     compression: str | None = None,
-) -> int:
-    """Write ``df`` as UNL text files in ``order`` with CR LF line ends; return rows written.
+) -> tuple[int, int]:
+    """Write ``df`` as UNL text files in ``order`` with CR LF line ends; return rows and values with ``|``.
 
     Sorting is a range-partitioned global sort, so part files hold the lines
     in order without funnelling the table through one task. ``compression``
     (such as ``gzip``) compresses each part file.
     """
     cols = list(columns or [c for c in df.columns if c != "load_order"])
-    ordered = df.orderBy(*order)
-    lines = unl_lines(ordered, cols)
-    writer = lines.write.mode("errorifexists").option("lineSep", CRLF)
+    written = Observation()
+    # Counted behind the sort, which reads its input once more to find the ranges.
+    ordered = (df.orderBy(*order) if order else df).observe(written, F.count(F.lit(1)).alias("rows"), pipe_values(df, cols).alias("pipes"))
+    writer = unl_lines(ordered, cols).write.mode("errorifexists").option("lineSep", CRLF)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
-    return lines.sparkSession.read.option("lineSep", CRLF).text(path).count()
+    return written.get["rows"], written.get["pipes"] or 0
 
 
-def dump_export(
+def export_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     root: str,
@@ -79,37 +79,44 @@ def dump_export(
     order: Sequence[str] = ("dump_name", "line_no"),
     compression: str | None = None,
 ) -> DataFrame:
-    """Unload every table into snapshot ``<client>-<date>`` under ``root``; return a manifest.
+    """Unload every table into snapshot ``<client>-<date>`` under ``root``.
 
-    Per table: ``unl/<table>.unl`` and ``tables/<table>.txt``. A table that
-    fails is reported ``FAILED`` and the others still run. ``compression``
-    (such as ``gzip``) applies to the data files.
+    Returns ``(table, rows, pipe_values, status, reason)``. A table that fails is
+    ``FAILED`` with its reason, keeps its earlier export, and the others still run.
     """
     name = f"{client}-{date}"
-    run = f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    base = f"{root.rstrip('/')}/{name}/{run}"
+    folder = f"{root.rstrip('/')}/{name}"
+    run = f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     manifest = []
     for table, df in tables.items():
         try:
             cols = [c for c in df.columns if c != "load_order"]
-            pipes = df.agg(pipe_values(df, cols).alias("p")).first()["p"] or 0
-            rows = unl_unload(
-                df, f"{base}/unl/{table}.unl", [c for c in order if c in df.columns], cols, compression
+            rows, pipes = unl_unload(
+                df, f"{folder}/unl/{table}.unl/{run}", [c for c in order if c in df.columns], cols, compression
             )
+            # Written last, the schema text marks the run as complete.
             ddl = schema_ddl(catalog_of(spark, name, table, df.select(*cols).schema))
             ddl.select(F.regexp_replace("ddl", "\r\n$", "").alias("value")).write.option(
                 "lineSep", CRLF
-            ).text(f"{base}/tables/{table}.txt")
-            manifest.append((table, int(rows), int(pipes), "OK"))
-        except Exception:
+            ).text(f"{folder}/tables/{table}.txt/{run}")
+            manifest.append((table, rows, pipes, "OK", None))
+        except Exception as error:
             logger.exception("table %s of snapshot %s could not be unloaded", table, name)
-            manifest.append((table, 0, 0, "FAILED"))
-    write_marker(spark, base, run)
-    return spark.createDataFrame(manifest, "table string, rows bigint, pipe_values bigint, status string")
+            reason = f"{type(error).__name__}: {error}".splitlines()[0]
+            manifest.append((table, 0, 0, "FAILED", reason))
+    return spark.createDataFrame(
+        manifest, "table string, rows bigint, pipe_values bigint, status string, reason string"
+    )
 
 
-def current_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest committed export of snapshot ``name``, or None."""
-    snap = f"{root.rstrip('/')}/{name}"
-    run = newest_marker(spark, f"{snap}/run-*/{COMMIT_MARKER}")
-    return f"{snap}/{run}" if run else None
+def dump_export(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    client: str,
+    date: str,
+    order: Sequence[str] = ("dump_name", "line_no"),
+    compression: str | None = None,
+) -> DataFrame:
+    """``export_tables`` with a manifest of ``(table, rows, pipe_values, status)``."""
+    return export_tables(spark, tables, root, client, date, order, compression).drop("reason")

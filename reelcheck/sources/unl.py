@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcheck.sources.broadcast import broadcast_if_small
@@ -172,6 +172,24 @@ def scan_classified(
     return classified(picked).withColumn("table", F.explode("_tables")).drop("_tables")
 
 
+def scan_each_dump(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> DataFrame:
+    """``scan_classified`` of snapshots read on their own.
+
+    Whether lower-case file names count is decided in each snapshot by its own members.
+    """
+    name = member_file_name(F.col("member"))
+    of_dump = Window.partitionBy("dump_name")
+
+    def read_for(prefix: str) -> Column:
+        exact, lower = (name.startswith(p) & name.endswith(UNL_SUFFIX) for p in (prefix, prefix.lower()))
+        return F.when(F.when(F.bool_or(exact).over(of_dump), exact).otherwise(lower), F.lit(prefix))
+
+    members = lines.select(*MEMBER).distinct().withColumn("_read_for", F.array(*map(read_for, prefixes)))
+    members = members.withColumn("_tables", F.array_compact("_read_for")).drop("_read_for").filter(F.size("_tables") > 0)
+    picked = lines.join(broadcast_if_small(stored(members, "scanned-members"), MAX_BROADCAST_MEMBERS), list(MEMBER))
+    return classified(picked).withColumn("table", F.explode("_tables")).drop("_tables")
+
+
 def scanned_rows(c: DataFrame) -> DataFrame:
     """Kept lines of classified lines as positional text fields."""
     return c.filter(F.col("reason").isNull()).select(

@@ -2,7 +2,8 @@
 
 A dump folder holds ``<snapshot>/unl/<Table>.unl``: one text file per table as
 the capture servers write it, or a folder of part files as ``dump_export``
-writes it (``<snapshot>/run-.../unl/<Table>.unl/part-...``). The result has the
+writes it (``<snapshot>/unl/<Table>.unl/run-.../part-...``), of which only the newest
+run counts. The result has the
 columns of the ``dump_lines`` table, so every scan, check and report job runs
 on it unchanged: ``dump_name`` (the snapshot folder), ``member``
 (``unl\\<Table>.unl``), ``line_no`` (physical line from 1 within the member),
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from reelcheck.sources.broadcast import broadcast_if_small
 from reelcheck.sources.scratch import stored
 
-# Snapshot folder, an optional export run folder, then unl/<Table>.unl.
-SNAPSHOT_PATTERN = r"([^/]+)/(?:run-[^/]+/)?unl/[^/]+\.unl(?:/[^/]+)?$"
-MEMBER_PATTERN = r"/unl/([^/]+\.unl)(?:/[^/]+)?$"
+# Snapshot folder, unl/<Table>.unl, then an export run folder and part file, if any.
+FILE_PATTERN = r"([^/]+)/unl/([^/]+\.unl)(?:/(run-[^/]+))?(?:/[^/]+)?$"
+
+SCHEMA_PATTERN = r"/tables/([^/]+)\.txt/(run-[^/]+)/"
 
 MAX_BROADCAST_SPLITS = 5_000_000
 
@@ -39,6 +41,29 @@ def _decoded(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
+def _place(path: str) -> dict[str, Column]:
+    """Snapshot, member and export run (or an empty text) of a file."""
+    snapshot, file, run = (F.regexp_extract(path, FILE_PATTERN, i) for i in (1, 2, 3))
+    return {"dump_name": _decoded(snapshot), "member": F.concat(F.lit("unl\\"), _decoded(file)), "run": run}
+
+
+def _newest_runs(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Per exported member, its newest run: the last with a schema text, which a complete run has.
+
+    Where only the data files are given, the last run counts.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    path = F.col("_metadata.file_path")
+    has_schema = path.rlike(SCHEMA_PATTERN)
+    as_data = F.regexp_replace(path, SCHEMA_PATTERN, "/unl/$1.unl/$2/")
+    runs = files.select(as_data.alias("path"), has_schema.alias("has_schema")).withColumns(_place("path"))
+    return (
+        runs.filter(F.col("run") != "")
+        .groupBy("dump_name", "member")
+        .agg(F.max(F.struct("has_schema", "run"))["run"].alias("newest"))
+    )
+
+
 def read_unl_files(spark: SparkSession, roots: Sequence[str] | str) -> DataFrame:
     """Lines of every ``unl/*.unl`` member under the given folders, in the ``dump_lines`` layout."""
     paths = [roots] if isinstance(roots, str) else list(roots)
@@ -53,13 +78,15 @@ def read_unl_files(spark: SparkSession, roots: Sequence[str] | str) -> DataFrame
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.monotonically_increasing_id().alias("row_id"),
         )
-        .withColumn("dump_name", _decoded(F.regexp_extract("path", SNAPSHOT_PATTERN, 1)))
-        .withColumn("file", _decoded(F.regexp_extract("path", MEMBER_PATTERN, 1)))
-        .filter(F.col("file") != "")
-        .withColumn("member", F.concat(F.lit("unl\\"), F.col("file")))
+        .withColumns(_place("path"))
+        .filter(F.col("member") != "unl\\")
     )
-    splits = text.groupBy("dump_name", "member", "path", "block").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
+    newest = _newest_runs(spark, paths)
+    splits = (
+        text.groupBy("dump_name", "member", "run", "path", "block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id"))
+        .join(newest, ["dump_name", "member"], "left")
+        .filter(F.col("run") == F.coalesce("newest", F.lit("")))
     )
     earlier = (
         Window.partitionBy("dump_name", "member")

@@ -72,7 +72,7 @@ def test_report_keeps_outer_white_space(spark, tmp_path):
     row = ("f1", " Final.MP4 ", 'a "b"\nc', "", None, "1 min", "PENDENTE")
     report = spark.createDataFrame([row], ", ".join(f"{c} string" for c in REPORT_COLUMNS))
     path = report_write(report, str(tmp_path / "report.csv")).first()["path"]
-    assert tuple(read_report(spark, path).first())[:3] == row[:3]
+    assert tuple(read_report(spark, path).first()) == row
 
 
 def test_new_files_are_seen_in_the_same_session(spark, tmp_path):

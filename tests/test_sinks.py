@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from fixtures import golden_sources
 from reelcheck.operators import report as rep
 from reelcheck.sources import report_files
 from reelcheck.sources.report_files import read_report, report_write, timestamped
-from reelcheck.sources.snapshots import COMMIT_MARKER, current_snapshot, dump_export
+from reelcheck.sources.snapshots import dump_export, export_tables
+from reelcheck.sources.unl_files import read_unl_files
 
 
 def _report(spark):
@@ -58,16 +57,30 @@ def test_dump_export_manifest_and_replacement(spark, tmp_path):
     root = str(tmp_path)
     manifest = {r.table: (r.rows, r.pipe_values, r.status) for r in dump_export(spark, tables, root, "cli", "2026-01-05").collect()}
     assert manifest == {"Jobs": (4, 0, "OK"), "Broken": (0, 0, "FAILED"), "PlannedTasks": (6, 0, "OK")}
-    first = current_snapshot(spark, root, "cli-2026-01-05")
-    assert os.path.isdir(os.path.join(first, "unl", "Jobs.unl"))
-    ddl = spark.read.text(os.path.join(first, "tables", "Jobs.txt")).collect()
-    assert ddl[0].value == "{ SCHEMA AUTOMATICO PARA: Jobs }"
-    assert ddl[-1].value == ");"
-    lines = spark.read.option("lineSep", "\r\n").text(os.path.join(first, "unl", "Jobs.unl")).collect()
-    assert sorted(r.value for r in lines)[0] == "J2|Running|srv1-2026-01-05|2|"
-    dump_export(spark, {"Jobs": s.jobs.drop("load_order")}, root, "cli", "2026-01-05")
-    second = current_snapshot(spark, root, "cli-2026-01-05")
-    assert second != first and os.path.isdir(os.path.join(second, COMMIT_MARKER))
+    snapshot = tmp_path / "cli-2026-01-05"
+    ddl = [r.value for r in spark.read.option("recursiveFileLookup", "true").text(str(snapshot / "tables" / "Jobs.txt")).collect()]
+    assert ddl[0] == "{ SCHEMA AUTOMATICO PARA: Jobs }" and ddl[-1] == ");"
+
+    def lines():
+        rows = read_unl_files(spark, root).orderBy("member", "line_no").collect()
+        return [(r.dump_name, r.member, r.line_no, bytes(r.raw).decode()) for r in rows]
+
+    first = lines()
+    assert len(first) == 10 and first[1] == ("cli-2026-01-05", "unl\\Jobs.unl", 2, "J2|Running|srv1-2026-01-05|2|\r")
+    # The same snapshot again reads back once, with the newest rows, none included.
+    dump_export(spark, {"Jobs": s.jobs.drop("load_order"), "Broken": broken}, root, "cli", "2026-01-05")
+    assert lines() == first
+    dump_export(spark, {"Jobs": s.jobs.drop("load_order").filter("line_no = 3")}, root, "cli", "2026-01-05")
+    assert [line for line in lines() if "Jobs" in line[1]] == [("cli-2026-01-05", "unl\\Jobs.unl", 1, "j3|Completed|srv1-2026-01-05|3|\r")]
+    dump_export(spark, {"Jobs": s.jobs.drop("load_order").filter("line_no < 0")}, root, "cli", "2026-01-05")
+    assert lines() == [line for line in first if "PlannedTasks" in line[1]]
+
+
+def test_a_failed_table_is_reported_with_its_reason(spark, tmp_path):
+    broken = spark.range(3).select(F.raise_error(F.lit("unreadable table")).alias("x"))
+    manifest = export_tables(spark, {"Broken": broken, "Good": spark.range(2)}, str(tmp_path), "cli", "2026-01-05").collect()
+    assert [(r.table, r.rows, r.status) for r in manifest] == [("Broken", 0, "FAILED"), ("Good", 2, "OK")]
+    assert manifest[0].reason and manifest[1].reason is None
 
 
 def test_gzip_export_reads_back(spark, tmp_path):
@@ -75,11 +88,8 @@ def test_gzip_export_reads_back(spark, tmp_path):
     root = str(tmp_path)
     manifest = dump_export(spark, {"Jobs": s.jobs.drop("load_order")}, root, "gz", "2026-01-06", compression="gzip")
     assert [tuple(r) for r in manifest.collect()] == [("Jobs", 4, 0, "OK")]
-    snap = current_snapshot(spark, root, "gz-2026-01-06")
-    files = os.listdir(os.path.join(snap, "unl", "Jobs.unl"))
-    assert any(f.endswith(".gz") for f in files)
-    back = spark.read.option("lineSep", "\r\n").text(os.path.join(snap, "unl", "Jobs.unl"))
-    assert back.count() == 4
+    assert list((tmp_path / "gz-2026-01-06" / "unl" / "Jobs.unl").glob("run-*/*.gz"))
+    assert read_unl_files(spark, root).count() == 4
 
 
 def test_exported_snapshot_reads_back_through_the_scan(spark, sf0001, tmp_path):
@@ -90,14 +100,7 @@ def test_exported_snapshot_reads_back_through_the_scan(spark, sf0001, tmp_path):
     files = read_table(spark, sf0001, "result_files")
     root = str(tmp_path)
     dump_export(spark, {SOURCE_TABLE_NAMES["result_files"]: files}, root, "rt", "2026-01-07")
-    snap = current_snapshot(spark, root, "rt-2026-01-07")
-    text = spark.read.option("lineSep", "\r\n").text(os.path.join(snap, "unl", "JobResultFiles.unl"))
-    lines = text.select(
-        F.lit("rt-2026-01-07").alias("dump_name"),
-        F.lit("unl\\JobResultFiles.unl").alias("member"),
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        F.encode("value", "UTF-8").alias("raw"),
-    )
+    lines = read_unl_files(spark, root)
     scanned = unl.unl_scan(lines).select(F.col("fields")[0].alias("id"), F.col("fields")[1].alias("name"))
 
     def token(c):
@@ -106,3 +109,33 @@ def test_exported_snapshot_reads_back_through_the_scan(spark, sf0001, tmp_path):
     want = files.select(token("id").alias("id"), token("file_name").alias("name"))
     assert unl.unl_rejects(lines).count() == 0
     assert scanned.exceptAll(want).isEmpty() and want.exceptAll(scanned).isEmpty()
+
+
+def test_ordered_report_keeps_order_and_values(spark, tmp_path):
+    s = golden_sources(spark)
+    report = rep.recording_report(s.files, s.locations, s.jobs, s.tasks, keep=("load_order",))
+    # Made-up names that a text file could easily change.
+    odd = F.when(F.col("id") == "f2", " a \"b\", c\r\nd\\ ").when(F.col("id") == "f3", "").otherwise(F.col("nome_do_arquivo"))
+    report = report.withColumn("nome_do_arquivo", odd).repartition(5, "status")
+    for parts in (1, 3):
+        path = str(tmp_path / f"report-{parts}.csv")
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            report_files.write_in_order(report, path, ("load_order",))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        rows = report_files.read_in_order(spark, path).orderBy("position").collect()
+        assert [(r.position, r.id) for r in rows] == list(enumerate(["f1", "f2", "f3", "f4", None, "f5"], 1))
+        assert {tuple(r)[1:] for r in rows} == {tuple(r) for r in report.drop("load_order").collect()}
+
+
+def test_ordered_report_of_the_tables(spark, data_dir):
+    from plain_rules import key, source_rows
+    from reelcheck.plans import report_jobs
+
+    for folder in ("sf0.001", "odd"):
+        root = str(data_dir / folder)
+        first = list(dict.fromkeys(key(f.id) for f in source_rows(spark, root)["result_files"]))
+        rows = report_jobs.ordered_report(spark, root).orderBy("position").collect()
+        assert [(r.position, r.id) for r in rows] == list(enumerate(first, 1))
+        assert {tuple(r)[1:] for r in rows} == {tuple(r) for r in report_jobs.recording_report(spark, root).collect()}

@@ -123,8 +123,9 @@ def test_archives_are_unpacked_in_parts(tmp_path):
     path = tmp_path / "est9-2026-02-03.zip"
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("unl/Jobs.unl", b"a line of a job|\r\n" * 300_000)
-    files = pd.DataFrame({"path": [str(path)], "content": [path.read_bytes()]})
-    parts = [(len(part), part["line_no"].iloc[0]) for part in archives._unpack(iter([files]))]
+    found = pd.concat(archives._members(iter([pd.DataFrame({"path": [f"file:{path}"], "dump_name": [path.stem]})])))
+    assert found["member"].tolist() == ["unl\\Jobs.unl"]
+    parts = [(len(part), part["line_no"].iloc[0]) for part in archives._lines(iter([found]))]
     assert sum(n for n, _ in parts) == 300_000 and max(n for n, _ in parts) < 100_000
     assert [first for _, first in parts] == [1 + sum(n for n, _ in parts[:i]) for i in range(len(parts))]
 
@@ -191,7 +192,7 @@ def test_line_numbers_are_exact_across_splits_and_part_files(spark, tmp_path):
     snap = tmp_path / "cli8-2026-03-05" / "unl"
     snap.mkdir(parents=True)
     (snap / "PlannedTasks.unl").write_bytes(b"".join(b"t%d|%s|\r\n" % (i, b"x" * (i % 50)) for i in range(1, 5001)))
-    parts = tmp_path / "cli9-2026-03-06" / "run-000000000000001-abcdef12" / "unl" / "Jobs.unl"
+    parts = tmp_path / "cli9-2026-03-06" / "unl" / "Jobs.unl" / "run-000000000000001-abcdef12"
     parts.mkdir(parents=True)
     for p, rng_ in enumerate([range(1, 1201), range(1201, 2001), range(2001, 3501)]):
         (parts / f"part-{p:05d}.txt").write_bytes(b"".join(b"j%d|\r\n" % i for i in rng_))
