@@ -136,33 +136,37 @@ def null_tokens_applied(fields: Column, tokens: Sequence[str] = NULL_TOKENS) ->
     return F.transform(fields, lambda f: F.when(f.isin(*tokens), F.lit(None)).otherwise(f))
 
 
-def prefix_tables(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> Column:
-    """Array of the prefixes each member is read for.
+def chosen_prefixes(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> list[str]:
+    """What file names have to start with to be read for each of ``prefixes``.
 
-    A member counts for prefix P when its file name starts with P and ends
-    with ``.unl``; only when no member anywhere does, members starting with the
-    lower-cased P count instead. The existence check is one small aggregate
-    over the distinct file names.
+    That is the prefix itself, or its lower-case form when no member anywhere starts
+    with it. The check is one small aggregate over the distinct file names.
     """
     name = member_file_name(F.col("member"))
+    found = [F.max((name.startswith(p) & name.endswith(UNL_SUFFIX)).cast("int")).alias(f"p{i}") for i, p in enumerate(prefixes)]
+    flags = lines.select("member").distinct().agg(*found).first()
+    return [p if flags and flags[f"p{i}"] else p.lower() for i, p in enumerate(prefixes)]
 
-    def exact(p):
-        return name.startswith(p) & name.endswith(UNL_SUFFIX)
 
-    flags = (
-        lines.select("member")
-        .distinct()
-        .agg(*[F.max(exact(p).cast("int")).alias(f"p{i}") for i, p in enumerate(prefixes)])
-        .first()
-    )
-    chosen = [p if flags and flags[f"p{i}"] else p.lower() for i, p in enumerate(prefixes)]
+def tables_by_prefix(chosen: Sequence[str], prefixes: Sequence[str] = REPORT_PREFIXES) -> Column:
+    """Array of the prefixes a member is read for, as its file name starts with the ``chosen`` text."""
+    name = member_file_name(F.col("member"))
     hits = [
-        F.when(name.startswith(c) & name.endswith(UNL_SUFFIX), F.lit(p))
-        for p, c in zip(prefixes, chosen, strict=True)
+        F.when(name.startswith(c) & name.endswith(UNL_SUFFIX), F.lit(p)) for p, c in zip(prefixes, chosen, strict=True)
     ]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
+def prefix_tables(lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES) -> Column:
+    """Array of the prefixes each member is read for.
+
+    A member counts for prefix P when its file name starts with P and ends
+    with ``.unl``; only when no member anywhere does, members starting with the
+    lower-cased P count instead.
+    """
+    return tables_by_prefix(chosen_prefixes(lines, prefixes), prefixes)
+
+
 def scan_classified(
     lines: DataFrame, prefixes: Sequence[str] = REPORT_PREFIXES
 ) -> DataFrame:

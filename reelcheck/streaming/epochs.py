@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcheck.sources.markers import COMMIT_MARKER, newest_marker, write_marker
@@ -29,6 +30,19 @@ def write_epoch(df: DataFrame, out: str, epoch: int) -> str:
     return path
 
 
+def committed_epochs(spark: SparkSession, out: str) -> DataFrame | None:
+    """The rows of all epochs, each from its newest committed attempt, or None before the first."""
+    base = out.rstrip("/")
+    try:
+        names = [r["value"] for r in spark.read.text(f"{base}/epoch=*/attempt=*/{COMMIT_MARKER}").collect()]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    newest = {name.split("/")[0]: name for name in sorted(names)}
+    return spark.read.parquet(*[f"{base}/{name}" for name in newest.values()])
+
+
 def latest_epoch_path(spark: SparkSession, out: str) -> str | None:
     """Folder of the newest committed epoch attempt, or None."""
     base = out.rstrip("/")

@@ -108,14 +108,73 @@ def test_live_report_catches_up_after_a_stop_before_refresh(spark, sf0001, tmp_p
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
-def test_report_refreshes_release_their_cached_tables(spark, sf0001, tmp_path):
-    from reelcheck.streaming.live_report import refresh_report
-
+def test_report_refreshes_keep_nothing_cached(spark, sf0001, tmp_path):
     lines = read_table(spark, sf0001, "dump_lines")
     source, work = _folder(tmp_path, "src"), _folder(tmp_path, "work")
-    _arrive(lines, source, [F.lit(True)])
-    run_live_report(spark, source, work)
     before = len(spark.sparkContext._jsc.getPersistentRDDs())
-    for epoch in (100, 101, 102):
-        assert refresh_report(spark, work, epoch)
+    for part in range(2):
+        _arrive(lines, source, [F.crc32(F.col("dump_name").cast("binary")) % 2 == part])
+        run_live_report(spark, source, work)
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= before
+
+
+# Made-up lines: (snapshot, table, line number, fields).
+def _line(dump, table, line_no, *fields):
+    return dump, f"unl\\{table}.unl", line_no, ("|".join(fields) + "|").encode(), None
+
+
+def _task(dump, line_no, id_, title, job):
+    return _line(dump, "PlannedTasks", line_no, id_, "", "", "00:10:00", "", job, "", "", "", "", "", title)
+
+
+def _job(dump, line_no, id_, status):
+    return _line(dump, "Jobs", line_no, id_, *[""] * 7, status)
+
+
+def test_a_refresh_rebuilds_only_the_rows_that_depend_on_a_change(spark, tmp_path):
+    from reelcheck.streaming.epochs import committed_epochs
+    from reelcheck.streaming.ingest import DUMP_LINES_SCHEMA
+
+    guid = "11111111-2222-3333-4444-555555555555"
+    names = {"f1": f"{guid}.mxf", "f2": "News.mp4", "f3": "Other.mp4", "f4": "x.mp4", "f5": "y.mp4"}
+    first = [_line("a-2026-01-01", "JobResultFiles", i, *name) for i, name in enumerate(names.items(), 1)]
+    first += [_line("a-2026-01-01", "JobResultFileLocations", i, "", "10", f, "", f"\\alta\\{f}.mxf", "") for i, f in enumerate(names, 1)]
+    first += [_task("a-2026-01-01", 1, "t3", "Other", "j3"), _job("a-2026-01-01", 1, "j3", "Running")]
+    arrivals = [
+        (first, set(names)),
+        # Tasks by GUID and by title, and the job of a task.
+        ([_task("b-2026-01-02", 1, guid, "z", ""), _task("b-2026-01-02", 2, "t2", "NEWS", ""), _job("b-2026-01-04", 1, "J3", "Completed")],
+         {"f1", "f2", "f3"}),
+        # Another copy, and an earlier name from a late snapshot.
+        ([_line("b-2026-01-05", "JobResultFileLocations", 1, "", "99999999999", "F4", "", "\\low\\x", ""),
+          _line("b-2025-01-01", "JobResultFiles", 1, "f5", "an earlier name.mp4")], {"f4", "f5"}),
+        # Lines delivered once more, and a member whose first line is late.
+        ([*first[:2], _line("c-2026-01-01", "JobResultFiles", 2, "f6", "six.mp4"), _line("c-2026-01-01", "JobResultFiles", 3, "f7", "a", "b")],
+         {*names, "f6"}),
+        # It makes the member wider, so that a line set aside before counts now.
+        ([_line("c-2026-01-01", "JobResultFiles", 1, "f8", "c", "d")], {"f6", "f7", "f8"}),
+    ]
+    source, work = _folder(tmp_path, "src"), _folder(tmp_path, "work")
+    so_far = []
+    for number, (rows, expected) in enumerate(arrivals):
+        so_far += rows
+        spark.createDataFrame(rows, DUMP_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run_live_report(spark, source, work)
+        rebuilt = committed_epochs(spark, f"{work}/rebuilt").filter(F.col("epoch") == number).collect()
+        assert {r.file for r in rebuilt} == {f"={f}" for f in expected}, number
+        lines = spark.createDataFrame(so_far, DUMP_LINES_SCHEMA).dropDuplicates(["dump_name", "member", "line_no"])
+        want = report_from_scan(unl.unl_scan(lines)).collect()
+        assert sorted(map(str, current_report(spark, work).collect())) == sorted(map(str, want)), number
+
+
+def test_a_batch_parses_only_the_members_it_touches(spark, sf0001, tmp_path):
+    from reelcheck.streaming.epochs import committed_epochs
+
+    lines = read_table(spark, sf0001, "dump_lines")
+    names = sorted(r.dump_name for r in lines.select("dump_name").distinct().collect())
+    source, work = _folder(tmp_path, "src"), _folder(tmp_path, "work")
+    for name in names[:3]:
+        _arrive(lines, source, [F.col("dump_name") == name])
+        dump_stream_ingest(spark, source, work)
+    versions = committed_epochs(spark, f"{work}/versions").select("epoch", "dump_name").distinct().collect()
+    assert {tuple(r) for r in versions} == set(enumerate(names[:3]))
