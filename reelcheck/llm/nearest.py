@@ -182,10 +182,11 @@ def search(
             x = np.array(candidates["vector"].tolist())
             turned, asked = (index.value.turned(t["vector"]) for t in (candidates, queries))
             length = np.linalg.norm(x, axis=1)
+            first = np.array([ids[0] for ids in candidates["ids"]])
             for vector, query in zip(queries["vector"], asked):
                 near = scan(query, turned, k + 1)
                 score = x[near] @ vector / (length[near] * np.linalg.norm(vector))
-                best = np.argsort(-score, kind="stable")[: k + 1]
+                best = np.lexsort((first[near], -score))[: k + 1]
                 found.extend(zip([vector] * len(best), candidates["ids"].iloc[near[best]], score[best]))
         return pd.DataFrame(found, columns=["vector", "ids", "score"])
 

@@ -230,3 +230,11 @@ def test_nearest_finds_k_rows_for_outliers(spark, monkeypatch):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = nearest.search(table, F.col("vec_id") >= 598).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in found} == {i: 5 for i in range(598, 602)}
+
+
+def test_equally_near_vectors_go_by_key(spark):
+    # Forty axes, all with the same angle to the query between them.
+    axes = [(i + 1, row) for i, row in enumerate(np.eye(40).tolist())]
+    df = spark.createDataFrame([*axes, (100, [1.0] * 40)], "vec_id long, embedding array<double>").repartition(7)
+    found = nearest.search(df, F.col("vec_id") == 100).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
