@@ -34,6 +34,8 @@ REACH = LENGTH - GRAM
 CONTEXTS_PER_TREE = 20_000
 #: Bytes of a text that are hashed at once.
 _PIECE = 1 << 20
+#: Anchors that a task holds before it passes them on.
+_ANCHORS_PER_BATCH = 100_000
 #: Contexts that a task holds before it passes them on.
 _CONTEXTS_PER_BATCH = 5_000
 #: Texts whose remains are held at once.
@@ -158,6 +160,28 @@ def extents(lefts: list[bytes], rights: list[bytes]) -> tuple[np.ndarray, np.nda
     return reach_left, reach_right
 
 
+def _anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The anchors of each text with their hashes, some texts at a time."""
+
+    def rows(ids: list[int], parts: list[np.ndarray]) -> pd.DataFrame:
+        numbers = np.concatenate([np.zeros((5, 0), np.int64), *parts], axis=1)
+        table = dict(zip(("at", "gram", "context", "left", "right"), numbers))
+        return pd.DataFrame({"id": np.repeat(np.array(ids, np.int64), [part.shape[1] for part in parts]), **table})
+
+    for batch in batches:
+        ids, parts, held = [], [], 0
+        for key, text in zip(batch["id"], batch["text"]):
+            part = anchors(_bytes(text))
+            ids.append(key)
+            parts.append(part)
+            held += part.shape[1]
+            if held > _ANCHORS_PER_BATCH:
+                yield rows(ids, parts)
+                ids, parts, held = [], [], 0
+        if ids:
+            yield rows(ids, parts)
+
+
 def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around the wanted anchors of each text."""
     columns, rows = ["gram", "id", "at", "hot", "before", "after"], []
@@ -235,17 +259,8 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     one task. Its group is split into the single strings of ``LENGTH`` bytes
     around the anchors: all places of one are alike, so a second place suffices.
     """
-
-    names = ["at", "gram", "context", "left", "right"]
-
-    @F.pandas_udf("struct<at array<long>, gram array<long>, context array<long>, left array<int>, right array<int>>")
-    def marked(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([list(anchors(_bytes(text))) for text in texts], columns=names)
-
     found = stored(
-        texts.select("id", marked("text").alias("a"))
-        .select("id", F.explode(F.arrays_zip(*[f"a.{x}" for x in names])).alias("a"))
-        .select("id", "a.*"),
+        texts.select("id", "text").mapInPandas(_anchors, "id long, at long, gram long, context long, left int, right int"),
         "repeat-anchors",
     )
     crowds = stored(
@@ -272,9 +287,25 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
         .select("id", "at", "gram", "copied", "wanted")
     )
     small = stored(small, "repeat-shared")
-    wanted = small.filter("wanted").select("id", "at", "gram", F.lit(False).alias("hot")).unionByName(
-        found.join(crowds, "gram").select("id", "at", "gram", F.lit(True).alias("hot"))
+    # In a crowd, equal contexts count once, and two in one repeat agree on one side of the anchor.
+    crowd = found.join(crowds, "gram")
+    spot = F.struct("id", "at")
+    alike = stored(
+        crowd.groupBy("gram", "context", "left", "right").agg(F.min(spot).alias("first"), F.max(spot).alias("last")),
+        "repeat-crowd-contexts",
+    )
+
+    def shared(side: str) -> DataFrame:
+        several = alike.groupBy("gram", side).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram", side)
+        several = broadcast_numbers(stored(several, "repeat-crowd-sides"))
+        return alike.join(several, ["gram", side], "left_semi").select("gram", "first")
+
+    hot = shared("left").unionByName(shared("right")).distinct().select("first.id", "first.at", "gram", F.lit(True).alias("hot"))
+    twice = stored(alike.filter(F.col("first") < F.col("last")).select("gram", "context"), "repeat-crowd-copies")
+    copied = small.filter("copied").select("id", "at").unionByName(
+        crowd.join(broadcast_numbers(twice), ["gram", "context"], "left_semi").select("id", "at")
     )
+    wanted = small.filter("wanted").select("id", "at", "gram", F.lit(False).alias("hot")).unionByName(hot)
     wanted = stored(wanted.groupBy("id").agg(F.collect_list(F.struct("at", "gram", "hot")).alias("wanted")), "repeat-wanted")
     contexts = stored(
         _with_lists(texts, wanted, "wanted").mapInPandas(
@@ -302,7 +333,7 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
         .drop("at")
     )
     # A context that occurs twice is a repeat as a whole; ends are cut to the text later.
-    by_copy = small.filter("copied").select(
+    by_copy = copied.select(
         "id", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
     )
 
