@@ -19,7 +19,7 @@ from reelcheck.operators import pseudonyms
 from reelcheck.operators import report as rep
 from reelcheck.operators.matching import recording_status
 from reelcheck.plans import sql_fragments as sf
-from reelcheck.sources import catalog, snapshots, unl
+from reelcheck.sources import catalog, recovery, snapshots, unl
 from reelcheck.sources.report_files import read_report, report_write as write_report
 from reelcheck.sources.scratch import scratch_path, stored
 from reelcheck.sources.tables import (
@@ -73,6 +73,11 @@ def unl_rejects(spark: SparkSession, root: str) -> DataFrame:
     return unl.unl_rejects(_lines(spark, root))
 
 
+def recovered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines read again by their table's column types, where only one reading fits."""
+    return recovery.recovered_lines(unl.unl_rejects(_lines(spark, root)), read_table(spark, root, TABLE_COLUMNS))
+
+
 def input_check(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines per source table; fails when files or locations have none."""
     counts = unl.input_counts(unl.unl_scan(_lines(spark, root)))

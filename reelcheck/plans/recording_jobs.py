@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcheck.operators import similar, timeline
+from reelcheck.operators import incidents, similar, timeline
 from reelcheck.plans.report_jobs import with_server
-from reelcheck.sources.tables import ROUTING_RULES, read_sources, read_table
+from reelcheck.sources.tables import LOCATIONS, ROUTING_RULE_HISTORY, ROUTING_RULES, read_ordered, read_sources, read_table
 
 
 def timed_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +34,9 @@ def suggested_matches(spark: SparkSession, root: str) -> DataFrame:
     """The most similar planned title for recorded names that match no task."""
     s = read_sources(spark, root)
     return similar.suggested_matches(s.files, s.tasks)
+
+
+def routing_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each server saved a workflow's recordings outside the folders allowed then."""
+    locations = with_server(read_ordered(spark, root, LOCATIONS))
+    return incidents.routing_incidents(locations, read_table(spark, root, ROUTING_RULE_HISTORY))

@@ -25,6 +25,7 @@ TASKS = "planned_tasks"
 DUMP_LINES = "dump_lines"
 TABLE_COLUMNS = "table_columns"
 ROUTING_RULES = "routing_rules"
+ROUTING_RULE_HISTORY = "routing_rule_history"
 
 SNAPSHOT_ORDER = ("dump_name", "line_no")
 
