@@ -22,17 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcheck.llm.shingles import scramble, shingles
-from reelcheck.llm.tables import broadcast_numbers, stored
+from reelcheck.llm.tables import broadcast_numbers, rows_of, stored
 from reelcheck.operators.components import star_edges
 
 ORDERS = 3
 _CELLS = 1 << 18
 _SLICES = 64
 _PROFILE = "id long, n_shingles long, low long, high long, slice int, counts binary"
+_TOKEN = "id long, token long, size int, place int, salt int"
+#: Tokens that a task holds before it passes them on.
+_TOKENS_PER_BATCH = 200_000
 #: Further hubs that a text is compared with before all pairs that are left.
 MORE_HUBS = 1
 #: Texts of a frequent token that are given one hub.
@@ -48,20 +52,21 @@ def _cell(tokens: np.ndarray) -> np.ndarray:
 def _profiles(width: int):
     """Each text's set size and 128-bit set digest, and how often tokens fall in each cell."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    numbers = [("id", pa.int64()), ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64())]
+    schema = pa.schema([*numbers, ("slice", pa.int32()), ("counts", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(_CELLS, np.int64)
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"], batch["text"]):
+            for key, text in rows_of(batch, "id", "text"):
                 tokens = shingles(text, width)
                 np.add.at(cells, _cell(tokens), 1)
-                digest = [int(scramble(tokens, salt).sum().view(np.int64)) for salt in (8, 9)]
-                rows.append((key, len(tokens), *digest, None, None))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "low", "high", "slice", "counts"])
-        for k, part in enumerate(np.split(cells, _SLICES)):
-            yield pd.DataFrame(
-                {"id": [None], "n_shingles": None, "low": None, "high": None, "slice": k, "counts": [part.tobytes()]}
-            )
+                low, high = (int(scramble(tokens, salt).sum().view(np.int64)) for salt in (8, 9))
+                rows.append({"id": key, "n_shingles": len(tokens), "low": low, "high": high})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        parts = np.split(cells, _SLICES)
+        yield pa.RecordBatch.from_pylist([{"slice": k, "counts": x.tobytes()} for k, x in enumerate(parts)], schema)
 
     return run
 
@@ -105,6 +110,33 @@ def prefix(tokens: np.ndarray, frequent: np.ndarray, order: int, similarity: int
     return tokens[np.lexsort((scramble(tokens, order), count))[:kept]] if n else tokens
 
 
+def _prefixes(width: int, similarity: int, frequent):
+    """The prefix tokens of each text under the first order, a row each, with their part of a split bucket."""
+
+    def rows(parts: list[np.ndarray]) -> pa.RecordBatch:
+        numbers = np.concatenate([np.zeros((5, 0), np.int64), *parts], axis=1)
+        columns = [pa.array(x) for x in (*numbers[:2], *numbers[2:].astype(np.int32))]
+        return pa.RecordBatch.from_arrays(columns, ["id", "token", "size", "place", "salt"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, held = [], 0
+            for key, text in rows_of(batch, "id", "text"):
+                tokens = shingles(text, width)
+                first = prefix(tokens, frequent.value, 1, similarity)
+                split = frequent.value[_cell(first)] // _TEXTS_PER_HUB + 1
+                salt = np.where(split > 1, key % split + 1, 0)
+                same = np.ones(len(first), np.int64)
+                parts.append(np.stack([key * same, first.view(np.int64), len(tokens) * same, np.cumsum(same), salt]))
+                held += len(first)
+                if held > _TOKENS_PER_BATCH:
+                    yield rows(parts)
+                    parts, held = [], 0
+            yield rows(parts)
+
+    return run
+
+
 def similar(a: np.ndarray, b: np.ndarray, frequent: np.ndarray, similarity: int) -> bool:
     """Whether two sets reach ``similarity`` percent; the filters of the other orders go first."""
     if 100 * min(len(a), len(b)) < similarity * max(len(a), len(b)):
@@ -121,17 +153,19 @@ def similar(a: np.ndarray, b: np.ndarray, frequent: np.ndarray, similarity: int)
 def _compared(width: int, similarity: int, frequent):
     """Links among texts that come sorted by hub and part, each part's hub first."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("u", pa.int64()), ("v", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, own = None, None
         for batch in batches:
             links = []
-            for to, member, key, text in zip(batch["hub"], batch["member"], batch["id"], batch["text"]):
+            for to, member, key, text in rows_of(batch, "hub", "member", "id", "text"):
                 tokens = shingles(text, width)
                 if not member:
                     hub, own = to, tokens
                 elif hub == to and similar(own, tokens, frequent.value, similarity):
-                    links.append((key, to))
-            yield pd.DataFrame(links, columns=["u", "v"])
+                    links.append({"u": key, "v": to})
+            yield pa.RecordBatch.from_pylist(links, schema)
 
     return run
 
@@ -158,7 +192,7 @@ def _links(texts: DataFrame, pairs: DataFrame, check) -> DataFrame:
         .repartition("hub", "part")
         .sortWithinPartitions("hub", "part", "member")
         .select("hub", "member", "id", "text")
-        .mapInPandas(check, "u long, v long")
+        .mapInArrow(check, "u long, v long")
     )
     return stored(compared, "shingle-links")
 
@@ -253,7 +287,7 @@ def near_duplicates(
     """
     spark = df.sparkSession
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    profiles = stored(texts.mapInPandas(_profiles(width), _PROFILE), "shingle-profiles")
+    profiles = stored(texts.mapInArrow(_profiles(width), _PROFILE), "shingle-profiles")
     frequent = spark.sparkContext.broadcast(_frequent(profiles))
     # Texts with equal sets form a class; its smallest key stands for it.
     same_set = ["n_shingles", "low", "high"]
@@ -266,24 +300,11 @@ def near_duplicates(
     copies = sets.filter((F.col("id") != F.col("class")) | (F.col("n_shingles") == 0)).select("id")
     texts = texts.join(broadcast_numbers(copies), "id", "left_anti")
 
-    @F.pandas_udf("struct<size int, salt array<int>, token array<long>>")
-    def indexed(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for key, text in zip(ids, texts):
-            tokens = shingles(text, width)
-            first = prefix(tokens, frequent.value, 1, similarity)
-            parts = frequent.value[_cell(first)] // _TEXTS_PER_HUB + 1
-            salt = np.where(parts > 1, key % parts + 1, 0)
-            rows.append((len(tokens), salt, first.view(np.int64)))
-        return pd.DataFrame(rows, columns=["size", "salt", "token"])
-
     # Salt 0 is a whole bucket, so a text alone in it shares the token with no other. A text
     # alone in a part of a split bucket may share it with texts of the other parts.
     bucket = Window.partitionBy("token", "salt")
     buckets = stored(
-        texts.select("id", indexed("id", "text").alias("set"))
-        .select("id", "set.size", F.posexplode(F.arrays_zip("set.salt", "set.token")).alias("place", "t"))
-        .select("id", "size", (F.col("place") + 1).alias("place"), "t.salt", "t.token")
+        texts.mapInArrow(_prefixes(width, similarity, frequent), _TOKEN)
         .withColumn("hub", F.min("id").over(bucket))
         .withColumn("last", F.max("id").over(bucket))
         .filter((F.col("hub") < F.col("last")) | (F.col("salt") > 0))

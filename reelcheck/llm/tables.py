@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcheck.sources.scratch import stored
 
-__all__ = ["WORD", "broadcast_numbers", "stored", "uniform"]
+__all__ = ["WORD", "broadcast_numbers", "rows_of", "stored", "uniform"]
 
 #: One word: a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +22,11 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     return (bits.cast("double") + 0.5) * F.lit(2.0**-53)
 
 
+def rows_of(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """The values of some columns row by row, so that one text at a time is a Python object."""
+    return zip(*((value.as_py() for value in batch.column(c)) for c in columns))
+
+
 #: Rows of a few numbers that a broadcast may hold, some 30 MB in memory.
 BROADCAST_ROWS = 500_000
 
