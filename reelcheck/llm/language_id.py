@@ -1,7 +1,7 @@
 """Language identification by words first, character n-grams for the rest.
 
-The model holds how often each language uses each frequent word and each
-character n-gram. A text's known words are scored by their log frequency in
+The model holds how often each language uses each word and each character
+n-gram of the texts it has learned from. A text's known words are scored by their log frequency in
 every language. A word the model has not seen backs off to its longest
 character n-grams that the model knows, four characters first, one last.
 """
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcheck.llm.tables import uniform
+from reelcheck.llm.tables import broadcast_numbers, stored, uniform
 
 UNDETERMINED = "und"
 #: Longest n-grams first: the order in which unseen words back off.
@@ -71,16 +71,40 @@ class LanguageModel:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts: Counter = Counter()
+        known: dict[str, Counter] = {lang: Counter() for lang in batch["lang"].unique()}
         for text, lang in zip(batch["text"], batch["lang"]):
-            for word, n in Counter(words_of(text)).items():
-                counts[lang, 0, word] += n
+            known[lang].update(words_of(text))
+        for lang, own in known.items():
+            counts: Counter = Counter()
+            for word, n in own.items():
                 for size in GRAM_SIZES:
                     for gram in grams_of(word, size):
-                        counts[lang, size, gram] += n
-        yield pd.DataFrame(
-            [(*key, n) for key, n in counts.items()], columns=["lang", "size", "gram", "n"]
-        )
+                        counts[size, gram] += n
+            counts.update({(0, word): n for word, n in own.items()})
+            rows = pd.DataFrame([(*entry, n) for entry, n in counts.items()], columns=["size", "gram", "n"])
+            yield rows.assign(lang=lang)[["lang", "size", "gram", "n"]]
+
+
+def sampled(rows: DataFrame, docs_per_language: int, seed: int) -> DataFrame:
+    """At most ``docs_per_language`` distinct texts of each language, chosen by hash.
+
+    The number of texts of a language tells below which hash about twice as many lie.
+    Only those are compared and ranked, so no task sees all texts of a language.
+    """
+    hashed = rows.withColumn("hash", uniform(seed, "text"))
+    shares = hashed.groupBy(F.col("lang").alias("of")).agg(
+        (F.lit(2.0 * docs_per_language) / F.approx_count_distinct("hash")).alias("share")
+    )
+    order = Window.partitionBy("lang").orderBy("hash", "text")
+    return (
+        hashed.join(broadcast_numbers(stored(shares, "language-shares")), F.col("lang") == F.col("of"))
+        .filter(F.col("hash") < F.col("share"))
+        .select("lang", "text", "hash")
+        .distinct()
+        .withColumn("row", F.row_number().over(order))
+        .filter(F.col("row") <= docs_per_language)
+        .select("lang", "text")
+    )
 
 
 def fit(
@@ -88,50 +112,36 @@ def fit(
     text: str = "text",
     lang: str = "lang",
     docs_per_language: int = 4000,
-    entries_per_size: int = 60_000,
     seed: int = 11,
 ) -> LanguageModel:
-    """Learn from at most ``docs_per_language`` labelled texts of each language.
-
-    The texts are chosen by hash, so reruns agree. Of the words, and of the
-    n-grams of each size, the ``entries_per_size`` most frequent of every
-    language are kept, so a language with few texts keeps its words beside large
-    ones; both bounds together limit what each language sends to the driver. Rows without text or
-    language teach nothing; without any labelled row the model knows no
-    language and every prediction is ``und``.
+    """Learn from at most ``docs_per_language`` distinct labelled texts of each language.
+
+    The texts are chosen by hash, so reruns agree. The model keeps all their words
+    and n-grams, so its size is bounded by the number of texts alone. Rows without
+    text or language teach nothing; without any labelled row the model knows no
+    language and every prediction is ``und``. Between languages that are equally
+    likely, the first by name wins.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    order = Window.partitionBy("lang").orderBy(uniform(seed, "text"), "text")
-    sample = (
-        rows.withColumn("row", F.row_number().over(order))
-        .filter(F.col("row") <= docs_per_language)
-        .drop("row")
+    kept = (
+        sampled(rows, docs_per_language, seed)
         .repartition(F.xxhash64("text"))
-    )
-    by_language = (
-        sample.mapInPandas(_count, "lang string, size int, gram string, n long")
+        .mapInPandas(_count, "lang string, size int, gram string, n long")
         .groupBy("size", "gram", "lang")
         .agg(F.sum("n").alias("n"))
-    )
-    most = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "gram")
-    kept = (
-        by_language.withColumn("row", F.row_number().over(most))
-        .groupBy("size", "gram")
-        .agg(F.min("row").alias("row"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-        .filter(F.col("row") <= entries_per_size)
-        .select("size", "gram", "n")
         .toPandas()
-        .sort_values(["size", "gram"], ignore_index=True)
     )
-    languages = sorted({name for counts in kept["n"] for name in counts})
-    counts = np.array([[c.get(name, 0) for name in languages] for c in kept["n"]], dtype=float)
-    counts = counts.reshape(len(kept), len(languages))
+    languages = sorted(kept["lang"].unique())
+    kept["row"] = kept.groupby(["size", "gram"]).ngroup()
+    entries = kept.drop_duplicates("row").sort_values("row", ignore_index=True)
+    counts = np.zeros((len(entries), len(languages)))
+    counts[kept["row"], np.searchsorted(languages, kept["lang"])] = kept["n"]
     log_frequency = np.zeros_like(counts)
-    for size in kept["size"].unique():
-        own = (kept["size"] == size).to_numpy()
+    for size in entries["size"].unique():
+        own = (entries["size"] == size).to_numpy()
         log_frequency[own] = np.log((counts[own] + 0.5) / (counts[own].sum(axis=0) + 0.5 * own.sum()))
     index = {True: {}, False: {}}
-    for row, (size, gram) in enumerate(zip(kept["size"], kept["gram"])):
+    for row, (size, gram) in enumerate(zip(entries["size"], entries["gram"])):
         index[size == 0][gram] = row
     return LanguageModel(languages, index[True], index[False], log_frequency)
 

@@ -192,10 +192,19 @@ def test_languages(spark, odd):
 
 def test_languages_with_few_texts_keep_their_words(spark):
     rows = [("the house and the garden", "en")] * 20 + [("hus og have", "da")]
-    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), entries_per_size=4)
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), docs_per_language=1)
     assert set(model.words) == {"the", "house", "and", "garden", "hus", "og", "have"}
 
 
+def test_sampled_texts_are_distinct_and_bounded(spark):
+    texts = [("copied text", "en")] * 500 + [(words(i, 5), "en") for i in range(300)] + [(words(900 + i, 5), "da") for i in range(3)]
+    table = spark.createDataFrame(texts, "text string, lang string")
+    found = [tuple(r) for r in language_id.sampled(table, 50, 11).collect()]
+    assert len(found) == len(set(found)) and set(found) <= {(lang, text) for text, lang in texts}
+    assert Counter(lang for lang, _ in found) == {"en": 50, "da": 3}
+    assert found and {tuple(r) for r in language_id.sampled(table.repartition(9), 50, 11).collect()} == set(found)
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, len(quality_gam.FEATURES)))
