@@ -112,23 +112,36 @@ def fit(
     text: str = "text",
     lang: str = "lang",
     docs_per_language: int = 4000,
+    least_share: float = 2e-6,
     seed: int = 11,
 ) -> LanguageModel:
     """Learn from at most ``docs_per_language`` distinct labelled texts of each language.
 
-    The texts are chosen by hash, so reruns agree. The model keeps all their words
-    and n-grams, so its size is bounded by the number of texts alone. Rows without
+    The texts are chosen by hash, so reruns agree. A word, or an n-gram, is kept if in
+    some language it makes up ``least_share`` of all words, or n-grams of its length,
+    which bounds the model: a language has at most ``1 / least_share`` such entries.
+    Words rarer than that are scored by their n-grams, and a language with few texts
+    keeps all of its words. Rows without
     text or language teach nothing; without any labelled row the model knows no
     language and every prediction is ``und``. Between languages that are equally
     likely, the first by name wins.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    kept = (
+    by_language = stored(
         sampled(rows, docs_per_language, seed)
         .repartition(F.xxhash64("text"))
         .mapInPandas(_count, "lang string, size int, gram string, n long")
         .groupBy("size", "gram", "lang")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "language-counts",
+    )
+    totals = by_language.groupBy("size", "lang").agg((F.sum("n") * least_share).alias("least"))
+    in_some = F.max(F.col("n") >= F.col("least")).over(Window.partitionBy("size", "gram"))
+    kept = (
+        by_language.join(broadcast_numbers(stored(totals, "language-totals")), ["size", "lang"])
+        .withColumn("kept", in_some)
+        .filter("kept")
+        .select("size", "gram", "lang", "n")
         .toPandas()
     )
     languages = sorted(kept["lang"].unique())
