@@ -119,7 +119,8 @@ def search(
     ``is_query`` is a condition on ``df``. Every row but the query itself is a
     candidate. ``score`` is the cosine in double precision; ties go to the
     smaller key. Vectors that are NULL or zero, hold a NULL or a number that is
-    not finite, or have another length than most, take no part. The index is
+    not finite, take no part. Vectors of different lengths have no cosine, so each
+    length is searched on its own, one after another. An index is
     fitted on at most ``sample_rows`` vectors and holds all of them; queries scan
     as many lists as ``recall`` needs there, and more where these hold too few
     vectors, so a query has ``k`` rows whenever there are ``k`` candidates.
@@ -129,10 +130,16 @@ def search(
         F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("is_query")
     )
     schema = f"query_id {df.schema[key].dataType.simpleString()}, rank int, {key} {df.schema[key].dataType.simpleString()}, score double"
-    width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if width is None:
-        return spark.createDataFrame([], schema)
-    rows = rows.filter(F.size("vector") == width["width"])
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"), F.bool_or("is_query").alias("asked"))
+    found = spark.createDataFrame([], schema)
+    for own in lengths.filter("asked and n > 1").orderBy("length").collect():
+        found = found.unionByName(_search_length(rows.filter(F.size("vector") == own["length"]), key, k, sample_rows, recall))
+    return found
+
+
+def _search_length(rows: DataFrame, key: str, k: int, sample_rows: int, recall: float) -> DataFrame:
+    """The search among ``rows (id, vector, is_query)`` of one length."""
+    spark = rows.sparkSession
     # One row for equal vectors; k + 1 ids, as the query may be one of them.
     equal = Window.partitionBy("vector").orderBy("id")
     vectors = stored(

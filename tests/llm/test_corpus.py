@@ -247,3 +247,10 @@ def test_equally_near_vectors_go_by_key(spark):
     df = spark.createDataFrame([*axes, (100, [1.0] * 40)], "vec_id long, embedding array<double>").repartition(7)
     found = nearest.search(df, F.col("vec_id") == 100).orderBy("rank").collect()
     assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
+def test_each_vector_length_is_searched(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 1.0, 0.0]), (6, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.search(table, F.col("vec_id").isin(1, 4, 6)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(1, 1, 2), (1, 2, 3), (4, 1, 5)]
