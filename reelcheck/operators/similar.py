@@ -1,8 +1,10 @@
 """Texts joined by the share of three-character pieces that they have in common.
 
-Two texts that share enough pieces also share one of the rarest few pieces of each, so
-only texts meeting there are compared, and only if their lengths and the places of that
-piece leave room for the similarity asked for. All of it runs on Spark's own functions.
+Two texts that share enough pieces also share two of the rarest few pieces of each. Texts
+meet only where both have the same two pieces, or the same one if it is rare, so the number
+of texts that meet by chance stays small when ids or dates make up most of them. Those whose
+sizes and sketches leave room for the similarity asked for are compared piece by piece. All
+of it runs on Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,6 +24,12 @@ from reelcheck.sources.scratch import stored
 PIECE = 3
 #: Rows of the piece count table that are broadcast, some 50 MB.
 MAX_BROADCAST_PIECES = 500_000
+#: Texts that a piece may occur in to count as rare, so that sharing it alone is enough to meet.
+RARE = 50
+#: Bits of a piece's rank that tell apart pieces found in equally many texts.
+RANK_BITS = 40
+#: 64 bits, one of them set by each piece: they differ in at most as many bits as the texts do in pieces.
+SKETCH = "aggregate(pieces, 0L, (bits, piece) -> bits | shiftleft(1L, pmod(hash(piece), 64)))"
 
 
 def pieces(text: str) -> Column:
@@ -31,51 +39,89 @@ def pieces(text: str) -> Column:
     return F.when(F.length(text) >= PIECE, cut)
 
 
-def similar_texts(left: DataFrame, right: DataFrame, least: str = "0.8") -> DataFrame:
-    """``(left, right, similarity)`` of distinct texts with a similarity of at least ``least``.
+def meeting_keys(ranked: Column, least_common: Column) -> Column:
+    """The keys under which a text meets those that share ``least_common`` or more of its pieces.
 
-    Both sides have one column ``text``. Similarity is the number of distinct pieces
-    found in both texts over the number found in at least one.
+    ``ranked`` has the ranks of the text's pieces, rarest first. The first piece that two
+    such texts share is among the first ``size - least_common + 1`` of each, the second one
+    at most one place later. Pieces with equal ranks only make more texts meet.
+    """
+    last = F.size(ranked) - least_common + 1
+
+    def keys(rank: Column, place: Column) -> Column:
+        later = F.slice(ranked, place + 2, last - place)
+        both = F.transform(later, lambda other: F.xxhash64(rank, other))
+        is_rare = rank < F.lit((RARE + 1) << RANK_BITS)
+        return F.when(is_rare, F.array(rank)).when(least_common < 2, F.concat(F.array(rank), both)).otherwise(both)
+
+    return F.array_distinct(F.flatten(F.transform(F.slice(ranked, F.lit(1), F.greatest(last, F.lit(0))), keys)))
+
+
+def pairs_to_compare(texts: DataFrame, share: Fraction) -> DataFrame:
+    """Distinct ``(left, right)`` ids of texts that may have a similarity of at least ``share``.
+
+    ``texts`` has ``id``, ``is_left`` and ``pieces``.
     """
-    share = Fraction(least)
     up, down = share.numerator, share.denominator
-    both = left.distinct().withColumn("is_left", F.lit(True)).unionByName(right.distinct().withColumn("is_left", F.lit(False)))
-    texts = stored(both.withColumn("pieces", pieces("text")).filter(F.col("pieces").isNotNull()), "text-pieces")
-    each = texts.select("text", "is_left", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    counts = stored(each.groupBy("piece").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
-    # Rarest first. A text and its partner share at least ``least`` of its pieces.
-    ranked = (
+    sized = texts.select("id", "is_left", F.size("pieces").alias("size"), F.expr(SKETCH).alias("sketch"), "pieces")
+    each = sized.withColumn("piece", F.explode("pieces")).drop("pieces")
+    # Pieces of one side only are shared by no pair.
+    counts = each.groupBy("piece").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_left").alias("n_left"))
+    rank = F.shiftleft(F.least("n", F.lit(1 << 22)), RANK_BITS) + F.shiftrightunsigned(F.xxhash64("piece"), 64 - RANK_BITS)
+    counts = stored(counts.filter("n_left > 0 and n_left < n").select("piece", rank.alias("rank")), "piece-ranks")
+    least_common = F.ceil(F.col("size") * up / down - 1e-9).cast("int")
+    keys = (
         each.join(broadcast_if_small(counts, MAX_BROADCAST_PIECES), "piece")
-        .groupBy("text", "is_left")
-        .agg(F.first("size").alias("size"), F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("ranked"))
+        .groupBy("id", "is_left", "size", "sketch")
+        .agg(F.array_sort(F.collect_list("rank")).alias("ranked"))
+        .filter(F.size("ranked") >= least_common)
+        .select("id", "is_left", "size", "sketch", F.explode(meeting_keys(F.col("ranked"), least_common)).alias("key"))
     )
-    first = F.col("size") - F.ceil(F.col("size") * up / down - 1e-9) + 1
-    keys = ranked.select(
-        "text", "is_left", "size", F.posexplode(F.slice("ranked", F.lit(1), first.cast("int"))).alias("place", "key")
-    ).select("text", "is_left", "size", "place", F.col("key.piece").alias("piece"))
 
     def side(is_left: bool, prefix: str) -> DataFrame:
-        rows = keys.filter(F.col("is_left") == is_left).drop("is_left")
-        return rows.select("piece", *[F.col(c).alias(prefix + c) for c in ("text", "size", "place")])
+        rows = keys.filter(F.col("is_left") == is_left)
+        return rows.select("key", *[F.col(c).alias(prefix + c) for c in ("id", "size", "sketch")])
 
-    room = F.least(F.col("l_size") - F.col("l_place"), F.col("r_size") - F.col("r_place"))
-    needed = (F.col("l_size") + F.col("r_size")) * up
-    pairs = (
+    near_size = F.least("l_size", "r_size") * down >= F.greatest("l_size", "r_size") * up
+    apart = F.bit_count(F.col("l_sketch").bitwiseXOR(F.col("r_sketch")))
+    return (
         side(True, "l_")
-        .join(side(False, "r_"), "piece")
-        .filter((F.least("l_size", "r_size") * down >= F.greatest("l_size", "r_size") * up) & (room * (up + down) >= needed))
-        .select(F.col("l_text").alias("left"), F.col("r_text").alias("right"))
+        .join(side(False, "r_"), "key")
+        .filter(near_size & (apart * (down + up) <= (F.col("l_size") + F.col("r_size")) * (down - up)))
+        .select(F.col("l_id").alias("left"), F.col("r_id").alias("right"))
         .distinct()
     )
-    own = texts.filter("is_left").select(F.col("text").alias("left"), F.col("pieces").alias("l_pieces"))
-    other = texts.filter("not is_left").select(F.col("text").alias("right"), F.col("pieces").alias("r_pieces"))
-    common = F.size(F.array_intersect("l_pieces", "r_pieces"))
-    union = F.size("l_pieces") + F.size("r_pieces") - common
+
+
+def texts_with_pieces(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct texts of both sides that have pieces, as ``(id, is_left, text, pieces)``."""
+    both = left.distinct().withColumn("is_left", F.lit(True)).unionByName(right.distinct().withColumn("is_left", F.lit(False)))
+    cut = both.withColumn("pieces", pieces("text")).filter(F.col("pieces").isNotNull())
+    # Stored, so that each text keeps its number.
+    return stored(cut.select(F.monotonically_increasing_id().alias("id"), "is_left", "text", "pieces"), "text-pieces")
+
+
+def similar_texts(left: DataFrame, right: DataFrame, least: str = "0.8") -> DataFrame:
+    """``(left, right, similarity)`` of distinct texts with a similarity of at least ``least``.
+
+    Both sides have one column ``text``. Similarity is the number of distinct pieces
+    found in both texts over the number found in at least one.
+    """
+    share = Fraction(least)
+    texts = texts_with_pieces(left, right)
+
+    def side(is_left: bool, name: str) -> DataFrame:
+        rows = texts.filter(F.col("is_left") == is_left)
+        return rows.select(F.col("id").alias(name), F.col("text").alias(name + "_text"), F.col("pieces").alias(name + "_pieces"))
+
+    common = F.size(F.array_intersect("left_pieces", "right_pieces"))
+    union = F.size("left_pieces") + F.size("right_pieces") - common
     return (
-        pairs.join(own, "left")
-        .join(other, "right")
-        .filter(common * down >= union * up)
-        .select("left", "right", (common / union).alias("similarity"))
+        pairs_to_compare(texts, share)
+        .join(side(True, "left"), "left")
+        .join(side(False, "right"), "right")
+        .filter(common * share.denominator >= union * share.numerator)
+        .select(F.col("left_text").alias("left"), F.col("right_text").alias("right"), (common / union).alias("similarity"))
     )
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import unicodedata
+import uuid
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 
 from plain_rules import guid, key, source_rows, title
-from reelcheck.operators.similar import similar_texts
+from reelcheck.operators.similar import pairs_to_compare, similar_texts, texts_with_pieces
 from reelcheck.plans import recording_jobs
 from reelcheck.sources.tables import FILES, TASKS
 
@@ -35,6 +37,17 @@ def test_equals_all_pairs(spark, least):
     assert found == expected and expected
 
 
+def test_ids_meet_only_similar_ones(spark):
+    rng = random.Random(3)
+    ids = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(4000)]
+    names, titles = ids[:2000] + [f"rec_{t}" for t in ids[2000:2100]], ids[2000:]
+    sides = [spark.createDataFrame([(t,) for t in side], "text string") for side in (names, titles)]
+    # Most pieces of an id are in many others, so thousands of these share one of their rarest.
+    assert 100 <= pairs_to_compare(texts_with_pieces(*sides), Fraction("0.8")).count() < 200
+    found = {(r.left, r.right) for r in similar_texts(*sides).collect()}
+    assert found == {(f"rec_{t}", t) for t in ids[2000:2100]}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_suggested_matches(spark, data_dir, folder):
     root = str(data_dir / folder)
