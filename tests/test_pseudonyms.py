@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plain_rules import GUID, key, source_rows, title
 from reelcheck.functions import codec, quality_tier, workflow
+from reelcheck.functions.text import GUID_PATTERN
 from reelcheck.operators.matching import recording_status
 from reelcheck.operators.pseudonyms import Pseudonyms, shareable
 from reelcheck.plans import dump_jobs, report_jobs
@@ -45,6 +46,13 @@ def test_nothing_confidential_is_left(spark, data_dir, folder):
     assert len(originals) > 100 and not [name for name in originals if name in text]
 
 
+def test_names_are_searched_once_a_row(spark, data_dir):
+    copy = shareable(read_sources(spark, str(data_dir / "sf0.001")), b"one secret")
+    for table in (copy.files, copy.locations, copy.tasks):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= plan.count(GUID_PATTERN) <= 2
+
+
 def test_pseudonyms_depend_on_the_secret(spark):
     df = spark.createDataFrame([(" Ab ",), ("ab",), ("",), (None,)], "id string")
     one, again, other = (
