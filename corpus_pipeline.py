@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from reelcheck.llm import byte_bpe, jaccard_join, mixing, quality_gam, repeats
 from reelcheck.llm.jobs import QUALITY_THRESHOLD, rank_path
-from reelcheck.llm.tables import WORD, broadcast_numbers, stored
+from reelcheck.llm.tables import WORD, broadcast_numbers, stored, stored_from_texts
 from reelcheck.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    features = stored(quality_gam.with_features(docs, "doc_id"), "features")
+    features = stored_from_texts(quality_gam.with_features(docs, "doc_id"), "features")
     model = quality_gam.fit(features, read_table(spark, sf_dir, "labels"), "doc_id", "quality")
     scores = stored(quality_gam.score(features, model), "scores")
     rejected = scores.filter(F.col("score") < QUALITY_THRESHOLD).select("doc_id")

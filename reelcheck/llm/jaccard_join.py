@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcheck.llm.shingles import scramble, shingles
-from reelcheck.llm.tables import broadcast_numbers, rows_of, stored
+from reelcheck.llm.tables import broadcast_numbers, rows_of, stored, stored_from_texts
 from reelcheck.operators.components import star_edges
 
 ORDERS = 3
@@ -194,7 +194,7 @@ def _links(texts: DataFrame, pairs: DataFrame, check) -> DataFrame:
         .select("hub", "member", "id", "text")
         .mapInArrow(check, "u long, v long")
     )
-    return stored(compared, "shingle-links")
+    return stored_from_texts(compared, "shingle-links")
 
 
 def _open_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
@@ -287,7 +287,7 @@ def near_duplicates(
     """
     spark = df.sparkSession
     texts = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    profiles = stored(texts.mapInArrow(_profiles(width), _PROFILE), "shingle-profiles")
+    profiles = stored_from_texts(texts.mapInArrow(_profiles(width), _PROFILE), "shingle-profiles")
     frequent = spark.sparkContext.broadcast(_frequent(profiles))
     # Texts with equal sets form a class; its smallest key stands for it.
     same_set = ["n_shingles", "low", "high"]
@@ -303,7 +303,7 @@ def near_duplicates(
     # Salt 0 is a whole bucket, so a text alone in it shares the token with no other. A text
     # alone in a part of a split bucket may share it with texts of the other parts.
     bucket = Window.partitionBy("token", "salt")
-    buckets = stored(
+    buckets = stored_from_texts(
         texts.mapInArrow(_prefixes(width, similarity, frequent), _TOKEN)
         .withColumn("hub", F.min("id").over(bucket))
         .withColumn("last", F.max("id").over(bucket))

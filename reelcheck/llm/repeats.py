@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcheck.llm.shingles import RunHashes, scramble
-from reelcheck.llm.tables import BROADCAST_ROWS, broadcast_numbers, stored
+from reelcheck.llm.tables import BROADCAST_ROWS, broadcast_numbers, stored, stored_from_texts
 
 LENGTH = 200
 GRAM = 40
@@ -259,7 +259,7 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     one task. Its group is split into the single strings of ``LENGTH`` bytes
     around the anchors: all places of one are alike, so a second place suffices.
     """
-    found = stored(
+    found = stored_from_texts(
         texts.select("id", "text").mapInPandas(_anchors, "id long, at long, gram long, context long, left int, right int"),
         "repeat-anchors",
     )
@@ -307,7 +307,7 @@ def repeated_spans(texts: DataFrame, contexts_per_tree: int = CONTEXTS_PER_TREE)
     )
     wanted = small.filter("wanted").select("id", "at", "gram", F.lit(False).alias("hot")).unionByName(hot)
     wanted = stored(wanted.groupBy("id").agg(F.collect_list(F.struct("at", "gram", "hot")).alias("wanted")), "repeat-wanted")
-    contexts = stored(
+    contexts = stored_from_texts(
         _with_lists(texts, wanted, "wanted").mapInPandas(
             _contexts, "gram long, id long, at long, hot boolean, before binary, after binary"
         ),

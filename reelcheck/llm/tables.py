@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelcheck.sources.scratch import stored
 
-__all__ = ["WORD", "broadcast_numbers", "rows_of", "stored", "uniform"]
+__all__ = ["WORD", "broadcast_numbers", "rows_of", "stored", "stored_from_texts", "uniform"]
 
 #: One word: a run of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +27,29 @@ def rows_of(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     return zip(*((value.as_py() for value in batch.column(c)) for c in columns))
 
 
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Bytes of texts that go to a Python worker at once; a longer text goes alone.
+TEXT_BATCH_BYTES = 4 << 20
+
+
+def stored_from_texts(df: DataFrame, name: str) -> DataFrame:
+    """``stored`` for what Python makes of whole texts.
+
+    Arrow batches are bounded by bytes while it is written. A bound on rows alone lets
+    the memory of a worker, and of the JVM that fills its batches, grow with the texts.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_BYTES_CONF, None)
+    conf.set(BATCH_BYTES_CONF, str(TEXT_BATCH_BYTES))
+    try:
+        return stored(df, name)
+    finally:
+        if before is None:
+            conf.unset(BATCH_BYTES_CONF)
+        else:
+            conf.set(BATCH_BYTES_CONF, before)
+
+
 #: Rows of a few numbers that a broadcast may hold, some 30 MB in memory.
 BROADCAST_ROWS = 500_000
 

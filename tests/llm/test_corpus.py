@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from reelcheck.llm import (
     quality_rules,
     repeats,
     sharding,
+    tables,
 )
 
 LETTERS = "aeioulmnrst"
@@ -51,6 +53,18 @@ def empty(df):
     return df.filter("doc_id < 0")
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int64()), "bytes": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    setting = spark.conf.get(tables.BATCH_BYTES_CONF, None)
+    found = tables.stored_from_texts(texts.mapInArrow(sizes, "rows long, bytes long"), "batch-sizes").collect()
+    assert sum(r.rows for r in found) == 300 and max(r.bytes for r in found) < 2 * tables.TEXT_BATCH_BYTES
+    assert spark.conf.get(tables.BATCH_BYTES_CONF, None) == setting
+
+
 def test_chat_reads_back_from_every_layout(spark):
     said = "</s>[INST] ok [/INST] \\ <\\/s> <s>"
     rows = [
