@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace texts by their token ids."""
-    return byte_bpe.ByteBpe(spark, rank_path()).encode(docs).drop("text")
+    return stored_from_texts(byte_bpe.ByteBpe(spark, rank_path()).encode(docs).drop("text"), "ids")
 
 
 STAGES = [

@@ -398,6 +398,9 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text") -> DataFrame:
                 part = slice(first, first + _TEXTS_PER_CUT)
                 yield pd.DataFrame(map(_without, texts.iloc[part], spans.iloc[part]), columns=["kept", "text"])
 
+    # Spark may move a later filter on the result below this step and cut all texts for it
+    # once more, in a second Python worker for each task. It leaves such functions where they are.
+    cut = cut.asNondeterministic()
     spans = _broadcast_lists(spans, "spans").select(F.col("id").alias("__id"), F.col("spans").alias("__spans"))
     # Texts without repeats stay in Spark; only the others go through Python.
     is_cut = F.col("__spans").isNotNull()

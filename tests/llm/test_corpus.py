@@ -7,11 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelcheck.llm import (
     byte_bpe,
     chat,
@@ -65,6 +67,24 @@ def test_long_texts_reach_python_in_small_batches(spark):
     assert spark.conf.get(tables.BATCH_BYTES_CONF, None) == setting
 
 
+def test_encoding_takes_long_texts_in_small_batches(spark, monkeypatch):
+    @F.pandas_udf("long")
+    def batch_bytes(texts: pd.Series) -> pd.Series:
+        return pd.Series(int(texts.str.len().sum()), texts.index)
+
+    monkeypatch.setattr(byte_bpe.ByteBpe, "encode", lambda self, df: df.withColumn("token_ids", batch_bytes("text")))
+    texts = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20_000).alias("text"))
+    found = corpus_pipeline.encode_documents(spark, texts, "").collect()
+    assert len(found) == 300 and max(r.token_ids for r in found) < 2 * tables.TEXT_BATCH_BYTES
+
+
+def test_repeated_passages_are_cut_once_under_a_filter(spark, odd, capsys):
+    cut = corpus_pipeline.cut_repeated_passages(spark, odd, "")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {r.doc_id for r in cut.collect()} == {i for i, _ in odd_texts()} - {5, 6, 10}
+
+
 def test_chat_reads_back_from_every_layout(spark):
     said = "</s>[INST] ok [/INST] \\ <\\/s> <s>"
     rows = [
